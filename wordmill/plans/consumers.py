@@ -177,3 +177,58 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("max_offset") + 1).alias("end_offset"),
         behind.cast("long").alias("behind"),
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+# Latest commit per (group_id, topic, partition) with its commit count, as a CTE.
+LATEST_COMMITS_CTE_SQL = """latest AS (
+  SELECT group_id, topic, "partition", committed_offset, committed_at, commits FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                 ORDER BY committed_at DESC, committed_offset DESC NULLS LAST) AS rn,
+              count(*) OVER (PARTITION BY group_id, topic, "partition") AS commits
+    FROM consumer_offsets)
+  WHERE rn = 1)"""
+
+CONSUMER_LATEST_COMMITS_SQL = f"""WITH {LATEST_COMMITS_CTE_SQL}
+SELECT group_id, topic, "partition", committed_offset, committed_at, commits FROM latest"""
+
+CONSUMER_COMMIT_REGRESSIONS_SQL = """WITH commits AS (SELECT DISTINCT * FROM consumer_offsets),
+scanned AS (
+  SELECT *, max(committed_offset) OVER (
+              PARTITION BY group_id, topic, "partition"
+              ORDER BY committed_at, committed_offset NULLS FIRST
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_max
+  FROM commits)
+SELECT group_id, topic, "partition", committed_at, committed_offset, previous_max,
+       CASE WHEN committed_offset IS NULL THEN 'deleted' ELSE 'backwards' END AS kind
+FROM scanned WHERE committed_offset IS NULL OR committed_offset < previous_max"""
+
+CONSUMER_LAG_SQL = f"""WITH {LATEST_COMMITS_CTE_SQL},
+dumps AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM online_input WHERE topic = 'online.input'
+  UNION ALL SELECT DISTINCT topic, "partition", "offset" FROM offline_input WHERE topic = 'offline.input'
+  UNION ALL SELECT DISTINCT topic, "partition", "offset" FROM model_history WHERE topic = 'current.model'),
+parts AS (SELECT topic, "partition", min("offset") AS lo, max("offset") AS hi FROM dumps GROUP BY ALL),
+groups AS (
+  SELECT DISTINCT group_id, topic FROM consumer_offsets
+  WHERE topic IN ('online.input', 'offline.input', 'current.model')),
+positions AS (
+  SELECT g.group_id, g.topic, p."partition", coalesce(l.committed_offset, p.lo) AS position,
+         p.hi + 1 AS end_offset
+  FROM groups g JOIN parts p ON g.topic = p.topic
+  LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = g.topic AND l."partition" = p."partition")
+SELECT q.group_id, q.topic, q."partition", q.position, q.end_offset,
+       (SELECT count(*) FROM dumps d
+        WHERE d.topic = q.topic AND d."partition" = q."partition" AND d."offset" >= q.position) AS behind
+FROM positions q"""
+
+
+def group_positions_cte_sql(group_id: str, topic: str) -> str:
+    """CTE ``positions(partition, position)`` of one group and topic, for reference SQL."""
+    return f"""positions AS (
+  SELECT "partition", committed_offset AS position FROM (
+    SELECT *, row_number() OVER (PARTITION BY "partition"
+                                 ORDER BY committed_at DESC, committed_offset DESC NULLS LAST) AS rn
+    FROM consumer_offsets WHERE group_id = '{group_id}' AND topic = '{topic}')
+  WHERE rn = 1)"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
+from wordmill.functions.duckdb_text import duckdb_is_valid_utf8 as _sql_valid
 from wordmill.functions.text import byte_length, decode_utf8, is_valid_utf8
 from wordmill.operators.ordered import late_records, offset_gaps
 from wordmill.operators.records import decode_records, distinct_records, with_branch
@@ -178,3 +180,102 @@ def decoded_value_records(spark: SparkSession, tables_dir: str, table: str) -> D
     """Distinct records of one dump: topic, partition, offset and the decoded value."""
     recs = read_records(spark, table_path(tables_dir, table)).select("topic", "partition", "offset", "value")
     return distinct_records(recs).withColumn("value", decode_utf8("value"))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+# The three dumps with their table name, as a CTE.
+TAGGED_RECORDS_CTE_SQL = """tagged AS (
+  SELECT 'online_input' AS table_name, * FROM online_input
+  UNION ALL SELECT 'offline_input', * FROM offline_input
+  UNION ALL SELECT 'model_history', * FROM model_history)"""
+
+RECORD_DECODE_SQL = f"""SELECT topic, "partition", "offset", {_sql_decode('"key"')} AS "key",
+       {_sql_decode('value')} AS value
+FROM online_input"""
+
+DUPLICATE_OFFSET_RECORDS_SQL = f"""WITH {TAGGED_RECORDS_CTE_SQL}
+SELECT table_name, topic, "partition", "offset", count(*) AS copies
+FROM tagged GROUP BY ALL HAVING count(*) > 1"""
+
+PARTITION_OFFSET_SUMMARY_SQL = f"""WITH {TAGGED_RECORDS_CTE_SQL}
+SELECT table_name, topic, "partition", count(DISTINCT "offset") AS records,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM tagged GROUP BY table_name, topic, "partition"
+"""
+
+OFFSET_GAP_REPORT_SQL = f"""WITH {TAGGED_RECORDS_CTE_SQL},
+ids AS (SELECT DISTINCT table_name, topic, "partition", "offset" FROM tagged),
+nexts AS (
+  SELECT *, lead("offset") OVER (PARTITION BY table_name, topic, "partition" ORDER BY "offset") AS next_offset
+  FROM ids)
+SELECT table_name, topic, "partition", "offset" + 1 AS gap_start, next_offset - 1 AS gap_end,
+       next_offset - "offset" - 1 AS size
+FROM nexts WHERE next_offset > "offset" + 1"""
+
+OUT_OF_ORDER_RECORDS_SQL = f"""WITH {TAGGED_RECORDS_CTE_SQL},
+recs AS (
+  SELECT table_name, topic, "partition", "offset", any_value("timestamp") AS "timestamp"
+  FROM tagged GROUP BY ALL),
+scanned AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY table_name, topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM recs)
+SELECT table_name, topic, "partition", "offset", "timestamp",
+       epoch_us(prior) - epoch_us("timestamp") AS lateness_us
+FROM scanned WHERE prior > "timestamp"
+"""
+
+HOURLY_TOPIC_VOLUME_SQL = f"""WITH {TAGGED_RECORDS_CTE_SQL},
+recs AS (
+  SELECT topic, "partition", "offset", any_value("timestamp") AS ts, any_value(octet_length(value)) AS bytes
+  FROM tagged GROUP BY topic, "partition", "offset")
+SELECT topic, date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+       count(*) AS records, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+FROM recs GROUP BY 1, 2"""
+
+RECORD_QUALITY_REPORT_SQL = f"""WITH {TAGGED_RECORDS_CTE_SQL},
+recs AS (
+  SELECT table_name, topic, "partition", "offset", count(*) AS copies,
+         any_value(value) AS value, any_value("key") AS "key"
+  FROM tagged GROUP BY ALL)
+SELECT table_name, topic, CAST(sum(copies) AS BIGINT) AS "rows", count(*) AS records,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE octet_length(value) = 0) AS empty_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT {_sql_valid('value')}) AS invalid_utf8,
+       count(*) FILTER (WHERE "key" IS NOT NULL) AS keyed
+FROM recs GROUP BY table_name, topic"""
+
+RECORD_VALIDATION_SQL = f"""WITH {TAGGED_RECORDS_CTE_SQL},
+recs AS (
+  SELECT table_name, topic, "partition", "offset", any_value(value) AS value
+  FROM tagged GROUP BY ALL),
+reasons AS (
+  SELECT table_name, topic, "partition", "offset", 'null_value' AS reason FROM recs WHERE value IS NULL
+  UNION ALL
+  SELECT table_name, topic, "partition", "offset", 'invalid_utf8' FROM recs
+  WHERE value IS NOT NULL AND NOT {_sql_valid('value')}
+  UNION ALL
+  SELECT table_name, topic, "partition", "offset", 'unexpected_topic' FROM recs
+  WHERE topic IS DISTINCT FROM CASE table_name WHEN 'online_input' THEN 'online.input'
+                                               WHEN 'offline_input' THEN 'offline.input'
+                                               ELSE 'current.model' END)
+SELECT * FROM reasons"""
+
+TOPIC_ROUTE_SQL = """WITH ids AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM online_input
+  UNION ALL SELECT DISTINCT topic, "partition", "offset" FROM model_history)
+SELECT topic, "partition", "offset",
+       CASE WHEN topic = 'current.model' THEN 'model' WHEN topic = 'online.input' THEN 'online'
+            ELSE 'ignored' END AS branch
+FROM ids"""
+
+REBALANCE_SQL = "SELECT * FROM online_input"
+
+STREAM_UNION_SQL = f"""WITH recs AS (
+  SELECT topic, "partition", "offset", any_value(value) AS value FROM online_input GROUP BY ALL
+  UNION ALL
+  SELECT topic, "partition", "offset", any_value(value) AS value FROM model_history GROUP BY ALL)
+SELECT topic, "partition", "offset", {_sql_decode('value')} AS value FROM recs"""

@@ -52,3 +52,13 @@ def random_word_feed(
     words = word_list(spark, tables_dir, list_name)
     n = words.count()
     return draw_words(spark.range(int(rows)), words, n, seed)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+RANDOM_WORD_FEED_SQL = """WITH words AS (SELECT "position", word FROM vocabulary WHERE list_name = 'default')
+SELECT CAST(i.range AS BIGINT) AS id, w.word
+FROM range(10000) i
+JOIN words w
+  ON w."position" = CAST(concat('0x', substr(md5(concat('42:', i.range)), 1, 8)) AS BIGINT)
+                    % (SELECT count(*) FROM words)"""

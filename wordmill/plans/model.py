@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
 from wordmill.functions.text import empty_token_count, token_count
 from wordmill.operators.records import topic_values
 from wordmill.operators.words import promoted_values, split_words
-from wordmill.plans.online import online_word_counts
+from wordmill.plans.online import ONLINE_COUNTS_CTES_SQL, online_word_counts
 from wordmill.schemas import (
     MODEL_TABLE,
     MODEL_TOPIC,
@@ -162,3 +163,61 @@ __all__ = [
     "word_model",
     "word_model_batch_replay",
 ]
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+
+def _distinct_values_cte(name: str, table: str, topic: str) -> str:
+    return f"""{name} AS (
+  SELECT "partition", "offset", {_sql_decode('value')} AS value
+  FROM (SELECT "partition", "offset", any_value(value) AS value FROM {table}
+        WHERE topic = '{topic}' AND value IS NOT NULL GROUP BY "partition", "offset"))"""
+
+
+# History values, offline records, offline tokens, promoted values, and the model.
+MODEL_CTES_SQL = f"""{ONLINE_COUNTS_CTES_SQL},
+{_distinct_values_cte('history', 'model_history', 'current.model')},
+{_distinct_values_cte('offline', 'offline_input', 'offline.input')},
+tokens AS (SELECT unnest(string_split(value, ' ')) AS word FROM offline),
+promoted AS (SELECT word, n FROM counts WHERE n >= 5),
+model AS (
+  SELECT value AS word, 'history' AS source FROM history
+  UNION ALL SELECT word, 'offline' FROM tokens
+  UNION ALL SELECT word, 'promoted' FROM promoted)"""
+
+WORD_MODEL_SQL = f"WITH {MODEL_CTES_SQL}\nSELECT word FROM model"
+
+MODEL_WORD_FREQUENCY_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT word,
+       count(*) FILTER (WHERE source = 'history') AS n_history,
+       count(*) FILTER (WHERE source = 'offline') AS n_offline,
+       count(*) FILTER (WHERE source = 'promoted') AS n_promoted,
+       count(*) AS n
+FROM model GROUP BY word"""
+
+UNIGRAM_WORD_MODEL_SQL = f"""WITH {MODEL_CTES_SQL},
+freq AS (SELECT word, count(*) AS n FROM model GROUP BY word)
+SELECT word, n, CAST(n AS DOUBLE) / sum(n) OVER () AS p FROM freq"""
+
+NEW_VOCABULARY_FROM_ONLINE_SQL = f"""WITH {MODEL_CTES_SQL}
+SELECT word, n FROM promoted
+WHERE word NOT IN (SELECT value FROM history UNION SELECT word FROM tokens)"""
+
+OFFLINE_ONLINE_OVERLAP_SQL = f"""WITH {MODEL_CTES_SQL},
+offline_freq AS (SELECT word, count(*) AS offline_n FROM tokens GROUP BY word)
+SELECT o.word, o.offline_n, c.n AS online_n, c.n >= 5 AS promoted
+FROM offline_freq o JOIN counts c ON o.word = c.word"""
+
+OFFLINE_RECORD_TOKEN_STATS_SQL = f"""WITH {_distinct_values_cte('offline', 'offline_input', 'offline.input')}
+SELECT "partition", "offset",
+       CAST(len(string_split(value, ' ')) AS BIGINT) AS n_tokens,
+       CAST(len(list_filter(string_split(value, ' '), lambda t: t = '')) AS BIGINT) AS n_empty,
+       CAST(length(value) AS BIGINT) AS n_chars
+FROM offline"""
+
+HISTORY_WORDS_SQL = f"""WITH {_distinct_values_cte('history', 'model_history', 'current.model')}
+SELECT value AS word FROM history"""
+
+OFFLINE_TOKEN_RECORDS_SQL = f"""WITH {_distinct_values_cte('offline', 'offline_input', 'offline.input')}
+SELECT CAST(NULL AS VARCHAR) AS "key", unnest(string_split(value, ' ')) AS value FROM offline"""

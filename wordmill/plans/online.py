@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
 from wordmill.functions.text import normal_form
 from wordmill.operators.records import topic_values
 from wordmill.operators.words import promoted_values, running_count
@@ -189,3 +190,60 @@ def online_promoted(spark: SparkSession, tables_dir: str, threshold: int = PROMO
     """Promoted online values as publisher records (key null, value)."""
     promoted = promoted_values(online_word_counts(spark, tables_dir), threshold)
     return promoted.select(F.lit(None).cast("string").alias("key"), F.col("word").alias("value"))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+
+# Counted online records and the (word, n) counts, as CTEs.
+ONLINE_COUNTS_CTES_SQL = f"""
+online_records AS (
+  SELECT "partition", "offset", any_value("timestamp") AS "timestamp", any_value(value) AS value
+  FROM online_input
+  WHERE topic = 'online.input' AND value IS NOT NULL
+  GROUP BY "partition", "offset"),
+counted AS (
+  SELECT "partition", "offset", "timestamp", {_sql_decode('value')} AS value FROM online_records),
+counts AS (SELECT value AS word, count(*) AS n FROM counted GROUP BY value)"""
+
+ONLINE_WORD_COUNTS_SQL = f"WITH {ONLINE_COUNTS_CTES_SQL}\nSELECT word, n FROM counts"
+
+PENDING_CANDIDATES_SQL = f"""WITH {ONLINE_COUNTS_CTES_SQL}
+SELECT word, n, 5 - n AS needed FROM counts WHERE n < 5"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {ONLINE_COUNTS_CTES_SQL},
+thresholds AS (SELECT CAST(range AS INTEGER) AS threshold FROM range(1, 11))
+SELECT t.threshold, count(c.word) AS promoted, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS covered
+FROM thresholds t LEFT JOIN counts c ON c.n >= t.threshold
+GROUP BY t.threshold"""
+
+TOP_ONLINE_VALUES_SQL = f"""WITH {ONLINE_COUNTS_CTES_SQL},
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n,
+         n / sum(n) OVER () AS share
+  FROM counts)
+SELECT rank, word, n, CAST(share AS DOUBLE) AS share FROM ranked WHERE rank <= 20"""
+
+VALUE_LIFETIME_SQL = f"""WITH {ONLINE_COUNTS_CTES_SQL}
+SELECT value AS word, count(*) AS n, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       epoch_us(max("timestamp")) - epoch_us(min("timestamp")) AS span_us
+FROM counted GROUP BY value"""
+
+PROMOTION_EVENTS_SQL = f"""WITH {ONLINE_COUNTS_CTES_SQL},
+ordered AS (
+  SELECT value AS word, "timestamp", "partition", "offset",
+         row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn,
+         count(*) OVER (PARTITION BY value) AS n
+  FROM counted)
+SELECT word, "timestamp" AS promoted_at, "partition", "offset", n FROM ordered WHERE rn = 5"""
+
+PROMOTIONS_PER_HOUR_SQL = f"""WITH {ONLINE_COUNTS_CTES_SQL},
+ordered AS (
+  SELECT "timestamp",
+         row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM counted)
+SELECT date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, count(*) AS promoted
+FROM ordered WHERE rn = 5 GROUP BY 1"""
+
+ONLINE_PROMOTED_SQL = f"""WITH {ONLINE_COUNTS_CTES_SQL}
+SELECT CAST(NULL AS VARCHAR) AS "key", word AS value FROM counts WHERE n >= 5"""

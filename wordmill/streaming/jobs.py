@@ -29,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordmill.functions.text import decode_utf8
 from wordmill.operators.records import distinct_records, stream_union
-from wordmill.plans.consumers import from_positions, group_positions
+from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
+from wordmill.plans.consumers import from_positions, group_positions, group_positions_cte_sql
 from wordmill.plans.feeds import draw_words, word_list
 from wordmill.schemas import (
     MODEL_GROUP,
@@ -395,6 +396,30 @@ def random_word_rate_stream(
     return spark.read.schema("id long, word string").parquet(out)
 
 
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+def _resume_values_cte_sql(table: str, topic: str) -> str:
+    return f"""resumed AS (
+  SELECT {_sql_decode('r.value')} AS value
+  FROM (SELECT "partition", "offset", any_value(value) AS value FROM {table}
+        WHERE topic = '{topic}' AND value IS NOT NULL GROUP BY "partition", "offset") r
+  LEFT JOIN positions p ON r."partition" = p."partition"
+  WHERE p.position IS NULL OR r."offset" >= p.position)"""
+
+
+OFFLINE_RESUME_FROM_COMMITS_SQL = f"""WITH {group_positions_cte_sql(OFFLINE_GROUP, OFFLINE_TOPIC)},
+{_resume_values_cte_sql('offline_input', OFFLINE_TOPIC)}
+SELECT CAST(NULL AS VARCHAR) AS "key", unnest(string_split(value, ' ')) AS value FROM resumed"""
+
+ONLINE_PROMOTION_FROM_COMMITS_SQL = f"""WITH {group_positions_cte_sql(ONLINE_GROUP, ONLINE_TOPIC)},
+{_resume_values_cte_sql('online_input', ONLINE_TOPIC)}
+SELECT CAST(NULL AS VARCHAR) AS "key", value FROM resumed GROUP BY value HAVING count(*) >= 5"""
+
+MODEL_LOG_FROM_COMMITS_SQL = f"""WITH {group_positions_cte_sql(MODEL_GROUP, MODEL_TOPIC)},
+{_resume_values_cte_sql('model_history', MODEL_TOPIC)}
+SELECT value AS word FROM resumed"""
+
 __all__ = [
     "Deployment",
     "await_all",
