@@ -12,19 +12,28 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from wordmill.plans.model import word_model
 from wordmill.sources.topics import stream_records
 from wordmill.streaming.jobs import (
-    Deployment,
     ONLINE_WRITER,
+    Deployment,
     await_all,
+    drain_online_publisher,
     offline_model_publish,
     read_published,
     start_online_publisher,
     word_model_build,
 )
 
+
+def drain_single_query(stream, dep):
+    await_all([start_online_publisher(stream, dep)])
+
+
+PUBLISHERS = {"counter_and_promoter": drain_online_publisher, "single_query": drain_single_query}
+
 ARROW_RECORD_SCHEMA = pa.schema(
     [
         ("topic", pa.string()),
@@ -66,7 +75,9 @@ F2_BATCHES = [
 ]
 
 
-def test_threshold_across_batches_and_restart(spark, tmp_path):
+@pytest.mark.parametrize("form", sorted(PUBLISHERS))
+def test_threshold_across_batches_and_restart(spark, tmp_path, form):
+    publish = PUBLISHERS[form]
     src = tmp_path / "online"
     src.mkdir()
     dep = Deployment(str(tmp_path / "deploy"))
@@ -75,25 +86,25 @@ def test_threshold_across_batches_and_restart(spark, tmp_path):
         write_records(str(src / f"part-{i}.parquet"), "online.input", batch, offset)
         offset += len(batch)
         time.sleep(0.05)
-    stream = stream_records(spark, str(src), max_files_per_trigger=1)
-    await_all([start_online_publisher(stream, dep)])
+    publish(stream_records(spark, str(src), max_files_per_trigger=1), dep)
     first = [r.value for r in read_published(spark, dep.writer(ONLINE_WRITER)).collect()]
     assert collections.Counter(first) == {"b": 1, "": 1, "a": 1, "d": 1}
 
     # A second drain with no new input adds nothing.
-    await_all([start_online_publisher(stream_records(spark, str(src), max_files_per_trigger=1), dep)])
+    publish(stream_records(spark, str(src), max_files_per_trigger=1), dep)
     assert read_published(spark, dep.writer(ONLINE_WRITER)).count() == 4
 
     # Restart with a new file: counts survive in the checkpoint.
     time.sleep(0.05)
     write_records(str(src / "part-3.parquet"), "online.input", F2_BATCHES[3], offset)
     os.utime(src / "part-3.parquet")
-    await_all([start_online_publisher(stream_records(spark, str(src), max_files_per_trigger=1), dep)])
+    publish(stream_records(spark, str(src), max_files_per_trigger=1), dep)
     final = collections.Counter(r.value for r in read_published(spark, dep.writer(ONLINE_WRITER)).collect())
     assert final == {"b": 1, "": 1, "a": 1, "d": 1, "c": 1}
 
 
-def test_stream_equals_batch_for_any_batching(spark, tmp_path):
+@pytest.mark.parametrize("form", sorted(PUBLISHERS))
+def test_stream_equals_batch_for_any_batching(spark, tmp_path, form):
     import random
 
     rng = random.Random(11)
@@ -109,7 +120,7 @@ def test_stream_equals_batch_for_any_batching(spark, tmp_path):
         offset += hi - lo
         time.sleep(0.05)
     dep = Deployment(str(tmp_path / "deploy"))
-    await_all([start_online_publisher(stream_records(spark, str(src), max_files_per_trigger=1), dep)])
+    PUBLISHERS[form](stream_records(spark, str(src), max_files_per_trigger=1), dep)
     streamed = collections.Counter(r.value for r in read_published(spark, dep.writer(ONLINE_WRITER)).collect())
     counts = collections.Counter(values)
     assert streamed == {v: 1 for v, n in counts.items() if n >= 5}

@@ -70,3 +70,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and parents) if it does not exist."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordmill.functions.text import decode_utf8
-from wordmill.operators.records import distinct_records, stream_union
+from wordmill.operators.records import distinct_records, record_encode, stream_union
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
 from wordmill.plans.consumers import from_positions, group_positions, group_positions_cte_sql
 from wordmill.plans.feeds import draw_words, word_list
@@ -44,10 +44,10 @@ from wordmill.schemas import (
     ONLINE_TOPIC,
     PROMOTION_THRESHOLD,
 )
-from wordmill.sources.storage import run_folder, table_path
+from wordmill.sources.storage import make_dirs, run_folder, table_path
 from wordmill.sources.tables import append_changes, read_merged
 from wordmill.sources.topics import read_records, stream_records, to_topic_records, writer_folders
-from wordmill.streaming.flows import model_log_entries, offline_tokens, online_promotions
+from wordmill.streaming.flows import model_log_entries, offline_tokens, online_promotions, topic_payloads
 
 DRAIN = {"availableNow": True}
 
@@ -97,6 +97,68 @@ def start_offline_publisher(
     return _append_records(tokens, dep.writer(OFFLINE_WRITER), dep.checkpoint(name), MODEL_TOPIC, trigger, name)
 
 
+COUNTS_LOG_SCHEMA = "word string, n long, batch_id long"
+
+
+def start_counter(
+    records: DataFrame, dep: Deployment, trigger: Mapping = DRAIN, dedupe: bool = True, name: str = "online_counter"
+) -> StreamingQuery:
+    """Keep all-time counts of online values; after every micro-batch, upsert them.
+
+    The streaming aggregation is partial before its shuffle (a hot value is
+    combined map-side) and keeps one count per value in the state store. In
+    update mode each micro-batch yields the new absolute count of every value
+    it touched; ``foreachBatch`` appends those rows to the counts change log,
+    whose current table is the greatest count per word. Counts only grow, so
+    a replayed micro-batch appends rows the merge absorbs.
+    """
+    log_dir = dep.table("word_counts")
+    make_dirs(records.sparkSession, log_dir)
+    values = topic_payloads(records, ONLINE_TOPIC, dedupe)
+    counts = values.groupBy(F.col("value").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, log_dir, batch_id)
+
+    return (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", dep.checkpoint(name))
+        .queryName(name)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def start_promoter(
+    spark: SparkSession,
+    dep: Deployment,
+    trigger: Mapping = DRAIN,
+    threshold: int = PROMOTION_THRESHOLD,
+    name: str = "online_promoter",
+) -> StreamingQuery:
+    """Publish each value once, when its count reaches the threshold.
+
+    Streams the counter's change log: a value's logged count reaches the
+    threshold in the micro-batch where it crosses it and stays there, so
+    keeping counts at or above the threshold and dropping words already seen
+    emits every promoted value exactly once, whatever the batching, replays
+    or restarts. The dedupe state holds promoted values only.
+    """
+    log = spark.readStream.schema(COUNTS_LOG_SCHEMA).parquet(dep.table("word_counts"))
+    promoted = log.where(F.col("n") >= F.lit(int(threshold))).select("word").dropDuplicates(["word"])
+    out = record_encode(promoted, "word")
+    return _append_records(out, dep.writer(ONLINE_WRITER), dep.checkpoint(name), MODEL_TOPIC, trigger, name)
+
+
+def drain_online_publisher(
+    records: DataFrame, dep: Deployment, threshold: int = PROMOTION_THRESHOLD, dedupe: bool = True
+) -> None:
+    """Drain the counter, then the promoter, over the records available now."""
+    await_all([start_counter(records, dep, DRAIN, dedupe)])
+    await_all([start_promoter(records.sparkSession, dep, DRAIN, threshold)])
+
+
 def start_online_publisher(
     records: DataFrame,
     dep: Deployment,
@@ -105,7 +167,12 @@ def start_online_publisher(
     dedupe: bool = True,
     name: str = "online_publisher",
 ) -> StreamingQuery:
-    """Count online values and append each promoted value once to the model topic."""
+    """Single-query counter and publisher with per-value state in Python.
+
+    Emits the same records as the counter and promoter pair in one query,
+    through ``applyInPandasWithState``; it pays a Python call per value and
+    micro-batch, so the pair is the default for the jobs.
+    """
     promoted = online_promotions(records, threshold, dedupe)
     return _append_records(promoted, dep.writer(ONLINE_WRITER), dep.checkpoint(name), MODEL_TOPIC, trigger, name)
 
@@ -187,7 +254,7 @@ def online_promotion_publish(
 ) -> DataFrame:
     """Stream the online dump, publish each value once at the threshold, return them."""
     dep = Deployment(base or run_folder(spark, "online_promotion_publish"))
-    await_all([start_online_publisher(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, threshold=threshold)])
+    drain_online_publisher(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, threshold)
     return read_published(spark, dep.writer(ONLINE_WRITER))
 
 
@@ -204,8 +271,9 @@ def word_model_build(
 ) -> DataFrame:
     """Run splitter, counter and collector until drained; return the model log.
 
-    The publishers drain first (concurrently, each into its own folder of the
-    model topic), then the collector drains the history and both folders. The
+    The splitter and the counter drain first (concurrently), then the
+    promoter; each publisher appends to its own folder of the model topic.
+    Then the collector drains the history and both folders. The
     collector never feeds back into counting, so one pass is complete. Running
     it again on the same ``base`` resumes from the checkpoints and adds nothing.
     """
@@ -213,9 +281,10 @@ def word_model_build(
     await_all(
         [
             start_offline_publisher(_dump_stream(spark, tables_dir, OFFLINE_TABLE), dep),
-            start_online_publisher(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, threshold=threshold),
+            start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep),
         ]
     )
+    await_all([start_promoter(spark, dep, DRAIN, threshold)])
     published = [stream_records(spark, f) for f in writer_folders(spark, dep.topic())]
     await_all([start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE), published, dep)])
     return read_model_log(spark, dep)
@@ -239,9 +308,11 @@ def word_model_timed_run(
     started = time.monotonic()
     queries = [
         start_offline_publisher(_dump_stream(spark, tables_dir, OFFLINE_TABLE), dep, trigger),
-        start_online_publisher(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, trigger, threshold),
+        start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, trigger),
     ]
     try:
+        queries[1].processAllAvailable()
+        queries.append(start_promoter(spark, dep, trigger, threshold))
         # The collector reads the publishers' folders through their commit logs,
         # which exist once each publisher has committed a batch.
         for q in queries:
@@ -265,39 +336,10 @@ def word_model_timed_run(
 
 
 def word_counts_table(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
-    """Keep all-time counts of online values in a table updated after every micro-batch.
-
-    The streaming aggregation (partial before its shuffle, so a hot value is
-    combined map-side) emits the new absolute count of every value a batch
-    touched; each batch appends those rows to the table's change log, and the
-    table is the greatest count per word. Counts only grow, so replaying a
-    batch appends rows the merge absorbs and the table is unchanged.
-    """
+    """Stream the online dump into the counts table and return the table: (word, n)."""
     dep = Deployment(base or run_folder(spark, "word_counts_table"))
-    log_dir = dep.table("word_counts")
-    values = online_values_stream(_dump_stream(spark, tables_dir, ONLINE_TABLE))
-    counts = values.groupBy(F.col("value").alias("word")).agg(F.count(F.lit(1)).alias("n"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, log_dir, batch_id)
-
-    q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", dep.checkpoint("word_counts"))
-        .queryName("word_counts")
-        .trigger(**DRAIN)
-        .start()
-    )
-    await_all([q])
-    return read_merged(spark, log_dir, ["word"], "n")
-
-
-def online_values_stream(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Counted online values of a record stream: (partition, offset, value)."""
-    from wordmill.streaming.flows import topic_payloads
-
-    return topic_payloads(records, ONLINE_TOPIC, dedupe)
+    await_all([start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep)])
+    return read_merged(spark, dep.table("word_counts"), ["word"], "n")
 
 
 def stream_union_job(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
@@ -343,7 +385,7 @@ def online_promotion_from_commits(
     dep = Deployment(base or run_folder(spark, "online_promotion_from_commits"))
     positions = group_positions(spark, tables_dir, ONLINE_GROUP, ONLINE_TOPIC)
     records = from_positions(_dump_stream(spark, tables_dir, ONLINE_TABLE), positions)
-    await_all([start_online_publisher(records, dep, threshold=threshold)])
+    drain_online_publisher(records, dep, threshold)
     return read_published(spark, dep.writer(ONLINE_WRITER))
 
 
@@ -433,6 +475,9 @@ __all__ = [
     "start_model_collector",
     "start_offline_publisher",
     "start_online_publisher",
+    "start_counter",
+    "start_promoter",
+    "drain_online_publisher",
     "stream_union_job",
     "word_counts_table",
     "word_model_build",
