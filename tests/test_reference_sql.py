@@ -84,3 +84,12 @@ ODD_CASES = [
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     fn, sql = CASES[name]
     assert rows_of(fn(spark, odd)) == sql_rows(duck(odd), sql)
+
+
+@pytest.mark.parametrize("block_size", [1, 7, 64])
+def test_offset_scans_across_small_blocks(spark, sf01, block_size):
+    con = duck(sf01)
+    late = dumps.out_of_order_records(spark, sf01, block_size=block_size)
+    assert rows_of(late) == sql_rows(con, dumps.OUT_OF_ORDER_RECORDS_SQL)
+    gaps = dumps.offset_gap_report(spark, sf01, block_size=block_size)
+    assert rows_of(gaps) == sql_rows(con, dumps.OFFSET_GAP_REPORT_SQL)

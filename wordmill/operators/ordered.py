@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_SIZE = 1 << 20
 
 
+def _with_block(df: DataFrame, block_size: int) -> DataFrame:
+    return df.withColumn("block", F.expr(f"`offset` div {int(block_size)}"))
+
+
 def _blocked(df: DataFrame, keys: list[str], block_size: int) -> DataFrame:
-    block = F.floor(F.col("offset") / F.lit(int(block_size))).cast("long")
-    withb = df.withColumn("block", block)
-    return withb.repartition(*keys, "block").dropDuplicates([*keys, "block", "offset"])
+    """Distinct rows, hash-partitioned by (keys, block) for the per-block scans."""
+    return _with_block(df, block_size).repartition(*keys, "block").distinct()
 
 
 def micros(ts: Column) -> Column:
@@ -39,7 +42,10 @@ def late_records(
     positive.
     """
     rows = _blocked(df.select(*keys, "offset", "timestamp"), keys, block_size)
-    per_block = rows.groupBy(*keys, "block").agg(F.max("timestamp").alias("block_max"))
+    # A maximum ignores copies, so the block summary reads the raw rows and
+    # combines them map-side down to one row per block.
+    raw = _with_block(df.select(*keys, "offset", "timestamp"), block_size)
+    per_block = raw.groupBy(*keys, "block").agg(F.max("timestamp").alias("block_max"))
     before_block = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*keys, "block", F.max("block_max").over(before_block).alias("carry"))
     before_row = Window.partitionBy(*keys, "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,7 +72,8 @@ def offset_gaps(df: DataFrame, keys: list[str], block_size: int = DEFAULT_BLOCK_
         .where(F.col("next_offset") > F.col("offset") + 1)
         .select(*keys, (F.col("offset") + 1).alias("gap_start"), (F.col("next_offset") - 1).alias("gap_end"))
     )
-    bounds = rows.groupBy(*keys, "block").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    raw = _with_block(df.select(*keys, "offset"), block_size)
+    bounds = raw.groupBy(*keys, "block").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
     next_block = Window.partitionBy(*keys).orderBy("block")
     across = (
         bounds.withColumn("next_lo", F.lead("lo").over(next_block))

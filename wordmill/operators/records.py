@@ -21,12 +21,17 @@ BRANCH_IGNORED = "ignored"
 def distinct_records(df: DataFrame, keys: tuple[str, ...] | list[str] = RECORD_ID) -> DataFrame:
     """One row per record id: replayed copies collapse to one.
 
-    Copies with the same id are exact, so which copy survives does not matter.
-    Project to the needed columns before calling this; the shuffle is keyed by
-    the (nearly unique) id, so a hot value cannot skew it. On a stream the seen
-    ids are kept in the state store; use the RocksDB provider at scale.
+    Copies with the same id are exact, so project to the id and the columns
+    the caller needs before calling this. In batch the frame is then made
+    distinct on all its columns: a hash aggregate with a map-side combine,
+    keyed by the (nearly unique) id plus payload, so a hot value cannot skew
+    it; keeping one row per id instead would force a sort-based aggregate for
+    binary and string payloads. On a stream only the ids are kept, in the
+    state store (use the RocksDB provider at scale).
     """
-    return df.dropDuplicates(list(keys))
+    if df.isStreaming:
+        return df.dropDuplicates(list(keys))
+    return df.distinct()
 
 
 def decode_records(df: DataFrame) -> DataFrame:
