@@ -149,3 +149,25 @@ def test_offline_publish_second_run_adds_nothing(spark, tmp_path, sf01):
     first = offline_model_publish(spark, sf01, base).count()
     second = offline_model_publish(spark, sf01, base).count()
     assert first == second > 0
+
+
+@pytest.mark.parametrize("width", [4, 1 << 16])
+def test_sketch_promoter_never_misses(spark, tmp_path, width):
+    from wordmill.streaming.jobs import start_sketch_promoter
+
+    values = ["v%d" % (i % 23) for i in range(90)] + ["hot"] * 30 + ["rare"] * 4
+    src = tmp_path / "online"
+    src.mkdir()
+    for i in range(3):
+        chunk = values[i::3]
+        write_records(str(src / f"part-{i}.parquet"), "online.input", chunk, first_offset=1000 * i)
+        time.sleep(0.05)
+    dep = Deployment(str(tmp_path / "deploy"))
+    await_all([start_sketch_promoter(stream_records(spark, str(src), 1), dep, width=width)])
+    out = [r.word for r in spark.read.parquet(dep.table("sketch_promoted")).dropDuplicates(["word"]).collect()]
+    counts = collections.Counter(values)
+    exact = {v for v, n in counts.items() if n >= 5}
+    assert len(out) == len(set(out))
+    assert exact <= set(out)
+    if width > 1000:
+        assert set(out) == exact

@@ -21,6 +21,7 @@ a tables folder in a fresh deployment folder and return what the job wrote.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ from wordmill.schemas import (
     ONLINE_TOPIC,
     PROMOTION_THRESHOLD,
 )
-from wordmill.sources.storage import make_dirs, run_folder, table_path
+from wordmill.sources.storage import list_children, make_dirs, run_folder, table_path
 from wordmill.sources.tables import append_changes, read_merged
 from wordmill.sources.topics import read_records, stream_records, to_topic_records, writer_folders
 from wordmill.streaming.flows import model_log_entries, offline_tokens, online_promotions, topic_payloads
@@ -398,6 +399,99 @@ def model_log_from_commits(spark: SparkSession, tables_dir: str, base: str | Non
     return read_model_log(spark, dep)
 
 
+# --- promotion with bounded memory -------------------------------------------------
+
+def _sketch_version_before(spark: SparkSession, sketch_dir: str, batch_id: int) -> str | None:
+    """Folder of the newest complete sketch written by a batch before ``batch_id``."""
+    best = None
+    for name in list_children(spark, sketch_dir):
+        if not name.startswith("batch="):
+            continue
+        bid = int(name[len("batch="):].split("-")[0])
+        folder = f"{sketch_dir}/{name}"
+        if bid < batch_id and "_SUCCESS" in list_children(spark, folder):
+            if best is None or bid > best[0]:
+                best = (bid, folder)
+    return None if best is None else best[1]
+
+
+def start_sketch_promoter(
+    records: DataFrame,
+    dep: Deployment,
+    trigger: Mapping = DRAIN,
+    threshold: int = PROMOTION_THRESHOLD,
+    depth: int = 4,
+    width: int = 1 << 20,
+    name: str = "sketch_promoter",
+) -> StreamingQuery:
+    """Promote online values with state bounded by a count-min sketch.
+
+    The only state kept across micro-batches is the sketch (at most depth x
+    width cells), stored as one table version per batch. Each batch adds its
+    cell counts to the previous version and emits the values whose estimate
+    goes from below the threshold to at least the threshold. Estimates never
+    undercount, so every value with ``threshold`` records is emitted; a value
+    with fewer can be emitted when hash collisions lift its estimate, which
+    happens for at most a few values while e * N / width stays below one.
+    Record ids are not remembered (that would be per-record state), so
+    replayed copies in later batches count again and can only raise estimates.
+    """
+    from wordmill.operators.sketches import count_min_cells, count_min_estimates
+
+    spark = records.sparkSession
+    sketch_dir = dep.table("value_sketch")
+    out_dir = dep.table("sketch_promoted")
+    values = topic_payloads(records, ONLINE_TOPIC, dedupe=False)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        vals = batch.distinct().select("value")
+        prev_dir = _sketch_version_before(spark, sketch_dir, batch_id)
+        fresh = count_min_cells(vals, "value", depth, width)
+        if prev_dir is None:
+            cells = fresh
+        else:
+            prev = spark.read.parquet(prev_dir)
+            cells = prev.unionByName(fresh).groupBy("row", "cell").agg(F.sum("n").cast("long").alias("n"))
+        folder = f"{sketch_dir}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        cells.write.parquet(folder)
+        after = count_min_estimates(vals, "value", spark.read.parquet(folder), depth, width)
+        if prev_dir is None:
+            before = after.select("value", F.lit(0).cast("long").alias("before"))
+        else:
+            before = count_min_estimates(vals, "value", spark.read.parquet(prev_dir), depth, width).withColumnRenamed(
+                "n_estimate", "before"
+            )
+        crossed = after.join(before, "value", "left").where(
+            (F.coalesce(F.col("before"), F.lit(0)) < F.lit(int(threshold)))
+            & (F.col("n_estimate") >= F.lit(int(threshold)))
+        )
+        crossed.select(F.col("value").alias("word"), "n_estimate").write.mode("append").parquet(out_dir)
+
+    return (
+        values.writeStream.foreachBatch(step)
+        .option("checkpointLocation", dep.checkpoint(name))
+        .queryName(name)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def approx_promoted_values(
+    spark: SparkSession, tables_dir: str, base: str | None = None, threshold: int = PROMOTION_THRESHOLD
+) -> DataFrame:
+    """Stream the online dump through the sketch promoter; return (word, n_estimate).
+
+    A replayed micro-batch can append its emitted rows twice; they are equal,
+    and a value crosses the threshold in one batch only, so reading keeps one
+    row per word.
+    """
+    dep = Deployment(base or run_folder(spark, "approx_promoted_values"))
+    make_dirs(spark, dep.table("sketch_promoted"))
+    await_all([start_sketch_promoter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, threshold=threshold)])
+    out = spark.read.schema("word string, n_estimate long").parquet(dep.table("sketch_promoted"))
+    return out.dropDuplicates(["word"])
+
+
 # --- live test-word source ------------------------------------------------------------
 
 def random_word_rate_stream(
@@ -464,6 +558,7 @@ SELECT value AS word FROM resumed"""
 
 __all__ = [
     "Deployment",
+    "approx_promoted_values",
     "await_all",
     "model_log_collect",
     "model_log_from_commits",
@@ -477,6 +572,7 @@ __all__ = [
     "start_online_publisher",
     "start_counter",
     "start_promoter",
+    "start_sketch_promoter",
     "drain_online_publisher",
     "stream_union_job",
     "word_counts_table",
