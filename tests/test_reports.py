@@ -11,7 +11,7 @@ from conftest import duck, sql_rows
 from wordmill.functions.duckdb_text import duckdb_decode
 from wordmill.functions.text import normal_form_of
 from wordmill.plans import dumps, model, online
-from wordmill.sources.tables import append_changes, read_merged, read_snapshot
+from wordmill.sources.tables import append_changes, compact_changes, read_merged, read_snapshot
 from wordmill.plans.feeds import random_word_feed
 from wordmill.streaming.jobs import random_word_rate_stream
 
@@ -111,6 +111,11 @@ def test_counts_change_log_absorbs_replay(spark, tmp_path):
     append_changes(b1, log, 1)
     after = {r.word: r.n for r in read_merged(spark, log, ["word"], "n").collect()}
     assert before == after == {"a": 5, "b": 1}
+    compact_changes(spark, log, ["word"], "n", 1)
+    compact_changes(spark, log, ["word"], "n", 1)
+    append_changes(spark.createDataFrame([("b", 2), ("c", 1)], "word string, n long"), log, 2)
+    merged = {r.word: r.n for r in read_merged(spark, log, ["word"], "n").collect()}
+    assert merged == {"a": 5, "b": 2, "c": 1}
 
 
 def test_unigram_probabilities_sum_to_one(spark, sf01):

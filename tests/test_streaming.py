@@ -23,7 +23,9 @@ from wordmill.streaming.jobs import (
     drain_online_publisher,
     offline_model_publish,
     read_published,
+    start_counter,
     start_online_publisher,
+    start_promoter,
     word_model_build,
 )
 
@@ -32,7 +34,16 @@ def drain_single_query(stream, dep):
     await_all([start_online_publisher(stream, dep)])
 
 
-PUBLISHERS = {"counter_and_promoter": drain_online_publisher, "single_query": drain_single_query}
+def drain_with_compaction(stream, dep):
+    await_all([start_counter(stream, dep, compact_every=1)])
+    await_all([start_promoter(stream.sparkSession, dep)])
+
+
+PUBLISHERS = {
+    "counter_and_promoter": drain_online_publisher,
+    "compacting_counter": drain_with_compaction,
+    "single_query": drain_single_query,
+}
 
 ARROW_RECORD_SCHEMA = pa.schema(
     [

@@ -46,7 +46,7 @@ from wordmill.schemas import (
     PROMOTION_THRESHOLD,
 )
 from wordmill.sources.storage import list_children, make_dirs, run_folder, table_path
-from wordmill.sources.tables import append_changes, read_merged
+from wordmill.sources.tables import append_changes, compact_changes, read_merged
 from wordmill.sources.topics import read_records, stream_records, to_topic_records, writer_folders
 from wordmill.streaming.flows import model_log_entries, offline_tokens, online_promotions, topic_payloads
 
@@ -102,7 +102,12 @@ COUNTS_LOG_SCHEMA = "word string, n long, batch_id long"
 
 
 def start_counter(
-    records: DataFrame, dep: Deployment, trigger: Mapping = DRAIN, dedupe: bool = True, name: str = "online_counter"
+    records: DataFrame,
+    dep: Deployment,
+    trigger: Mapping = DRAIN,
+    dedupe: bool = True,
+    name: str = "online_counter",
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep all-time counts of online values; after every micro-batch, upsert them.
 
@@ -111,7 +116,9 @@ def start_counter(
     update mode each micro-batch yields the new absolute count of every value
     it touched; ``foreachBatch`` appends those rows to the counts change log,
     whose current table is the greatest count per word. Counts only grow, so
-    a replayed micro-batch appends rows the merge absorbs.
+    a replayed micro-batch appends rows the merge absorbs. Every
+    ``compact_every`` batches the log is folded into a snapshot, so reading
+    the table stays proportional to the table, not to the number of batches.
     """
     log_dir = dep.table("word_counts")
     make_dirs(records.sparkSession, log_dir)
@@ -120,6 +127,8 @@ def start_counter(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         append_changes(batch, log_dir, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_changes(batch.sparkSession, log_dir, ["word"], "n", batch_id)
 
     return (
         counts.writeStream.outputMode("update")
