@@ -182,3 +182,34 @@ def test_sketch_promoter_never_misses(spark, tmp_path, width):
     assert exact <= set(out)
     if width > 1000:
         assert set(out) == exact
+
+
+def test_replayed_batches_leave_outputs_unchanged(spark, tmp_path):
+    """Forget the last committed batch of each query, as after a crash between
+    writing and committing, and run again: the replay must add nothing."""
+    from wordmill.sources.tables import read_merged
+
+    src = tmp_path / "online"
+    src.mkdir()
+    offset = 0
+    for i, batch in enumerate(F2_BATCHES):
+        write_records(str(src / f"part-{i}.parquet"), "online.input", batch, offset)
+        offset += len(batch)
+        time.sleep(0.05)
+    dep = Deployment(str(tmp_path / "deploy"))
+    drain_online_publisher(stream_records(spark, str(src), max_files_per_trigger=1), dep)
+    counts = {r.word: r.n for r in read_merged(spark, dep.table("word_counts"), ["word"], "n").collect()}
+    published = collections.Counter(r.value for r in read_published(spark, dep.writer(ONLINE_WRITER)).collect())
+    assert counts == {"a": 15, "b": 6, "c": 5, "d": 12, "": 5}
+    assert published == {"a": 1, "b": 1, "c": 1, "d": 1, "": 1}
+
+    for query in ("online_counter", "online_promoter"):
+        commits = tmp_path / "deploy" / "checkpoints" / query / "commits"
+        last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+        last.unlink()
+        (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    drain_online_publisher(stream_records(spark, str(src), max_files_per_trigger=1), dep)
+    again = {r.word: r.n for r in read_merged(spark, dep.table("word_counts"), ["word"], "n").collect()}
+    assert again == counts
+    replayed = collections.Counter(r.value for r in read_published(spark, dep.writer(ONLINE_WRITER)).collect())
+    assert replayed == published

@@ -9,6 +9,7 @@ from wordmill.sources.tables import (
     write_snapshot,
 )
 from wordmill.sources.topics import (
+    committed_starting_offsets,
     kafka_records,
     kafka_sink,
     kafka_sink_options,
@@ -23,6 +24,7 @@ from wordmill.sources.topics import (
 )
 
 __all__ = [
+    "committed_starting_offsets",
     "append_changes",
     "kafka_records",
     "kafka_sink",

@@ -148,6 +148,25 @@ def kafka_source_options(
     return opts
 
 
+# Kafka's startingOffsets code for "the earliest available offset".
+KAFKA_EARLIEST = -2
+
+
+def committed_starting_offsets(
+    positions: DataFrame, topic: str, max_partitions: int = 100_000
+) -> dict[str, dict[int, int]]:
+    """Kafka ``startingOffsets`` for one topic from a (partition, position) table.
+
+    A null position (a deleted commit) starts at the earliest offset. The
+    table has one row per partition, so it is small metadata; more than
+    ``max_partitions`` rows is refused rather than pulled to the driver.
+    """
+    rows = positions.select("partition", "position").limit(int(max_partitions) + 1).collect()
+    if len(rows) > max_partitions:
+        raise ValueError(f"more than {max_partitions} partitions in the positions table")
+    return {topic: {int(r.partition): KAFKA_EARLIEST if r.position is None else int(r.position) for r in rows}}
+
+
 def kafka_records(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Streaming read of Kafka topics, exposed with the record schema."""
     raw = spark.readStream.format("kafka").options(**options).load()

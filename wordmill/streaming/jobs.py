@@ -47,7 +47,7 @@ from wordmill.schemas import (
 )
 from wordmill.sources.storage import list_children, make_dirs, run_folder, table_path
 from wordmill.sources.tables import append_changes, compact_changes, read_merged
-from wordmill.sources.topics import read_records, stream_records, to_topic_records, writer_folders
+from wordmill.sources.topics import read_records, stream_records, topic_folder_sink, writer_folders
 from wordmill.streaming.flows import model_log_entries, offline_tokens, online_promotions, topic_payloads
 
 DRAIN = {"availableNow": True}
@@ -78,16 +78,7 @@ class Deployment:
 # --- starting queries ----------------------------------------------------------
 
 def _append_records(df: DataFrame, folder: str, checkpoint: str, topic: str, trigger: Mapping, name: str) -> StreamingQuery:
-    return (
-        to_topic_records(df, topic)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", folder)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-        .trigger(**trigger)
-        .start()
-    )
+    return topic_folder_sink(df, folder, checkpoint, topic).queryName(name).trigger(**trigger).start()
 
 
 def start_offline_publisher(
