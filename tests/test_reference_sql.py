@@ -57,6 +57,8 @@ CASES = {
         jobs.ONLINE_PROMOTION_FROM_COMMITS_SQL,
     ),
     "model_log_from_commits": (jobs.model_log_from_commits, jobs.MODEL_LOG_FROM_COMMITS_SQL),
+    "hot_value_share_by_hour": (online.hot_value_share_by_hour, online.HOT_VALUE_SHARE_BY_HOUR_SQL),
+    "model_growth_by_day": (model.model_growth_by_day, model.MODEL_GROWTH_BY_DAY_SQL),
 }
 
 

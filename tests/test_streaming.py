@@ -213,3 +213,19 @@ def test_replayed_batches_leave_outputs_unchanged(spark, tmp_path):
     assert again == counts
     replayed = collections.Counter(r.value for r in read_published(spark, dep.writer(ONLINE_WRITER)).collect())
     assert replayed == published
+
+
+def test_timed_run_stops_every_stream(spark, tmp_path):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    write_records(str(tables / "offline_input.parquet"), "offline.input", ["red blue", "red red red red green"])
+    write_records(
+        str(tables / "online_input.parquet"), "online.input", ["blue"] * 5 + ["green"] * 4 + ["gold"] * 7
+    )
+    write_records(str(tables / "model_history.parquet"), "current.model", ["teal", None])
+    from wordmill.streaming.jobs import word_model_timed_run
+
+    log = word_model_timed_run(spark, str(tables), str(tmp_path / "deploy"), run_for=12.0, interval="1 second")
+    assert spark.streams.active == []
+    got = collections.Counter(r.word for r in log.collect())
+    assert got <= collections.Counter({"red": 5, "blue": 2, "green": 1, "gold": 1, "teal": 1})

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
-from wordmill.functions.text import empty_token_count, token_count
+from wordmill.functions.text import empty_token_count, split_tokens, token_count
 from wordmill.operators.records import topic_values
 from wordmill.operators.words import promoted_values, split_words
 from wordmill.plans.online import ONLINE_COUNTS_CTES_SQL, online_word_counts
@@ -127,6 +127,33 @@ def offline_online_overlap(spark: SparkSession, tables_dir: str, threshold: int
     )
 
 
+def model_growth_by_day(spark: SparkSession, tables_dir: str, threshold: int = PROMOTION_THRESHOLD) -> DataFrame:
+    """New distinct model words per UTC day and the model's vocabulary size so far.
+
+    A word enters the model at its earliest entry: the timestamp of a history
+    record holding it, of an offline record yielding it as a token, or of the
+    online record that promoted it. The first-seen time is a partial minimum
+    per word; the running total runs over one row per day.
+    """
+    from pyspark.sql import Window
+
+    from wordmill.plans.online import promotion_events
+
+    hist = topic_values(read_records(spark, table_path(tables_dir, MODEL_TABLE)), MODEL_TOPIC, ("timestamp",))
+    off = topic_values(read_records(spark, table_path(tables_dir, OFFLINE_TABLE)), OFFLINE_TOPIC, ("timestamp",))
+    entries = (
+        hist.select(F.col("value").alias("word"), "timestamp")
+        .unionByName(off.select(F.explode(split_tokens("value")).alias("word"), "timestamp"))
+        .unionByName(
+            promotion_events(spark, tables_dir, threshold).select("word", F.col("promoted_at").alias("timestamp"))
+        )
+    )
+    first = entries.groupBy("word").agg(F.min("timestamp").alias("first_seen"))
+    daily = first.groupBy(F.date_trunc("day", "first_seen").alias("day")).agg(F.count(F.lit(1)).alias("new_words"))
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("model_words", F.sum("new_words").over(running).cast("long"))
+
+
 def offline_record_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct offline record: tokens, empty tokens and characters it yields.
 
@@ -221,3 +248,24 @@ SELECT value AS word FROM history"""
 
 OFFLINE_TOKEN_RECORDS_SQL = f"""WITH {_distinct_values_cte('offline', 'offline_input', 'offline.input')}
 SELECT CAST(NULL AS VARCHAR) AS "key", unnest(string_split(value, ' ')) AS value FROM offline"""
+
+MODEL_GROWTH_BY_DAY_SQL = f"""WITH {ONLINE_COUNTS_CTES_SQL},
+hist AS (
+  SELECT any_value("timestamp") AS ts, any_value(value) AS value FROM model_history
+  WHERE topic = 'current.model' AND value IS NOT NULL GROUP BY "partition", "offset"),
+off AS (
+  SELECT any_value("timestamp") AS ts, any_value(value) AS value FROM offline_input
+  WHERE topic = 'offline.input' AND value IS NOT NULL GROUP BY "partition", "offset"),
+ordered AS (
+  SELECT value AS word, "timestamp" AS ts,
+         row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM counted),
+entries AS (
+  SELECT {_sql_decode('value')} AS word, ts FROM hist
+  UNION ALL SELECT unnest(string_split({_sql_decode('value')}, ' ')) AS word, ts FROM off
+  UNION ALL SELECT word, ts FROM ordered WHERE rn = 5),
+first_seen AS (SELECT word, min(ts) AS ts FROM entries GROUP BY word),
+daily AS (
+  SELECT date_trunc('day', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS day, count(*) AS new_words
+  FROM first_seen GROUP BY 1)
+SELECT day, new_words, CAST(sum(new_words) OVER (ORDER BY day) AS BIGINT) AS model_words FROM daily"""

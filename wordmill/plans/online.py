@@ -133,6 +133,33 @@ def value_variant_groups(spark: SparkSession, tables_dir: str, threshold: int =
     return groups.where(F.size("variants") >= 2)
 
 
+def hot_value_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour: the most frequent value, its records, all records and its share.
+
+    Watches the skew that partitioning has to absorb. Ties go to the smaller
+    value in code-point order. Both aggregations are partial, so an hour or a
+    value with many records is combined map-side.
+    """
+    rows = counted_online(spark, tables_dir, ("timestamp",))
+    per = rows.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), F.col("value").alias("word")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    hourly = per.groupBy("hour").agg(
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("word"))).alias("top"),
+        F.sum("n").cast("long").alias("records"),
+        F.count(F.lit(1)).alias("values"),
+    )
+    top_n = (-F.col("top.neg_n")).alias("top_n")
+    return hourly.select(
+        "hour",
+        F.col("top.word").alias("top_word"),
+        top_n,
+        "records",
+        "values",
+        ((-F.col("top.neg_n")) / F.col("records")).cast("double").alias("top_share"),
+    )
+
+
 # --- bounded-error estimates -------------------------------------------------
 
 def approx_distinct_values(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -247,3 +274,16 @@ FROM ordered WHERE rn = 5 GROUP BY 1"""
 
 ONLINE_PROMOTED_SQL = f"""WITH {ONLINE_COUNTS_CTES_SQL}
 SELECT CAST(NULL AS VARCHAR) AS "key", word AS value FROM counts WHERE n >= 5"""
+
+HOT_VALUE_SHARE_BY_HOUR_SQL = f"""WITH {ONLINE_COUNTS_CTES_SQL},
+per AS (
+  SELECT date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, value AS word,
+         count(*) AS n
+  FROM counted GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY n DESC, word) AS rn,
+         sum(n) OVER (PARTITION BY hour) AS records, count(*) OVER (PARTITION BY hour) AS n_values
+  FROM per)
+SELECT hour, word AS top_word, n AS top_n, CAST(records AS BIGINT) AS records, n_values AS "values",
+       CAST(n AS DOUBLE) / records AS top_share
+FROM ranked WHERE rn = 1"""
