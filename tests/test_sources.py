@@ -63,3 +63,12 @@ def test_snapshot_table_versions(spark, tmp_path):
     write_snapshot(spark.createDataFrame([("a",)], "word string"), table)
     write_snapshot(spark.createDataFrame([("b",), ("c",)], "word string"), table)
     assert sorted(r.word for r in read_snapshot(spark, table).collect()) == ["b", "c"]
+
+
+def test_command_line_writes_a_table_version(spark, sf01, tmp_path):
+    from wordmill.cli import main
+
+    out = str(tmp_path / "counts")
+    folder = main(["word_counts", sf01, out])
+    assert folder.startswith(out)
+    assert read_snapshot(spark, out).count() == spark.read.parquet(folder).count() > 0
