@@ -166,3 +166,16 @@ def test_normal_form_rules():
     assert normal_form_of("\u00e9") == normal_form_of("e\u0301")
     assert normal_form_of("\u200bok") == "\u200bok"
     assert normal_form_of(None) is None
+
+
+def test_ascii_normal_form_matches_python(spark):
+    from wordmill.functions.text import ascii_normal_form, is_ascii
+
+    values = ["  OK\t", "ok", "\x0bMiXeD\x0c", "a b", "\x1cx\x1f", "", " ", "café", " ok"]
+    rows = spark.createDataFrame([(v,) for v in values], "w string").select(
+        "w", is_ascii("w").alias("a"), ascii_normal_form("w").alias("nf")
+    )
+    for r in rows.collect():
+        assert r.a == r.w.isascii()
+        if r.a:
+            assert r.nf == normal_form_of(r.w)

@@ -97,3 +97,23 @@ def normal_form_of(text: str | None) -> str | None:
 def normal_form(values: pd.Series) -> pd.Series:
     """Vectorized ``normal_form_of`` for a string column."""
     return values.map(normal_form_of, na_action="ignore")
+
+
+# ASCII code points with the Unicode White_Space property.
+ASCII_WHITE_SPACE = "\t\n\u000b\u000c\r "
+
+
+def is_ascii(col: Column | str) -> Column:
+    """True when every character is ASCII (one byte per character)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.octet_length(c) == F.char_length(c)
+
+
+def ascii_normal_form(col: Column | str) -> Column:
+    """``normal_form_of`` for ASCII text, in the JVM.
+
+    NFKC leaves ASCII unchanged and case folding ASCII is lower-casing, so the
+    normal form is the lower-cased text trimmed of ASCII white space.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.lower(F.btrim(c, F.lit(ASCII_WHITE_SPACE)))

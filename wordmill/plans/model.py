@@ -12,14 +12,14 @@ added even when the model already holds it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
-from wordmill.functions.text import empty_token_count, split_tokens, token_count
-from wordmill.operators.records import topic_values
+from wordmill.functions.text import decode_utf8, empty_token_count, split_tokens, token_count
+from wordmill.operators.records import distinct_records, topic_values
 from wordmill.operators.words import promoted_values, split_words
-from wordmill.plans.online import ONLINE_COUNTS_CTES_SQL, online_word_counts
+from wordmill.plans.online import ONLINE_COUNTS_CTES_SQL, online_word_counts, promotion_events
 from wordmill.schemas import (
     MODEL_TABLE,
     MODEL_TOPIC,
@@ -135,10 +135,6 @@ def model_growth_by_day(spark: SparkSession, tables_dir: str, threshold: int = P
     online record that promoted it. The first-seen time is a partial minimum
     per word; the running total runs over one row per day.
     """
-    from pyspark.sql import Window
-
-    from wordmill.plans.online import promotion_events
-
     hist = topic_values(read_records(spark, table_path(tables_dir, MODEL_TABLE)), MODEL_TOPIC, ("timestamp",))
     off = topic_values(read_records(spark, table_path(tables_dir, OFFLINE_TABLE)), OFFLINE_TOPIC, ("timestamp",))
     entries = (
@@ -160,9 +156,6 @@ def offline_record_token_stats(spark: SparkSession, tables_dir: str) -> DataFram
     The measures are computed on the map side and only the small result rows
     are shuffled to collapse replayed copies.
     """
-    from wordmill.functions.text import decode_utf8
-    from wordmill.operators.records import distinct_records
-
     recs = read_records(spark, table_path(tables_dir, OFFLINE_TABLE))
     kept = recs.where((F.col("topic") == F.lit(OFFLINE_TOPIC)) & F.col("value").isNotNull())
     text = decode_utf8("value")

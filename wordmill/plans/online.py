@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
-from wordmill.functions.text import normal_form
+from wordmill.functions.text import ascii_normal_form, decode_utf8, is_ascii, normal_form
 from wordmill.operators.records import topic_values
+from wordmill.operators.sketches import frequent_candidates
 from wordmill.operators.words import promoted_values, running_count
 from wordmill.schemas import ONLINE_TABLE, ONLINE_TOPIC, PROMOTION_THRESHOLD
 from wordmill.sources.storage import table_path
@@ -120,11 +121,14 @@ def value_variant_groups(spark: SparkSession, tables_dir: str, threshold: int =
     """Values that differ only in case, surrounding white space or Unicode form.
 
     The normal form (NFKC, trimmed of Unicode white space, case-folded) is
-    computed once per distinct value, after counting, so Python sees distinct
-    values only. Variants are sorted by code points (UTF-8 byte order).
+    computed once per distinct value, after counting. ASCII values get it in
+    the JVM; only values with other characters go through the Python UDF.
+    Variants are sorted by code points (UTF-8 byte order).
     """
     counts = online_word_counts(spark, tables_dir)
-    normed = counts.withColumn("normal_form", normal_form("word"))
+    ascii_rows = counts.where(is_ascii("word")).withColumn("normal_form", ascii_normal_form("word"))
+    other_rows = counts.where(~is_ascii("word")).withColumn("normal_form", normal_form("word"))
+    normed = ascii_rows.unionByName(other_rows)
     groups = normed.groupBy("normal_form").agg(
         F.array_sort(F.collect_list("word")).alias("variants"),
         F.sum("n").cast("long").alias("n"),
@@ -169,8 +173,6 @@ def approx_distinct_values(spark: SparkSession, tables_dir: str, rsd: float = 0.
     needed. The sketch is a partial aggregate, so a hot topic or value is merged
     on the map side; the relative standard deviation is ``rsd``.
     """
-    from wordmill.functions.text import decode_utf8
-
     recs = read_records(spark, table_path(tables_dir, ONLINE_TABLE)).where(F.col("value").isNotNull())
     return recs.groupBy("topic").agg(
         F.approx_count_distinct(decode_utf8("value"), rsd).cast("double").alias("distinct_estimate")
@@ -199,8 +201,6 @@ def approx_heavy_hitters(
     (about 105 for the defaults), a proven bound, so they are broadcast; they
     are then counted exactly and the reported shares carry no error.
     """
-    from wordmill.operators.sketches import frequent_candidates
-
     values = counted_online(spark, tables_dir).select("value")
     total = values.select(F.count(F.lit(1))).scalar()
     candidates = frequent_candidates(values, "value", counters, min_share)
