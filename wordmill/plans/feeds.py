@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import feed_index
 from wordmill.operators.sizing import broadcast_if_small
-from wordmill.schemas import DEFAULT_FEED_WORDS, VOCABULARY_TABLE
+from wordmill.schemas import VOCABULARY_TABLE
 from wordmill.sources.storage import table_path
 from wordmill.sources.topics import read_vocabulary
 
@@ -28,7 +28,7 @@ def word_list(spark: SparkSession, tables_dir: str, list_name: str = "default")
     )
 
 
-def literal_word_list(spark: SparkSession, words: Sequence[str] = DEFAULT_FEED_WORDS) -> DataFrame:
+def literal_word_list(spark: SparkSession, words: Sequence[str]) -> DataFrame:
     """A word list given in code, as (idx, word)."""
     return spark.createDataFrame([(i, w) for i, w in enumerate(words)], "idx long, word string")
 

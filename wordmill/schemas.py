@@ -75,7 +75,3 @@ PROMOTION_THRESHOLD = 5
 
 # The token delimiter: one literal space, nothing else.
 TOKEN_DELIMITER = " "
-
-# Five-word list of the original test-word feed; the vocabulary table's
-# 'default' list plays this role for jobs that read the tables.
-DEFAULT_FEED_WORDS = ("mateus", "zup", "musica", "teste", "kotlin")
