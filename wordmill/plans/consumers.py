@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordmill.operators.sizing import broadcast_if_small
+from wordmill.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from wordmill.schemas import (
     COMMITS_TABLE,
     MODEL_TABLE,
@@ -148,6 +148,12 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     latest = latest_commits(commits).select(*POSITION_KEYS, "committed_offset")
     groups = commits.select("group_id", "topic").distinct()
+    # Both commit-derived tables have at most one row per commit, so one count
+    # of the commit log bounds them both.
+    bounded = commits.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if bounded else df
 
     offsets = None
     for topic, table in TOPIC_DUMPS.items():
@@ -160,13 +166,13 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     committed = latest.where(F.col("committed_offset").isNotNull())
     behind_committed = (
-        offsets.join(broadcast_if_small(committed), ["topic", "partition"])
+        offsets.join(small(committed), ["topic", "partition"])
         .where(F.col("offset") >= F.col("committed_offset"))
         .groupBy(*POSITION_KEYS)
         .agg(F.count(F.lit(1)).alias("behind_committed"))
     )
     # Every (group, topic) pair meets every partition of its topic's dump.
-    grid = broadcast_if_small(groups).join(per_partition, "topic")
+    grid = small(groups).join(per_partition, "topic")
     with_commit = grid.join(latest, POSITION_KEYS, "left").join(behind_committed, POSITION_KEYS, "left")
     behind = F.when(F.col("committed_offset").isNull(), F.col("records")).otherwise(
         F.coalesce(F.col("behind_committed"), F.lit(0))

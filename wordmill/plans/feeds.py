@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import feed_index
-from wordmill.operators.sizing import broadcast_if_small
+from wordmill.operators.sizing import DEFAULT_BROADCAST_ROWS
 from wordmill.schemas import VOCABULARY_TABLE
 from wordmill.sources.storage import table_path
 from wordmill.sources.topics import read_vocabulary
@@ -36,13 +36,15 @@ def literal_word_list(spark: SparkSession, words: Sequence[str]) -> DataFrame:
 def draw_words(ids: DataFrame, words: DataFrame, n: int, seed: int = 42, id_col: str = "id") -> DataFrame:
     """Attach a word to every id: (id, word). ``words`` is (idx, word) of length ``n``.
 
-    The list side is joined by index behind a size check, so a feed of any
-    length never shuffles its ids.
+    ``n`` is the list's exact row count, so it doubles as the size check: a
+    list within the broadcast bound is broadcast and a feed of any length never
+    shuffles its ids; a longer list is joined by shuffle.
     """
     if n <= 0:
         raise ValueError("the word list is empty")
     keyed = ids.select(F.col(id_col).cast("long").alias("id")).withColumn("idx", feed_index(seed, "id", n))
-    return keyed.join(broadcast_if_small(words), "idx").select("id", "word")
+    side = F.broadcast(words) if n <= DEFAULT_BROADCAST_ROWS else words
+    return keyed.join(side, "idx").select("id", "word")
 
 
 def random_word_feed(
