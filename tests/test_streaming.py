@@ -229,3 +229,24 @@ def test_timed_run_stops_every_stream(spark, tmp_path):
     assert spark.streams.active == []
     got = collections.Counter(r.word for r in log.collect())
     assert got <= collections.Counter({"red": 5, "blue": 2, "green": 1, "gold": 1, "teal": 1})
+
+
+@pytest.mark.parametrize("dedupe", ["ranges", "ids"])
+def test_replayed_segment_in_a_later_batch_counts_once(spark, tmp_path, dedupe):
+    from wordmill.streaming.flows import topic_payloads
+
+    src = tmp_path / "online"
+    src.mkdir()
+    values = ["w%d" % (i % 7) for i in range(40)]
+    write_records(str(src / "part-0.parquet"), "online.input", values[:25], first_offset=100)
+    time.sleep(0.05)
+    write_records(str(src / "part-1.parquet"), "online.input", values[25:], first_offset=125)
+    time.sleep(0.05)
+    # A replayed segment: offsets 110..129 again, exact copies, in a later file.
+    write_records(str(src / "part-2.parquet"), "online.input", values[10:30], first_offset=110)
+    stream = stream_records(spark, str(src), max_files_per_trigger=1)
+    payloads = topic_payloads(stream, "online.input", dedupe)
+    q = payloads.writeStream.format("memory").queryName(f"replayed_{dedupe}").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = sorted(r.offset for r in spark.table(f"replayed_{dedupe}").collect())
+    assert got == list(range(100, 140))

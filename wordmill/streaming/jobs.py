@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordmill.functions.text import decode_utf8
-from wordmill.operators.records import distinct_records, record_encode, stream_union
+from wordmill.operators.offsets import drop_seen_offsets
+from wordmill.operators.records import record_encode, stream_union
 from wordmill.operators.sketches import count_min_cells, count_min_estimates
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
 from wordmill.plans.consumers import from_positions, group_positions, group_positions_cte_sql
@@ -83,7 +84,7 @@ def _append_records(df: DataFrame, folder: str, checkpoint: str, topic: str, tri
 
 
 def start_offline_publisher(
-    records: DataFrame, dep: Deployment, trigger: Mapping = DRAIN, dedupe: bool = True, name: str = "offline_publisher"
+    records: DataFrame, dep: Deployment, trigger: Mapping = DRAIN, dedupe: bool | str = "ranges", name: str = "offline_publisher"
 ) -> StreamingQuery:
     """Split offline sentences and append every token to the model topic."""
     tokens = offline_tokens(records, dedupe)
@@ -97,7 +98,7 @@ def start_counter(
     records: DataFrame,
     dep: Deployment,
     trigger: Mapping = DRAIN,
-    dedupe: bool = True,
+    dedupe: bool | str = "ranges",
     name: str = "online_counter",
     compact_every: int = 50,
 ) -> StreamingQuery:
@@ -154,7 +155,7 @@ def start_promoter(
 
 
 def drain_online_publisher(
-    records: DataFrame, dep: Deployment, threshold: int = PROMOTION_THRESHOLD, dedupe: bool = True
+    records: DataFrame, dep: Deployment, threshold: int = PROMOTION_THRESHOLD, dedupe: bool | str = "ranges"
 ) -> None:
     """Drain the counter, then the promoter, over the records available now."""
     await_all([start_counter(records, dep, DRAIN, dedupe)])
@@ -166,7 +167,7 @@ def start_online_publisher(
     dep: Deployment,
     trigger: Mapping = DRAIN,
     threshold: int = PROMOTION_THRESHOLD,
-    dedupe: bool = True,
+    dedupe: bool | str = "ids",
     name: str = "online_publisher",
 ) -> StreamingQuery:
     """Single-query counter and publisher with per-value state in Python.
@@ -189,12 +190,12 @@ def start_model_collector(
     """Append every model-topic record's value to the model log.
 
     ``history`` is the brokered part of the topic (a dump with replayed copies,
-    deduped by record id); ``published`` are the publishers' folders, whose
+    deduped by offset ranges); ``published`` are the publishers' folders, whose
     rows are one record each.
     """
     parts = []
     if history is not None:
-        parts.append(model_log_entries(history, dedupe=True))
+        parts.append(model_log_entries(history, dedupe="ranges"))
     parts.extend(model_log_entries(p, dedupe=False) for p in published)
     entries = stream_union(*parts)
     return (
@@ -354,7 +355,9 @@ def stream_union_job(spark: SparkSession, tables_dir: str, base: str | None = No
     parts = []
     for table in (ONLINE_TABLE, MODEL_TABLE):
         recs = _dump_stream(spark, tables_dir, table).select("topic", "partition", "offset", "value")
-        parts.append(distinct_records(recs).select("topic", "partition", "offset", decode_utf8("value").alias("value")))
+        parts.append(
+            drop_seen_offsets(recs).select("topic", "partition", "offset", decode_utf8("value").alias("value"))
+        )
     merged = stream_union(*parts)
     out = dep.table("consumer_input")
     q = (
