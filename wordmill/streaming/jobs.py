@@ -352,13 +352,14 @@ def stream_union_job(spark: SparkSession, tables_dir: str, base: str | None = No
     matched across the two. Every topic and null values are kept.
     """
     dep = Deployment(base or run_folder(spark, "stream_union"))
-    parts = []
-    for table in (ONLINE_TABLE, MODEL_TABLE):
-        recs = _dump_stream(spark, tables_dir, table).select("topic", "partition", "offset", "value")
-        parts.append(
-            drop_seen_offsets(recs).select("topic", "partition", "offset", decode_utf8("value").alias("value"))
-        )
-    merged = stream_union(*parts)
+    tagged = [
+        _dump_stream(spark, tables_dir, table)
+        .select("topic", "partition", "offset", "value")
+        .withColumn("dump", F.lit(table))
+        for table in (ONLINE_TABLE, MODEL_TABLE)
+    ]
+    fresh = drop_seen_offsets(stream_union(*tagged), ("dump", "topic", "partition"))
+    merged = fresh.select("topic", "partition", "offset", decode_utf8("value").alias("value"))
     out = dep.table("consumer_input")
     q = (
         merged.writeStream.format("parquet")
