@@ -162,8 +162,8 @@ def test_offline_publish_second_run_adds_nothing(spark, tmp_path, sf01):
     assert first == second > 0
 
 
-@pytest.mark.parametrize("width", [4, 1 << 16])
-def test_sketch_promoter_never_misses(spark, tmp_path, width):
+@pytest.mark.parametrize("width,compact_every", [(4, 1), (1 << 16, 2), (1 << 16, 20)])
+def test_sketch_promoter_never_misses(spark, tmp_path, width, compact_every):
     from wordmill.streaming.jobs import start_sketch_promoter
 
     values = ["v%d" % (i % 23) for i in range(90)] + ["hot"] * 30 + ["rare"] * 4
@@ -174,7 +174,7 @@ def test_sketch_promoter_never_misses(spark, tmp_path, width):
         write_records(str(src / f"part-{i}.parquet"), "online.input", chunk, first_offset=1000 * i)
         time.sleep(0.05)
     dep = Deployment(str(tmp_path / "deploy"))
-    await_all([start_sketch_promoter(stream_records(spark, str(src), 1), dep, width=width)])
+    await_all([start_sketch_promoter(stream_records(spark, str(src), 1), dep, width=width, compact_every=compact_every)])
     out = [r.word for r in spark.read.parquet(dep.table("sketch_promoted")).dropDuplicates(["word"]).collect()]
     counts = collections.Counter(values)
     exact = {v for v, n in counts.items() if n >= 5}
@@ -250,3 +250,30 @@ def test_replayed_segment_in_a_later_batch_counts_once(spark, tmp_path, dedupe):
     q.awaitTermination()
     got = sorted(r.offset for r in spark.table(f"replayed_{dedupe}").collect())
     assert got == list(range(100, 140))
+
+
+def test_sketch_promoter_replay_reuses_its_delta(spark, tmp_path):
+    from wordmill.streaming.jobs import start_sketch_promoter
+
+    values = ["v%d" % (i % 9) for i in range(60)]
+    src = tmp_path / "online"
+    src.mkdir()
+    for i in range(3):
+        write_records(str(src / f"part-{i}.parquet"), "online.input", values[i::3], first_offset=1000 * i)
+        time.sleep(0.05)
+    dep = Deployment(str(tmp_path / "deploy"))
+
+    def run():
+        stream = stream_records(spark, str(src), 1)
+        await_all([start_sketch_promoter(stream, dep, width=1 << 16, compact_every=0)])
+
+    run()
+    commits = tmp_path / "deploy" / "checkpoints" / "sketch_promoter" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    run()
+    attempts = list((tmp_path / "deploy" / "tables" / "value_sketch" / "deltas" / f"batch_id={last.name}").iterdir())
+    assert len(attempts) == 1
+    words = {r.word for r in spark.read.parquet(dep.table("sketch_promoted")).collect()}
+    assert words == {"v%d" % i for i in range(9)}

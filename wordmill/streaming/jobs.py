@@ -406,18 +406,48 @@ def model_log_from_commits(spark: SparkSession, tables_dir: str, base: str | Non
 
 # --- promotion with bounded memory -------------------------------------------------
 
-def _sketch_version_before(spark: SparkSession, sketch_dir: str, batch_id: int) -> str | None:
-    """Folder of the newest complete sketch written by a batch before ``batch_id``."""
+CELLS_SCHEMA = "row int, cell long, n long"
+
+
+def _complete_attempts(spark: SparkSession, deltas_dir: str) -> dict[int, str]:
+    """First complete attempt folder of every batch in a delta log."""
+    found: dict[int, str] = {}
+    for name in list_children(spark, deltas_dir):
+        if not name.startswith("batch_id="):
+            continue
+        bid = int(name[len("batch_id="):])
+        folder = f"{deltas_dir}/{name}"
+        for attempt in list_children(spark, folder):
+            if "_SUCCESS" in list_children(spark, f"{folder}/{attempt}"):
+                found[bid] = f"{folder}/{attempt}"
+                break
+    return found
+
+
+def _latest_cells_snapshot(spark: SparkSession, snapshots_dir: str, upto: int) -> tuple[int, str] | None:
     best = None
-    for name in list_children(spark, sketch_dir):
-        if not name.startswith("batch="):
+    for name in list_children(spark, snapshots_dir):
+        if not name.startswith("upto="):
             continue
-        bid = int(name[len("batch="):].split("-")[0])
-        folder = f"{sketch_dir}/{name}"
-        if bid < batch_id and "_SUCCESS" in list_children(spark, folder):
-            if best is None or bid > best[0]:
-                best = (bid, folder)
-    return None if best is None else best[1]
+        bid = int(name[len("upto="):].split("-")[0])
+        folder = f"{snapshots_dir}/{name}"
+        if bid <= upto and (best is None or bid > best[0]) and "_SUCCESS" in list_children(spark, folder):
+            best = (bid, folder)
+    return best
+
+
+def _sketch_cells(spark: SparkSession, sketch_dir: str, upto: int) -> DataFrame | None:
+    """The sketch after batch ``upto``: newest snapshot plus one attempt of each later delta."""
+    snap = _latest_cells_snapshot(spark, f"{sketch_dir}/snapshots", upto)
+    start = -1 if snap is None else snap[0]
+    deltas = [f for bid, f in sorted(_complete_attempts(spark, f"{sketch_dir}/deltas").items()) if start < bid <= upto]
+    parts = ([spark.read.schema(CELLS_SCHEMA).parquet(snap[1])] if snap else []) + (
+        [spark.read.schema(CELLS_SCHEMA).parquet(*deltas)] if deltas else []
+    )
+    if not parts:
+        return None
+    cells = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return cells.groupBy("row", "cell").agg(F.sum("n").cast("long").alias("n"))
 
 
 def start_sketch_promoter(
@@ -427,19 +457,23 @@ def start_sketch_promoter(
     threshold: int = PROMOTION_THRESHOLD,
     depth: int = 4,
     width: int = 1 << 20,
+    compact_every: int = 20,
     name: str = "sketch_promoter",
 ) -> StreamingQuery:
     """Promote online values with state bounded by a count-min sketch.
 
     The only state kept across micro-batches is the sketch (at most depth x
-    width cells), stored as one table version per batch. Each batch adds its
-    cell counts to the previous version and emits the values whose estimate
-    goes from below the threshold to at least the threshold. Estimates never
-    undercount, so every value with ``threshold`` records is emitted; a value
-    with fewer can be emitted when hash collisions lift its estimate, which
-    happens for at most a few values while e * N / width stays below one.
-    Record ids are not remembered (that would be per-record state), so
-    replayed copies in later batches count again and can only raise estimates.
+    width cells). Each batch writes only its own cell counts (a delta, as
+    large as the batch's distinct values times depth); every
+    ``compact_every`` batches the deltas are folded into a snapshot. A replayed
+    batch finds its complete delta and reuses it, so each batch counts once.
+    A batch emits the values whose estimate goes from below the threshold to
+    at least the threshold. Estimates never undercount, so every value with
+    ``threshold`` records is emitted; a value with fewer can be emitted when
+    hash collisions lift its estimate, which stays rare while e * N / width is
+    below one. Record ids are not remembered (that would be per-record state),
+    so replayed copies in later batches count again and can only raise
+    estimates.
     """
     spark = records.sparkSession
     sketch_dir = dep.table("value_sketch")
@@ -448,22 +482,24 @@ def start_sketch_promoter(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         vals = batch.distinct().select("value")
-        prev_dir = _sketch_version_before(spark, sketch_dir, batch_id)
-        fresh = count_min_cells(vals, "value", depth, width)
-        if prev_dir is None:
-            cells = fresh
-        else:
-            prev = spark.read.parquet(prev_dir)
-            cells = prev.unionByName(fresh).groupBy("row", "cell").agg(F.sum("n").cast("long").alias("n"))
-        folder = f"{sketch_dir}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        cells.write.parquet(folder)
-        after = count_min_estimates(vals, "value", spark.read.parquet(folder), depth, width)
-        if prev_dir is None:
+        prev = _sketch_cells(spark, sketch_dir, batch_id - 1)
+        delta_dir = _complete_attempts(spark, f"{sketch_dir}/deltas").get(batch_id)
+        if delta_dir is None:
+            delta_dir = f"{sketch_dir}/deltas/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+            count_min_cells(vals, "value", depth, width).write.parquet(delta_dir)
+        delta = spark.read.schema(CELLS_SCHEMA).parquet(delta_dir)
+        cells = delta if prev is None else prev.unionByName(delta).groupBy("row", "cell").agg(
+            F.sum("n").cast("long").alias("n")
+        )
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            folder = f"{sketch_dir}/snapshots/upto={batch_id}-{uuid.uuid4().hex[:8]}"
+            cells.write.parquet(folder)
+            cells = spark.read.schema(CELLS_SCHEMA).parquet(folder)
+        after = count_min_estimates(vals, "value", cells, depth, width)
+        if prev is None:
             before = after.select("value", F.lit(0).cast("long").alias("before"))
         else:
-            before = count_min_estimates(vals, "value", spark.read.parquet(prev_dir), depth, width).withColumnRenamed(
-                "n_estimate", "before"
-            )
+            before = count_min_estimates(vals, "value", prev, depth, width).withColumnRenamed("n_estimate", "before")
         crossed = after.join(before, "value", "left").where(
             (F.coalesce(F.col("before"), F.lit(0)) < F.lit(int(threshold)))
             & (F.col("n_estimate") >= F.lit(int(threshold)))
