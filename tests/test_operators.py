@@ -134,6 +134,8 @@ def test_record_encode_and_projection(spark):
     df = spark.createDataFrame([("a",), (None,)], "message string")
     out = record_encode(value_projection(df, "message", "message")).collect()
     assert [(r.key, r.value) for r in out] == [(None, "a")]
+    keyed = spark.createDataFrame([("k1", "a")], "key string, message string")
+    assert [(r.key, r.value) for r in record_encode(keyed).collect()] == [("k1", "a")]
 
 
 def test_batch_threshold_emit_once(spark):

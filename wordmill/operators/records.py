@@ -72,9 +72,14 @@ def value_projection(df: DataFrame, col: str = "value", alias: str = "message")
     return df.where(F.col(col).isNotNull()).select(F.col(col).alias(alias))
 
 
-def record_encode(df: DataFrame, col: str = "message") -> DataFrame:
-    """Publisher output: a null key and the message as the record value."""
-    return df.select(F.lit(None).cast("string").alias("key"), F.col(col).cast("string").alias("value"))
+def record_encode(df: DataFrame, col: str = "message", key_col: str = "key") -> DataFrame:
+    """Publisher output: the message as the record value, keyed by ``key_col``.
+
+    The key is taken from ``key_col`` when the frame has that column and is
+    null otherwise, as for every message the word-model jobs publish.
+    """
+    key = F.col(key_col).cast("string") if key_col in df.columns else F.lit(None).cast("string")
+    return df.select(key.alias("key"), F.col(col).cast("string").alias("value"))
 
 
 def rebalance(df: DataFrame, partitions: int) -> DataFrame:
