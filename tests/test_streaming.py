@@ -277,3 +277,20 @@ def test_sketch_promoter_replay_reuses_its_delta(spark, tmp_path):
     assert len(attempts) == 1
     words = {r.word for r in spark.read.parquet(dep.table("sketch_promoted")).collect()}
     assert words == {"v%d" % i for i in range(9)}
+
+
+def test_range_dedupe_across_tiny_blocks(spark, tmp_path):
+    from wordmill.operators.offsets import drop_seen_offsets
+
+    src = tmp_path / "online"
+    src.mkdir()
+    values = ["w%d" % (i % 5) for i in range(50)]
+    write_records(str(src / "part-0.parquet"), "online.input", values[:30], first_offset=7)
+    time.sleep(0.05)
+    write_records(str(src / "part-1.parquet"), "online.input", values[20:], first_offset=27)
+    stream = stream_records(spark, str(src), max_files_per_trigger=1).select("topic", "partition", "offset", "value")
+    fresh = drop_seen_offsets(stream, block_size=4)
+    q = fresh.writeStream.format("memory").queryName("tiny_blocks").trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = sorted(r.offset for r in spark.table("tiny_blocks").collect())
+    assert got == list(range(7, 57))

@@ -3,9 +3,11 @@
 Within a topic partition, offsets increase with arrival and replays resend
 whole segments. Remembering seen offsets as a sorted set of closed ranges
 therefore takes one range per gap instead of one entry per record, which keeps
-the state small however long the stream runs. Each topic partition is one
-group of ``applyInPandasWithState``; its rows arrive in Arrow chunks that are
-filtered with numpy against the ranges and then folded into them.
+the state small however long the stream runs. The state is keyed by topic
+partition and offset block, so the rows of a hot partition spread over as
+many tasks as their micro-batch spans blocks. Each group's rows arrive in
+Arrow chunks that are filtered with numpy against the ranges and then folded
+into them.
 """
 
 from __future__ import annotations
@@ -15,10 +17,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 RANGES_STATE = "lo array<bigint>, hi array<bigint>"
 
+# Offsets per state group: a group holds about one range per block once the
+# block is complete, and a micro-batch of one partition spans
+# rows / OFFSET_BLOCK groups.
+OFFSET_BLOCK = 1 << 20
+
+_BLOCK_COL = "offset_block"
+
 
 def merge_ranges(lo: np.ndarray, hi: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fold sorted distinct ``offsets`` into the closed ranges ``[lo_i, hi_i]``."""
@@ -59,11 +69,13 @@ def _drop_seen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
         keep = unseen_mask(lo, hi, offsets)
         lo, hi = merge_ranges(lo, hi, np.sort(offsets[keep]))
         if keep.any():
-            yield chunk[keep]
+            yield chunk[keep].drop(columns=[_BLOCK_COL])
     state.update((lo.tolist(), hi.tolist()))
 
 
-def drop_seen_offsets(df: DataFrame, keys: tuple[str, ...] = ("topic", "partition")) -> DataFrame:
+def drop_seen_offsets(
+    df: DataFrame, keys: tuple[str, ...] = ("topic", "partition"), block_size: int = OFFSET_BLOCK
+) -> DataFrame:
     """Rows of records not seen before, per ``keys`` (a topic partition), on a stream.
 
     ``df`` needs an ``offset`` column; every record of a partition passes
@@ -71,7 +83,8 @@ def drop_seen_offsets(df: DataFrame, keys: tuple[str, ...] = ("topic", "partitio
     null offset. Project to the needed columns first: every column crosses
     into Python and back.
     """
-    return df.groupBy(*keys).applyInPandasWithState(
+    blocked = df.withColumn(_BLOCK_COL, F.expr(f"`offset` div {int(block_size)}"))
+    return blocked.groupBy(*keys, _BLOCK_COL).applyInPandasWithState(
         _drop_seen,
         outputStructType=df.schema,
         stateStructType=RANGES_STATE,
