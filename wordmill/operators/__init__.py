@@ -1,5 +1,6 @@
 """``DataFrame -> DataFrame`` operators shared by the batch and streaming jobs."""
 
+from wordmill.operators.offsets import drop_seen_offsets
 from wordmill.operators.ordered import late_records, offset_gaps
 from wordmill.operators.records import (
     branch_of,
@@ -28,6 +29,7 @@ __all__ = [
     "broadcast_if_small",
     "decode_records",
     "distinct_records",
+    "drop_seen_offsets",
     "late_records",
     "model_merge",
     "offset_gaps",

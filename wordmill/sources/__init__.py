@@ -3,6 +3,7 @@
 from wordmill.sources.storage import run_folder, storage_root, table_path
 from wordmill.sources.tables import (
     append_changes,
+    compact_changes,
     latest_snapshot,
     read_merged,
     read_snapshot,
@@ -26,6 +27,7 @@ from wordmill.sources.topics import (
 __all__ = [
     "committed_starting_offsets",
     "append_changes",
+    "compact_changes",
     "kafka_records",
     "kafka_sink",
     "kafka_sink_options",
