@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
 from wordmill.functions.duckdb_text import duckdb_is_valid_utf8 as _sql_valid
-from wordmill.functions.text import byte_length, decode_utf8, is_valid_utf8
+from wordmill.functions.text import byte_length, is_valid_utf8
 from wordmill.operators.ordered import late_records, offset_gaps
 from wordmill.operators.records import decode_records, distinct_records, with_branch
 from wordmill.schemas import MODEL_TABLE, OFFLINE_TABLE, ONLINE_TABLE, TABLE_TOPICS
@@ -176,12 +176,6 @@ def rebalance_online(spark: SparkSession, tables_dir: str, partitions: int = 64)
     return read_records(spark, table_path(tables_dir, ONLINE_TABLE)).repartition(int(partitions))
 
 
-def decoded_value_records(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Distinct records of one dump: topic, partition, offset and the decoded value."""
-    recs = read_records(spark, table_path(tables_dir, table)).select("topic", "partition", "offset", "value")
-    return distinct_records(recs).withColumn("value", decode_utf8("value"))
-
-
 # --- reference SQL (DuckDB, tables registered as views under their names) ------
 
 # The three dumps with their table name, as a CTE.
