@@ -129,3 +129,19 @@ def test_rate_stream_matches_batch_feed(spark, sf01, tmp_path):
     assert rows
     batch = {r.id: r.word for r in random_word_feed(spark, sf01, rows=max(rows) + 1).collect()}
     assert all(batch[i] == w for i, w in rows.items())
+
+
+def test_positions_upsert_in_two_steps_equals_one(spark, sf01, tmp_path):
+    from wordmill.plans.consumers import upsert_positions
+    from wordmill.sources.topics import read_commits
+
+    commits = read_commits(spark, f"{sf01}/consumer_offsets.parquet")
+    cut = commits.approxQuantile("committed_offset", [0.5], 0.0)[0]
+    early = commits.where(F.col("committed_offset").isNull() | (F.col("committed_offset") < cut))
+    late = commits.where(F.col("committed_offset") >= cut)
+    table = str(tmp_path / "positions")
+    upsert_positions(spark, early, table)
+    stepwise = upsert_positions(spark, late, table)
+    once = upsert_positions(spark, commits, str(tmp_path / "positions_once"))
+    cols = ["group_id", "topic", "partition", "committed_offset", "committed_at", "commits"]
+    assert sorted(stepwise.select(*cols).collect()) == sorted(once.select(*cols).collect())
