@@ -3,19 +3,23 @@
 Layout of one deployment folder (``base``):
 
     base/topics/current.model/offline/   token records published by the splitter
-    base/topics/current.model/online/    promoted records published by the counter
+    base/topics/current.model/online/    promoted records published by the promoter
     base/tables/model_log/               the model log (append-only)
-    base/tables/word_counts/             change log of the counts table
-    base/checkpoints/<job>/              one checkpoint per streaming query
+    base/tables/word_counts/             change log of the counts table (by batch id)
+    base/tables/word_counts_snapshots/   its periodic compactions
+    base/checkpoints/<query>/            one checkpoint per streaming query
 
-Every query appends through a checkpointed, exactly-once file sink, so a
+Publishers and the collector append through checkpointed, exactly-once file
+sinks; the counter's ``foreachBatch`` writes are idempotent per batch. A
 restart resumes where it stopped and a second drain over the same input adds
 nothing. ``trigger`` is passed to ``DataStreamWriter.trigger``: the default
 ``{"availableNow": True}`` drains what is there and stops; ``{"processingTime":
 "2 seconds"}`` keeps running.
 
-The ``*_job`` functions of (spark, tables_dir) run a job over the topic dumps of
-a tables folder in a fresh deployment folder and return what the job wrote.
+The ``start_*`` functions start one query against any record stream (file
+folders or Kafka). The functions of (spark, tables_dir) run a job over the
+topic dumps of a tables folder, in a fresh deployment folder unless ``base``
+is given, and return what the job wrote.
 """
 
 from __future__ import annotations
