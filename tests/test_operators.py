@@ -181,3 +181,20 @@ def test_ascii_normal_form_matches_python(spark):
         assert r.a == r.w.isascii()
         if r.a:
             assert r.nf == normal_form_of(r.w)
+
+
+def test_utc_floor_ignores_the_session_zone(spark):
+    from wordmill.functions.text import DAY_MICROS, HOUR_MICROS, utc_floor
+
+    df = spark.createDataFrame([(T0 + dt.timedelta(hours=5, minutes=47, seconds=3),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = df.select(
+            F.unix_micros(utc_floor("ts", HOUR_MICROS)).alias("h"), F.unix_micros(utc_floor("ts", DAY_MICROS)).alias("d")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    base = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert row.h == base + 5 * HOUR_MICROS
+    assert row.d == base

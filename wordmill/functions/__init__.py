@@ -9,6 +9,7 @@ from wordmill.functions.text import (
     normal_form,
     split_tokens,
     token_count,
+    utc_floor,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "normal_form",
     "split_tokens",
     "token_count",
+    "utc_floor",
 ]

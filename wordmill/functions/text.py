@@ -64,6 +64,21 @@ def empty_token_count(col: Column | str) -> Column:
     return F.size(F.filter(split_tokens(col), lambda t: t == F.lit(""))).cast("long")
 
 
+HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
+
+
+def utc_floor(col: Column | str, unit_micros: int) -> Column:
+    """Timestamp truncated to the start of its UTC hour, day, ... (``unit_micros`` long).
+
+    Epoch arithmetic, so the result does not depend on the session time zone
+    (``date_trunc`` truncates in the session zone).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    micros = F.unix_micros(c)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(int(unit_micros))))
+
+
 def feed_index(seed: int, id_col: Column | str, n: Column | int) -> Column:
     """Index into a word list of length ``n`` for a feed row.
 

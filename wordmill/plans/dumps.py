@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
 from wordmill.functions.duckdb_text import duckdb_is_valid_utf8 as _sql_valid
-from wordmill.functions.text import byte_length, is_valid_utf8
+from wordmill.functions.text import HOUR_MICROS, byte_length, is_valid_utf8, utc_floor
 from wordmill.operators.ordered import late_records, offset_gaps
 from wordmill.operators.records import decode_records, distinct_records, with_branch
 from wordmill.schemas import MODEL_TABLE, OFFLINE_TABLE, ONLINE_TABLE, TABLE_TOPICS
@@ -85,7 +85,7 @@ def hourly_topic_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "partition", "offset", "timestamp", byte_length("value").alias("bytes")
     )
     records = distinct_records(rows)
-    return records.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return records.groupBy("topic", utc_floor("timestamp", HOUR_MICROS).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"), F.sum("bytes").cast("long").alias("bytes")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
-from wordmill.functions.text import decode_utf8, empty_token_count, split_tokens, token_count
+from wordmill.functions.text import DAY_MICROS, decode_utf8, empty_token_count, split_tokens, token_count, utc_floor
 from wordmill.operators.records import distinct_records, topic_values
 from wordmill.operators.words import promoted_values, split_words
 from wordmill.plans.online import ONLINE_COUNTS_CTES_SQL, online_word_counts, promotion_events
@@ -145,7 +145,7 @@ def model_growth_by_day(spark: SparkSession, tables_dir: str, threshold: int = P
         )
     )
     first = entries.groupBy("word").agg(F.min("timestamp").alias("first_seen"))
-    daily = first.groupBy(F.date_trunc("day", "first_seen").alias("day")).agg(F.count(F.lit(1)).alias("new_words"))
+    daily = first.groupBy(utc_floor("first_seen", DAY_MICROS).alias("day")).agg(F.count(F.lit(1)).alias("new_words"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("model_words", F.sum("new_words").over(running).cast("long"))
 

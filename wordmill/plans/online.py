@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
-from wordmill.functions.text import ascii_normal_form, decode_utf8, is_ascii, normal_form
+from wordmill.functions.text import HOUR_MICROS, ascii_normal_form, decode_utf8, is_ascii, normal_form, utc_floor
 from wordmill.operators.records import topic_values
 from wordmill.operators.sketches import frequent_candidates
 from wordmill.operators.words import promoted_values, running_count
@@ -112,7 +112,7 @@ def promotion_events(spark: SparkSession, tables_dir: str, threshold: int = PROM
 def promotions_per_hour(spark: SparkSession, tables_dir: str, threshold: int = PROMOTION_THRESHOLD) -> DataFrame:
     """Number of values promoted in each UTC hour."""
     events = promotion_events(spark, tables_dir, threshold)
-    return events.groupBy(F.date_trunc("hour", "promoted_at").alias("hour")).agg(
+    return events.groupBy(utc_floor("promoted_at", HOUR_MICROS).alias("hour")).agg(
         F.count(F.lit(1)).alias("promoted")
     )
 
@@ -145,7 +145,7 @@ def hot_value_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     value with many records is combined map-side.
     """
     rows = counted_online(spark, tables_dir, ("timestamp",))
-    per = rows.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), F.col("value").alias("word")).agg(
+    per = rows.groupBy(utc_floor("timestamp", HOUR_MICROS).alias("hour"), F.col("value").alias("word")).agg(
         F.count(F.lit(1)).alias("n")
     )
     hourly = per.groupBy("hour").agg(
