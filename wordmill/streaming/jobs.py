@@ -278,20 +278,22 @@ def word_model_build(
 ) -> DataFrame:
     """Run splitter, counter and collector until drained; return the model log.
 
-    The splitter and the counter drain first (concurrently), then the
-    promoter; each publisher appends to its own folder of the model topic.
-    Then the collector drains the history and both folders. The
+    The splitter and the counter start together; the promoter starts as soon
+    as the counter has drained, while the splitter may still run. Each
+    publisher appends to its own folder of the model topic. Then the
+    collector drains the history and both folders. The
     collector never feeds back into counting, so one pass is complete. Running
     it again on the same ``base`` resumes from the checkpoints and adds nothing.
     """
     dep = Deployment(base or run_folder(spark, "word_model_build"))
-    await_all(
-        [
-            start_offline_publisher(_dump_stream(spark, tables_dir, OFFLINE_TABLE), dep),
-            start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep),
-        ]
-    )
-    await_all([start_promoter(spark, dep, DRAIN, threshold)])
+    splitter = start_offline_publisher(_dump_stream(spark, tables_dir, OFFLINE_TABLE), dep)
+    try:
+        await_all([start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep)])
+        promoter = start_promoter(spark, dep, DRAIN, threshold)
+    except BaseException:
+        splitter.stop()
+        raise
+    await_all([splitter, promoter])
     published = [stream_records(spark, f) for f in writer_folders(spark, dep.topic())]
     await_all([start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE), published, dep)])
     return read_model_log(spark, dep)
