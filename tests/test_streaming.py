@@ -294,3 +294,53 @@ def test_range_dedupe_across_tiny_blocks(spark, tmp_path):
     q.awaitTermination()
     got = sorted(r.offset for r in spark.table("tiny_blocks").collect())
     assert got == list(range(7, 57))
+
+
+def write_partitioned(path: str, rows) -> None:
+    """Write made-up (partition, offset, value) records of the online topic to one file."""
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    n = len(rows)
+    table = pa.table(
+        {
+            "topic": ["online.input"] * n,
+            "partition": pa.array([p for p, _, _ in rows], pa.int32()),
+            "offset": pa.array([o for _, o, _ in rows], pa.int64()),
+            "timestamp": pa.array([t0 + dt.timedelta(seconds=o) for _, o, _ in rows], pa.timestamp("us", tz="UTC")),
+            "timestamp_type": pa.array([0] * n, pa.int32()),
+            "key": pa.array([None] * n, pa.binary()),
+            "value": pa.array([v.encode("utf-8") for _, _, v in rows], pa.binary()),
+        },
+        schema=ARROW_RECORD_SCHEMA,
+    )
+    pq.write_table(table, path)
+
+
+@pytest.mark.parametrize("seed", [5, 17])
+def test_counts_and_promotions_match_batch_with_replays_across_partitions(spark, tmp_path, seed):
+    import random
+
+    from wordmill.sources.tables import read_merged
+
+    rng = random.Random(seed)
+    records = []
+    for part in range(3):
+        offset = rng.randint(0, 50)
+        for _ in range(80):
+            offset += rng.choice([1, 1, 1, 2, 5])
+            records.append((part, offset, rng.choice(["hot"] * 6 + ["a", "b", "c", "d", "e", "A", " a"])))
+    # Replayed segments: exact copies of some earlier runs of records.
+    replays = [r for i, r in enumerate(records) if 30 <= i % 80 < 45]
+    stream_rows = records + replays
+    cuts = sorted(rng.sample(range(1, len(stream_rows)), 3))
+    src = tmp_path / "online"
+    src.mkdir()
+    for i, (lo, hi) in enumerate(zip([0, *cuts], [*cuts, len(stream_rows)])):
+        write_partitioned(str(src / f"part-{i}.parquet"), stream_rows[lo:hi])
+        time.sleep(0.05)
+    dep = Deployment(str(tmp_path / "deploy"))
+    drain_online_publisher(stream_records(spark, str(src), max_files_per_trigger=1), dep)
+    exact = collections.Counter(v for _, _, v in records)
+    counts = {r.word: r.n for r in read_merged(spark, dep.table("word_counts"), ["word"], "n").collect()}
+    assert counts == dict(exact)
+    published = collections.Counter(r.value for r in read_published(spark, dep.writer(ONLINE_WRITER)).collect())
+    assert published == {v: 1 for v, n in exact.items() if n >= 5}
