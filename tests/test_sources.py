@@ -72,3 +72,15 @@ def test_command_line_writes_a_table_version(spark, sf01, tmp_path):
     folder = main(["word_counts", sf01, out])
     assert folder.startswith(out)
     assert read_snapshot(spark, out).count() == spark.read.parquet(folder).count() > 0
+
+
+def test_kafka_pipeline_reaches_the_kafka_source(spark, tmp_path):
+    """Without the Kafka connector on the classpath, starting fails at the source lookup."""
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from wordmill.streaming.kafka import start_kafka_pipeline
+
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        start_kafka_pipeline(spark, "broker:9092", str(tmp_path / "deploy"))
+    assert spark.streams.active == []

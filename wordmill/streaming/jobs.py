@@ -57,6 +57,7 @@ from wordmill.sources.topics import read_records, stream_records, topic_folder_s
 from wordmill.streaming.flows import model_log_entries, offline_tokens, online_promotions, topic_payloads
 
 DRAIN = {"availableNow": True}
+LIVE = {"processingTime": "2 seconds"}
 
 OFFLINE_WRITER = "offline"
 ONLINE_WRITER = "online"
@@ -152,10 +153,15 @@ def start_promoter(
     emits every promoted value exactly once, whatever the batching, replays
     or restarts. The dedupe state holds promoted values only.
     """
+    out = promoted_records(spark, dep, threshold)
+    return _append_records(out, dep.writer(ONLINE_WRITER), dep.checkpoint(name), MODEL_TOPIC, trigger, name)
+
+
+def promoted_records(spark: SparkSession, dep: Deployment, threshold: int = PROMOTION_THRESHOLD) -> DataFrame:
+    """Stream of (key null, value) records for values whose logged count reached the threshold, once each."""
     log = spark.readStream.schema(COUNTS_LOG_SCHEMA).parquet(dep.table("word_counts"))
     promoted = log.where(F.col("n") >= F.lit(int(threshold))).select("word").dropDuplicates(["word"])
-    out = record_encode(promoted, "word")
-    return _append_records(out, dep.writer(ONLINE_WRITER), dep.checkpoint(name), MODEL_TOPIC, trigger, name)
+    return record_encode(promoted, "word")
 
 
 def drain_online_publisher(
@@ -618,6 +624,7 @@ __all__ = [
     "start_counter",
     "start_promoter",
     "start_sketch_promoter",
+    "promoted_records",
     "drain_online_publisher",
     "stream_union_job",
     "word_counts_table",
