@@ -1,4 +1,4 @@
-"""DuckDB SQL text for the reference queries the tests compare against.
+"""DuckDB SQL text used by the reference SQL that the tests compare queries with.
 
 DuckDB refuses to cast invalid UTF-8 to text, so ``duckdb_decode`` spells out
 the Unicode substitution practice in SQL: the payload's hex digits are cut into
