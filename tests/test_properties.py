@@ -43,3 +43,28 @@ def test_decode_matches_python(spark, payloads):
         except UnicodeDecodeError:
             valid = False
         assert got[i] == (p.decode("utf-8", "replace"), valid)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.integers(min_value=0, max_value=80), max_size=20), max_size=6))
+def test_offset_ranges_match_a_set(batches):
+    import numpy as np
+
+    from wordmill.operators.offsets import merge_ranges, unseen_mask
+
+    lo = np.empty(0, dtype=np.int64)
+    hi = np.empty(0, dtype=np.int64)
+    seen: set[int] = set()
+    for batch in batches:
+        offsets = np.array(batch, dtype=np.int64)
+        keep = unseen_mask(lo, hi, offsets)
+        expected, local = [], set()
+        for o in batch:
+            expected.append(o not in seen and o not in local)
+            local.add(o)
+        assert keep.tolist() == expected
+        lo, hi = merge_ranges(lo, hi, np.sort(offsets[keep]))
+        seen |= set(batch)
+        covered = {o for a, b in zip(lo.tolist(), hi.tolist()) for o in range(a, b + 1)}
+        assert covered == seen
+        assert all(lo[i + 1] > hi[i] + 1 for i in range(len(lo) - 1))
