@@ -82,3 +82,16 @@ def test_frequent_candidates_never_miss(spark, values, partitions):
     got = {r.value for r in frequent_candidates(df, "value", counters=12, min_share=0.1).collect()}
     counts = collections.Counter(values)
     assert {v for v, n in counts.items() if n >= 0.1 * len(values)} <= got
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.sampled_from(["x", "y", "z", "w", "v", "u", ""]), min_size=1, max_size=200), st.integers(1, 64))
+def test_count_min_never_undercounts(spark, values, width):
+    from wordmill.operators.sketches import count_min_cells, count_min_estimates
+
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    cells = count_min_cells(df, "value", depth=3, width=width)
+    got = {r.value: r.n_estimate for r in count_min_estimates(df, "value", cells, depth=3, width=width).collect()}
+    counts = collections.Counter(values)
+    assert set(got) == set(counts)
+    assert all(got[v] >= n for v, n in counts.items())
