@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -16,22 +17,30 @@ from pyspark.sql import functions as F
 
 def _misra_gries(counters: int):
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary: dict[str, int] = {}
+        keys = counts = None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             vc = pc.value_counts(batch.column(0))
-            for value, n in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-                summary[value] = summary.get(value, 0) + n
-            if len(summary) > counters:
+            fresh_keys, fresh_counts = vc.field("values"), pc.cast(vc.field("counts"), pa.int64())
+            if keys is not None:
+                merged = (
+                    pa.table(
+                        {"value": pa.concat_arrays([keys, fresh_keys]), "n": pa.concat_arrays([counts, fresh_counts])}
+                    )
+                    .group_by("value")
+                    .aggregate([("n", "sum")])
+                )
+                fresh_keys, fresh_counts = merged["value"].combine_chunks(), merged["n_sum"].combine_chunks()
+            keys, counts = fresh_keys, fresh_counts
+            if len(counts) > counters:
                 # Subtract the (counters+1)-th largest count from all; keep positives.
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {v: c - cut for v, c in summary.items() if c > cut}
-        if summary:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(summary.keys()), pa.string()), pa.array(list(summary.values()), pa.int64())],
-                names=["value", "n"],
-            )
+                arr = counts.to_numpy()
+                cut = np.partition(arr, len(arr) - counters - 1)[len(arr) - counters - 1]
+                keep = arr > cut
+                keys, counts = keys.filter(pa.array(keep)), pa.array(arr[keep] - cut, pa.int64())
+        if keys is not None and len(keys):
+            yield pa.RecordBatch.from_arrays([keys.cast(pa.string()), counts], names=["value", "n"])
 
     return summarize
 
