@@ -113,15 +113,19 @@ def grams(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.
     out_at = np.concatenate([[0], np.cumsum(out_counts)])
     if not len(words):
         return np.empty(0, np.uint64), out_at
-    padded = np.concatenate([words, np.zeros(size, np.uint64)])
     firsts = np.arange(out_at[-1]) + np.repeat(at[:-1] - out_at[:-1], out_counts)
     short = np.repeat(np.minimum(counts, size), out_counts)
+    return run_hashes(words, firsts, size, short if (counts < size).any() else None), out_at
+
+
+def run_hashes(words: np.ndarray, firsts: np.ndarray, size: int, lengths: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the runs of ``size`` words that begin at ``firsts``; of fewer words where ``lengths`` says so."""
+    padded = np.concatenate([words, np.zeros(size, np.uint64)])
     hashes = np.zeros(len(firsts), np.uint64)
-    any_short = bool((short < size).any())
     for k in range(size):
         word = padded[firsts + k]
-        if any_short:
-            word = np.where(k < short, word, np.uint64(0))
+        if lengths is not None:
+            word = np.where(k < lengths, word, np.uint64(0))
         hashes = (hashes + word) * _GRAM_MULTIPLIER
         hashes ^= hashes >> np.uint64(29)
-    return mix(hashes), out_at
+    return mix(hashes)
