@@ -13,9 +13,10 @@ is the cheapest choice that keeps this certain:
 
 Documents with equal sets count as one. Candidates are compared by their whole
 sets. First each set is compared with the set it shares most segments with, which
-joins nearly all groups of copies. Only sets that share a segment but are still
-apart are then compared with each other, after a bound from coarse counts of
-their shingles has ruled most pairs out.
+joins most groups of copies. Sets that share a segment but are still apart are
+then compared, after a bound from coarse counts of their shingles has ruled most
+pairs out: first each with the nearest set of another component, and last, for
+what is apart even then, all that remain.
 """
 
 from __future__ import annotations
@@ -42,7 +43,10 @@ SIGNATURES_AT_ONCE = 1 << 21
 PARTS = 4
 
 #: Coarse counts per set, for the bound on how much two sets differ.
-BINS = 64
+BINS = 256
+
+#: Sets that share a signature: up to here compared many groups at a time, beyond it set by set.
+SMALL_GROUP = 100
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,8 +124,8 @@ def _named_sets(docs: DataFrame) -> DataFrame:
 
 def _candidates(docs: DataFrame, percent: int) -> DataFrame:
     """Sets that share signatures. ``part`` null: ``b`` shares ``n`` signatures with ``a``, the least
-    set of a group. Else ``b`` belongs to group ``part`` of three or more sets."""
-    parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    set of a group. Else ``b`` belongs to group ``part`` of sets that share one."""
+    parts = _parts(docs)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, nodes, held = [], [], 0
@@ -176,7 +180,7 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(node.astype(np.uint64)))])
         group = (total[heads + sizes] - total[heads]).view(np.int64)
         _, once = np.unique(group, return_index=True)
-        once = once[sizes[once] > 2]
+        once = once[sizes[once] > 1]
         take = np.repeat(heads[once], sizes[once]) + np.arange(sizes[once].sum()) - np.repeat(np.cumsum(sizes[once]) - sizes[once], sizes[once])
         for start in range(0, len(pairs), 100_000):
             some = pairs[start : start + 100_000]
@@ -214,30 +218,68 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long")
 
 
-def _still_apart(groups: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a signature, are in different components, and may be similar."""
-    label = F.coalesce(F.col("component"), F.col("node")).alias("component")
-    rows = groups.select("part", F.col("b").alias("node")).distinct().join(found, "node", "left").select("part", "node", label)
+def _still_apart(groups: DataFrame, sets: DataFrame, found: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs of sets that share a signature, are in different components, and may be similar.
+
+    With ``nearest``, only enough of them to join what may belong together.
+    """
+    rows = groups.join(found, groups["b"] == found["node"], "left").select("part", F.col("b").alias("node"), F.coalesce("component", "b").alias("component"))
     mixed = rows.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("part")
-    rows = rows.join(mixed, "part").join(sets.select("node", "counts", "n_shingles"), "node")
-
-    def pair(group: pa.Table) -> pa.Table:
-        group = group.sort_by("n_shingles")
-        node, component, size = (group[name].to_numpy() for name in ("node", "component", "n_shingles"))
-        counts = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint16).reshape(-1, BINS).astype(np.int32)
-        ends = np.searchsorted(size, size * 100 // percent, side="right")
-        left, right = [], []
-        for k in range(len(node)):
-            near = np.arange(k + 1, ends[k])
-            near = near[component[near] != component[k]]
-            apart = np.abs(counts[near] - counts[k]).sum(axis=1)
-            near = near[apart * (100 + percent) <= (100 - percent) * (size[near] + size[k])]
-            left.append(np.full(len(near), node[k]))
-            right.append(node[near])
-        a, b = np.concatenate(left), np.concatenate(right)
-        return pa.table({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
-
-    return rows.groupBy("part").applyInArrow(pair, "a long, b long").distinct()
+    rows = rows.join(mixed, "part").distinct().join(sets.select("node", "counts", "n_shingles"), "node")
+
+    def pair(groups: pa.Table) -> pa.Table:
+        groups = groups.sort_by([("part", "ascending"), ("n_shingles", "ascending"), ("node", "ascending")])
+        part, node, component, size = (groups[name].to_numpy() for name in ("part", "node", "component", "n_shingles"))
+        counts = np.frombuffer(b"".join(groups["counts"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+        # Sums of eight counts each rule out most pairs at an eighth of the cost.
+        counts = counts.reshape(len(node), -1, 8).sum(axis=2, dtype=np.int16), counts
+        heads = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        widths = np.diff(np.concatenate([heads, [len(part)]]))
+        # Where sizes stop being close enough, within each group.
+        rank = np.repeat(np.arange(len(heads)), widths) * (int(size.max()) * 2 + 1)
+        ends = np.searchsorted(rank + size, rank + size * 100 // percent, side="right")
+        found = list(_close_pairs(np.flatnonzero(np.repeat(widths <= SMALL_GROUP, widths)), ends, component, size, counts, percent, nearest))
+        for head, width in zip(heads[widths > SMALL_GROUP], widths[widths > SMALL_GROUP]):
+            joined = component.copy()
+            for k in range(head, head + width):
+                for left, right in _close_pairs(np.array([k]), ends, joined, size, counts, percent, nearest):
+                    found.append((left, right))
+                    if nearest and len(right):
+                        own = joined[head : head + width]
+                        own[own == joined[right[0]]] = joined[k]
+        left, right = (node[np.concatenate([np.empty(0, np.int64), *side])] for side in (zip(*found) if found else ((), ())))
+        return pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+
+    # Most groups are small; many of them are handled at a time.
+    return rows.groupBy(F.pmod(F.xxhash64("part"), F.lit(_parts(rows)))).applyInArrow(pair, "a long, b long").distinct()
+
+
+def _close_pairs(rows, ends, component, size, counts, percent, nearest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of each row with the rows after it, up to its end, that a bound from ``counts`` can't tell apart.
+
+    With ``nearest``, only the closest for each row.
+    """
+    many = ends[rows] - rows - 1
+    for some in np.split(rows, np.searchsorted(np.cumsum(many), np.arange(1 << 17, many.sum(), 1 << 17))):
+        many = ends[some] - some - 1
+        left = np.repeat(some, many)
+        right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(many) - many, many)
+        open_pairs = component[left] != component[right]
+        left, right = left[open_pairs], right[open_pairs]
+        for bins in counts:
+            apart = np.abs(bins[left] - bins[right]).sum(axis=1, dtype=np.int64)
+            close = apart * (100 + percent) <= (100 - percent) * (size[left] + size[right])
+            left, right, apart = left[close], right[close], apart[close]
+        if nearest and len(left):
+            order = np.lexsort((apart, left))
+            first = order[np.concatenate([[True], left[order][1:] != left[order][:-1]])]
+            left, right = left[first], right[first]
+        if len(left):
+            yield left, right
+
+
+def _parts(df: DataFrame) -> int:
+    return PARTS * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -261,7 +303,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
                 shingles, at = shingle_sets(part.column(1))
                 doc = np.repeat(np.arange(len(part)), np.diff(at))
                 bins = doc * BINS + (shingles & np.uint64(BINS - 1)).astype(np.int64)
-                counts = np.minimum(np.bincount(bins, minlength=len(part) * BINS), 65_535).astype(np.uint16).reshape(-1, BINS)
+                counts = np.minimum(np.bincount(bins, minlength=len(part) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
                 blobs = pa.array([shingles[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
                 yield pa.record_batch([part.column(0), pa.array(np.diff(at)), blobs, pa.array([row.tobytes() for row in counts], pa.binary())], ["node", "n_shingles", "shingles", "counts"])
 
@@ -270,12 +312,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
 
     best = Window.partitionBy("b").orderBy(F.desc("n"), "a")
     first = stored(_linked(pairs.withColumn("rank", F.row_number().over(best)).where("rank = 1").select("a", "b"), sets, percent), "near_duplicates")
-    found = components(first)
-    more = stored(_still_apart(candidates.where("part IS NOT NULL"), sets, found, percent).union(pairs.select("a", "b")).distinct(), "near_duplicates")
-    label = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
-    more = more.join(label("a"), "a", "left").join(label("b"), "b", "left")
-    more = more.where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b")
-    found = components(first.union(_linked(more, sets, percent)))
+    links, groups = first, candidates.where("part IS NOT NULL").select("part", "b").distinct()
+    for nearest in (True, False):
+        more = stored(_still_apart(groups, sets, components(links), percent, nearest), "near_duplicates")
+        links = links.union(stored(_linked(more, sets, percent), "near_duplicates"))
+    found = components(links)
 
     own = named.withColumn("alone", F.col("n_shingles") == 0).join(found, "node", "left")
     own = own.select("doc_id", "n_shingles", "alone", F.coalesce("component", "node").alias("component"))

@@ -36,7 +36,10 @@ BLOCK_SCHEMA = (
 )
 
 #: Words whose ids a worker remembers; beyond it the memory starts anew.
-WORD_MEMORY = 1_500_000
+WORD_MEMORY = 1_000_000
+
+#: Size of the table that counts pairs, as a power of two.
+SLOT_BITS = 20
 
 #: Stands between words that are encoded together; a word that holds it is encoded alone.
 _BETWEEN = " \x01 "
@@ -86,24 +89,26 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the n + 1 offsets of each text's ids."""
-        # A comma or full stop after a letter or digit is always a word of its own.
-        lowered = pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), r"([a-z0-9])([,.])", r"\1 \2")
+        # Such a mark after a letter or digit always begins a word of its own.
+        lowered = pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), r"([\p{L}\p{N}])([,.!?;:%&#$*])", r"\1 \2")
         words = pc.ascii_split_whitespace(lowered)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) + len(distinct) > WORD_MEMORY:
             self._forget()
         new = [word for word in distinct if word not in self._known]
         if new:
             self._learn(new)
-        slots = np.fromiter((self._known[word] for word in distinct), np.int64, len(distinct))
+        slots = np.fromiter(map(self._known.__getitem__, distinct), np.int64, len(distinct))
         codes = coded.indices.to_numpy(zero_copy_only=False)
-        occurring = slots[codes] if len(codes) else np.empty(0, np.int64)
-        counts = self._at[occurring + 1] - self._at[occurring]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        take = np.arange(ends[-1]) + np.repeat(self._at[occurring] - ends[:-1], counts)
+        # 32 bits are enough for one batch and for the remembered words' ids.
+        begins, sizes = self._at[slots].astype(np.int32), np.diff(self._at)[slots].astype(np.int32)
+        counts = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int32)])
+        take = np.repeat(begins[codes] - ends[:-1], counts)
+        take += np.arange(len(take), dtype=np.int32)
         word_at = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False))])
-        return self._ids[take].astype(np.uint32), ends[word_at]
+        return self._ids[take].astype(np.uint32), ends[word_at].astype(np.int64)
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -124,7 +129,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for start, end in slices(batch.column(1), 16 << 20):
+            for start, end in slices(batch.column(1), 8 << 20):
                 part = batch.slice(start, end - start)
                 ids, at = encoder.encode(part.column(1))
                 ids = np.insert(ids, at[1:], np.uint32(end_id))
@@ -136,6 +141,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
     return rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, "doc_id long, ids binary")
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 def compress(ids: np.ndarray, at: np.ndarray, first_rule: int, rounds: int = 6, least: int = 16) -> tuple:
     """Re-Pair over one block: (symbols, at, rules, lengths); ``at`` has each document's offsets.
 
@@ -152,26 +161,30 @@ def compress(ids: np.ndarray, at: np.ndarray, first_rule: int, rounds: int = 6,
         last = at[1:-1] - 1
         inside = np.ones(len(pairs), bool)
         inside[last[(last >= 0) & (last < len(pairs))]] = False
-        ordered = np.sort(pairs[inside])
-        heads = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.empty(0, np.int64)
-        counts = np.diff(np.concatenate([heads, [len(ordered)]]))
-        frequent = counts >= least
-        found, counts = ordered[heads[frequent]], counts[frequent]
-        if not len(found):
+        # Each pair has a slot by its hash. Of pairs with the same slot one counts; the others wait a round.
+        slot = _slot(pairs)
+        holder = np.zeros(1 << SLOT_BITS, np.int64)
+        holder[slot] = pairs
+        slot[~inside | (holder[slot] != pairs)] = 1 << SLOT_BITS
+        counts = np.bincount(slot, minlength=(1 << SLOT_BITS) + 1)[:-1]
+        frequent = np.flatnonzero(counts >= least)
+        if not len(frequent):
             break
-        rank = np.empty(len(found), np.int64)
-        rank[np.argsort(counts, kind="stable")] = np.arange(1, len(found) + 1)
-        place = np.searchsorted(found, pairs)
-        place[place == len(found)] = 0
-        weight = np.where(inside & (found[place] == pairs), rank[place], 0)
-        before, after = np.concatenate([[0], weight[:-1]]), np.concatenate([weight[1:], [0]])
+        frequent = frequent[np.argsort(counts[frequent], kind="stable")]
+        found = holder[frequent]
+        rank = np.zeros((1 << SLOT_BITS) + 1, np.int32)
+        rank[frequent] = np.arange(1, len(frequent) + 1)
+        weight = rank[slot]
+        before, after = np.concatenate([rank[-1:], weight[:-1]]), np.concatenate([weight[1:], rank[-1:]])
         chosen = np.flatnonzero((weight > before) & (weight >= after))
-        used, rule = np.unique(place[chosen], return_inverse=True)
-        symbols[chosen] = next_rule + rule
+        place = weight[chosen] - 1
+        used = np.flatnonzero(np.bincount(place, minlength=len(found)))
+        number = np.zeros(len(found), np.int64)
+        number[used] = np.arange(next_rule, next_rule + len(used))
+        symbols[chosen] = number[place]
         keep = np.ones(len(symbols), bool)
         keep[chosen + 1] = False
-        moved = np.concatenate([[0], np.cumsum(keep)])
-        symbols, at = symbols[keep], moved[at]
+        symbols, at = symbols[keep], at - np.searchsorted(chosen + 1, at)
         made = np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], axis=1)
         of = lambda symbol: np.where(symbol < first_rule, 1, np.append(lengths, 1)[np.maximum(symbol - first_rule, 0).clip(0, len(lengths))])
         lengths = np.concatenate([lengths, of(made[:, 0]) + of(made[:, 1])])
