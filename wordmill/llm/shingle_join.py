@@ -213,11 +213,30 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    # Only the sets that are needed move.
+    pairs = stored(pairs, "near_duplicates")
+    needed = stored(pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct(), "near_duplicates")
+    sets = sets.join(needed, "node", "left_semi")
     given = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_shingles"))
     joined = pairs.join(given("b"), "b").join(given("a"), "a").select("a", "b", "a_shingles", "b_shingles")
     return joined.mapInArrow(compare, "a long, b long")
 
 
+def _may_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that a bound from coarse counts of their shingles leaves open."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16) for k in (3, 4))
+            apart = np.abs(left - right).sum(axis=1, dtype=np.int64)
+            close = apart * (100 + percent) <= (100 - percent) * batch.column(2).to_numpy()
+            yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(close))
+
+    given = lambda side: sets.select(F.col("node").alias(side), F.col("counts").alias(f"{side}_counts"), F.col("n_shingles").alias(f"{side}_size"))
+    joined = pairs.join(given("b"), "b").join(given("a"), "a")
+    return joined.select("a", "b", F.col("a_size") + F.col("b_size"), "a_counts", "b_counts").mapInArrow(bound, "a long, b long")
+
+
 def _still_apart(groups: DataFrame, sets: DataFrame, found: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of sets that share a signature, are in different components, and may be similar.
 
@@ -311,10 +330,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     sets = stored(texts.select("node", "text").mapInArrow(whole, "node long, n_shingles long, shingles binary, counts binary"), "near_duplicates")
 
     best = Window.partitionBy("b").orderBy(F.desc("n"), "a")
-    first = stored(_linked(pairs.withColumn("rank", F.row_number().over(best)).where("rank = 1").select("a", "b"), sets, percent), "near_duplicates")
+    closest = pairs.withColumn("rank", F.row_number().over(best)).where("rank = 1").select("a", "b")
+    first = stored(_linked(_may_link(closest, sets, percent), sets, percent), "near_duplicates")
     links, groups = first, candidates.where("part IS NOT NULL").select("part", "b").distinct()
     for nearest in (True, False):
-        more = stored(_still_apart(groups, sets, components(links), percent, nearest), "near_duplicates")
+        more = _still_apart(groups, sets, components(links), percent, nearest)
         links = links.union(stored(_linked(more, sets, percent), "near_duplicates"))
     found = components(links)
 

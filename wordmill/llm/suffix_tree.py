@@ -42,6 +42,29 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, at[1:], _END), at + np.arange(len(at))
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all second bytes, and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _order(keys: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The order by key, then by following word."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    again = np.zeros(len(keys), bool)
+    again[1:] = keys[1:] == keys[:-1]
+    tied = again.copy()
+    tied[:-1] |= again[1:]
+    run = np.cumsum(~again)[tied].astype(np.uint64)
+    order[tied] = order[tied][np.argsort((run << np.uint64(32)) | following[order[tied]])]
+    return order
+
+
 class Events:
     """What a block asks the tree for: its distinct words, and its distinct (context, next word) pairs."""
 
@@ -59,7 +82,7 @@ class Events:
         # A word's own count is asked for as a context with the single next word 0.
         keys = np.concatenate([context, mix(words ^ _SALTS[3])])
         following = np.concatenate([(words >> np.uint64(20)).astype(np.uint32) | np.uint32(1), np.zeros(len(words), np.uint32)])
-        order = np.lexsort((following, keys))
+        order = _order(keys, following)
         keys, following = keys[order], following[order]
         fresh = np.ones(len(keys), bool)
         fresh[1:] = (keys[1:] != keys[:-1]) | (following[1:] != following[:-1])
@@ -81,7 +104,9 @@ def _asked(rows: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
                 keys = events.keys[a:b]
                 first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if b > a else np.empty(0, np.int64)
                 runs = np.diff(np.append(first, b - a)).astype(np.uint32)
-                packed.append((keys[first].tobytes(), runs.tobytes(), events.following[a:b].tobytes(), events.counts[a:b].tobytes()))
+                # Keys ascend, so their differences are short.
+                steps = np.diff(keys[first], prepend=np.uint64(0))
+                packed.append(tuple(map(planes, (steps, runs, events.following[a:b], events.counts[a:b]))))
             columns = [pa.array(values, pa.binary()) for values in zip(*packed)]
             yield pa.record_batch([pa.array([block] * parts, pa.int64()), pa.array(range(parts), pa.int32()), *columns], ["block", "part", "keys", "runs", "following", "counts"])
 
@@ -109,13 +134,13 @@ def _answers(asked: DataFrame, repeats: float) -> DataFrame:
         rows = []
         for batch in batches:
             for k in range(batch.num_rows):
-                read = lambda name, kind: np.frombuffer(batch.column(name)[k].as_buffer() or b"", kind)
-                keys = np.repeat(read("keys", np.uint64), read("runs", np.uint32))
+                read = lambda name, kind: from_planes(batch.column(name)[k].as_py(), kind)
+                keys = np.repeat(np.cumsum(read("keys", np.uint64)), read("runs", np.uint32))
                 rows.append((batch.column("block")[k].as_py(), batch.column("part")[k].as_py(), keys, read("following", np.uint32), read("counts", np.uint32)))
         if not rows:
             return
         keys, following, counts = (np.concatenate([row[i] for row in rows]) for i in (2, 3, 4))
-        order = np.lexsort((following, keys))
+        order = _order(keys, following)
         keys, following = keys[order], following[order]
         new_key = np.ones(len(keys), bool)
         new_key[1:] = keys[1:] != keys[:-1]
@@ -134,7 +159,7 @@ def _answers(asked: DataFrame, repeats: float) -> DataFrame:
         for block, part, own, _, _ in rows:
             values = found[:, start : start + len(own)]
             start += len(own)
-            yield pa.record_batch([pa.array([block]), pa.array([part], pa.int32()), pa.array([values.tobytes()], pa.binary())], ["block", "part", "found"])
+            yield pa.record_batch([pa.array([block]), pa.array([part], pa.int32()), pa.array([planes(values.ravel())], pa.binary())], ["block", "part", "found"])
 
     return asked.repartition("part").mapInArrow(answer, "block long, part int, found binary")
 
@@ -174,7 +199,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
             for documents, answers in zip(batch.column(0), batch.column(1)):
                 part = pa.ipc.open_stream(documents.as_buffer()).read_next_batch()
                 events = Events(part.column(2), part.column(1).to_numpy(zero_copy_only=False), common)
-                found = np.concatenate([np.frombuffer(a["found"], np.uint32).reshape(3, -1) for a in answers.as_py()], axis=1).astype(float)
+                found = np.concatenate([from_planes(a["found"], np.uint32).reshape(3, -1) for a in answers.as_py()], axis=1).astype(float)
                 if found.shape[1] != len(events.keys):
                     raise RuntimeError("the documents changed between two reads; write them to a table first")
                 n = int(events.at[-1])
