@@ -93,6 +93,14 @@ def test_validation_splits_every_record_once(spark, sf01, tmp_path):
     assert failed.select("table_name", "topic", "partition", "offset").distinct().count() == quarantined
 
 
+def test_validation_of_sound_records_only_is_empty(spark, tmp_path):
+    from tests.test_streaming import write_records
+
+    for name, topic in (("online_input", "online.input"), ("offline_input", "offline.input"), ("model_history", "current.model")):
+        write_records(str(tmp_path / f"{name}.parquet"), topic, ["word"])
+    assert dumps.record_validation(spark, str(tmp_path), str(tmp_path / "out")).collect() == []
+
+
 def test_model_table_rerun_leaves_same_rows(spark, sf01, tmp_path):
     table = str(tmp_path / "model")
     first = collections.Counter(r.word for r in model.word_model_batch_replay(spark, sf01, table).collect())

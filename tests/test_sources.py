@@ -35,6 +35,16 @@ def test_kafka_source_options_from_positions(spark):
     assert opts["maxOffsetsPerTrigger"] == "1000"
 
 
+def test_every_partition_gets_a_starting_offset(spark):
+    positions = spark.createDataFrame([(0, 120)], "partition int, position long")
+    assert committed_starting_offsets(positions, "t", range(3)) == {"t": {0: 120, 1: -2, 2: -2}}
+
+
+def test_lost_kafka_records_stop_the_query_unless_told_otherwise():
+    assert kafka_source_options("broker:9092", "t")["failOnDataLoss"] == "true"
+    assert kafka_source_options("broker:9092", "t", fail_on_data_loss=False)["failOnDataLoss"] == "false"
+
+
 def test_kafka_sink_options():
     assert kafka_sink_options("broker:9092", "current.model") == {
         "kafka.bootstrap.servers": "broker:9092",

@@ -229,6 +229,7 @@ def test_timed_run_stops_every_stream(spark, tmp_path):
     assert spark.streams.active == []
     got = collections.Counter(r.word for r in log.collect())
     assert got <= collections.Counter({"red": 5, "blue": 2, "green": 1, "gold": 1, "teal": 1})
+    assert got["teal"] == 1
 
 
 @pytest.mark.parametrize("dedupe", ["ranges", "ids"])
@@ -344,3 +345,34 @@ def test_counts_and_promotions_match_batch_with_replays_across_partitions(spark,
     assert counts == dict(exact)
     published = collections.Counter(r.value for r in read_published(spark, dep.writer(ONLINE_WRITER)).collect())
     assert published == {v: 1 for v, n in exact.items() if n >= 5}
+
+
+def test_sketch_promoter_emits_values_that_first_appear_late(spark, tmp_path):
+    from wordmill.streaming.jobs import start_sketch_promoter
+
+    src = tmp_path / "online"
+    src.mkdir()
+    for i in range(2):
+        write_records(str(src / f"part-{i}.parquet"), "online.input", [f"v{i}-{k}" for k in range(400)] * 5, first_offset=10_000 * i)
+        time.sleep(0.05)
+    dep = Deployment(str(tmp_path / "deploy"))
+    await_all([start_sketch_promoter(stream_records(spark, str(src), 1), dep, width=256)])
+    out = [r.word for r in spark.read.parquet(dep.table("sketch_promoted")).collect()]
+    assert sorted(out) == sorted(f"v{i}-{k}" for i in range(2) for k in range(400))
+
+
+def test_collector_takes_up_publishers_that_start_later(spark, tmp_path):
+    from wordmill.streaming.jobs import model_log_collect, online_promotion_publish
+
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    write_records(str(tables / "offline_input.parquet"), "offline.input", ["red blue"])
+    write_records(str(tables / "online_input.parquet"), "online.input", ["gold"] * 5)
+    write_records(str(tables / "model_history.parquet"), "current.model", ["teal"])
+    base = str(tmp_path / "deploy")
+    collect = lambda: sorted(r.word for r in model_log_collect(spark, str(tables), base).collect())
+    assert collect() == ["teal"]
+    offline_model_publish(spark, str(tables), base)
+    assert collect() == ["blue", "red", "teal"]
+    online_promotion_publish(spark, str(tables), base)
+    assert collect() == collect() == ["blue", "gold", "red", "teal"]

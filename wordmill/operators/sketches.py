@@ -83,5 +83,6 @@ def count_min_estimates(
         "value",
         F.posexplode(F.array(*[F.xxhash64(F.lit(i), F.col("value")) for i in range(depth)])).alias("row", "h"),
     ).select("value", "row", F.pmod("h", F.lit(int(width))).alias("cell"))
-    joined = probes.join(cells, ["row", "cell"])
-    return joined.groupBy("value").agg(F.min("n").alias("n_estimate"))
+    # A cell that nothing has been counted in is absent and stands for 0.
+    joined = probes.join(cells, ["row", "cell"], "left")
+    return joined.groupBy("value").agg(F.min(F.coalesce("n", F.lit(0))).alias("n_estimate"))

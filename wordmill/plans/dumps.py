@@ -155,8 +155,11 @@ def split_valid_records(records: DataFrame, out_dir: str) -> tuple[str, str]:
 def record_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Failing records with one row per reason; valid records go to a clean folder."""
     out = out_dir or run_folder(spark, "record_validation")
-    _, quarantine = split_valid_records(tagged_records(spark, tables_dir), out)
-    failed = spark.read.parquet(quarantine)
+    checked = tagged_records(spark, tables_dir)
+    split_valid_records(checked, out)
+    # The parent folder with a fixed schema also reads when every record is valid.
+    schema = validate_records(checked).schema.add("status", "string")
+    failed = spark.read.schema(schema).parquet(out).where(F.col("status") == "quarantine")
     return failed.select(
         "table_name", "topic", "partition", "offset", F.explode("reasons").alias("reason")
     )
@@ -167,8 +170,8 @@ def topic_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for name in (ONLINE_TABLE, MODEL_TABLE):
         ids = read_records(spark, table_path(tables_dir, name)).select("topic", "partition", "offset")
-        parts.append(distinct_records(ids))
-    return with_branch(parts[0].unionByName(parts[1]))
+        parts.append(ids)
+    return with_branch(distinct_records(parts[0].unionByName(parts[1])))
 
 
 def rebalance_online(spark: SparkSession, tables_dir: str, partitions: int = 64) -> DataFrame:

@@ -28,7 +28,8 @@ _VERSION_PREFIX = "version="
 
 def write_snapshot(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as the new current version of the table; return its folder."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
+    seconds, nanoseconds = divmod(time.time_ns(), 1_000_000_000)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds)) + f"{nanoseconds:09d}"
     folder = f"{table_dir.rstrip('/')}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(folder)
     return folder

@@ -15,7 +15,7 @@ source per writer.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,11 +127,14 @@ def kafka_source_options(
     topics: Sequence[str] | str,
     starting_offsets: str | Mapping[str, Mapping[int, int]] = "earliest",
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source.
 
     ``starting_offsets`` is "earliest", "latest" or a per-partition map
-    ``{topic: {partition: offset}}`` (for example committed positions).
+    ``{topic: {partition: offset}}`` (for example committed positions). Records
+    that expired before they were read stop the query, unless
+    ``fail_on_data_loss`` is false; then they are skipped.
     """
     subscribe = topics if isinstance(topics, str) else ",".join(topics)
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": subscribe}
@@ -142,7 +145,7 @@ def kafka_source_options(
             {t: {str(p): int(o) for p, o in parts.items()} for t, parts in starting_offsets.items()},
             sort_keys=True,
         )
-    opts["failOnDataLoss"] = "false"
+    opts["failOnDataLoss"] = str(bool(fail_on_data_loss)).lower()
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     return opts
@@ -153,18 +156,19 @@ KAFKA_EARLIEST = -2
 
 
 def committed_starting_offsets(
-    positions: DataFrame, topic: str, max_partitions: int = 100_000
+    positions: DataFrame, topic: str, partitions: Iterable[int] = ()
 ) -> dict[str, dict[int, int]]:
     """Kafka ``startingOffsets`` for one topic from a (partition, position) table.
 
-    A null position (a deleted commit) starts at the earliest offset. The
-    table has one row per partition, so it is small metadata; more than
-    ``max_partitions`` rows is refused rather than pulled to the driver.
+    ``partitions`` lists all partitions of the topic: Kafka's source wants an
+    offset for each, and those without a commit, or whose commit was deleted
+    (a null position), start at the earliest record. The table has one row per
+    partition, which the broker itself bounds.
     """
-    rows = positions.select("partition", "position").limit(int(max_partitions) + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError(f"more than {max_partitions} partitions in the positions table")
-    return {topic: {int(r.partition): KAFKA_EARLIEST if r.position is None else int(r.position) for r in rows}}
+    starts = {int(partition): KAFKA_EARLIEST for partition in partitions}
+    for row in positions.select("partition", "position").collect():
+        starts[int(row.partition)] = KAFKA_EARLIEST if row.position is None else int(row.position)
+    return {topic: starts}
 
 
 def kafka_records(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:

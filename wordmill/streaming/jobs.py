@@ -53,7 +53,7 @@ from wordmill.schemas import (
 )
 from wordmill.sources.storage import list_children, make_dirs, run_folder, table_path
 from wordmill.sources.tables import append_changes, compact_changes, read_merged
-from wordmill.sources.topics import read_records, stream_records, topic_folder_sink, writer_folders
+from wordmill.sources.topics import read_records, stream_records, topic_folder_sink
 from wordmill.streaming.flows import model_log_entries, offline_tokens, online_promotions, topic_payloads
 
 DRAIN = {"availableNow": True}
@@ -255,6 +255,18 @@ def _dump_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return stream_records(spark, table_path(tables_dir, table))
 
 
+def _published_streams(spark: SparkSession, dep: Deployment) -> list[DataFrame]:
+    """Streams of both publishers' folders, made now if need be.
+
+    A restarted collector needs the sources it had before, in the same order,
+    whichever publisher has run by then.
+    """
+    folders = [dep.writer(OFFLINE_WRITER), dep.writer(ONLINE_WRITER)]
+    for folder in folders:
+        make_dirs(spark, folder)
+    return [stream_records(spark, folder) for folder in folders]
+
+
 def offline_model_publish(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Stream the offline dump, publish every token, return the published records."""
     dep = Deployment(base or run_folder(spark, "offline_model_publish"))
@@ -274,8 +286,7 @@ def online_promotion_publish(
 def model_log_collect(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Stream the model topic (history plus any published folders) into the model log."""
     dep = Deployment(base or run_folder(spark, "model_log_collect"))
-    published = [stream_records(spark, f) for f in writer_folders(spark, dep.topic())]
-    await_all([start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE), published, dep)])
+    await_all([start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE), _published_streams(spark, dep), dep)])
     return read_model_log(spark, dep)
 
 
@@ -300,8 +311,7 @@ def word_model_build(
         splitter.stop()
         raise
     await_all([splitter, promoter])
-    published = [stream_records(spark, f) for f in writer_folders(spark, dep.topic())]
-    await_all([start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE), published, dep)])
+    await_all([start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE), _published_streams(spark, dep), dep)])
     return read_model_log(spark, dep)
 
 
@@ -321,18 +331,13 @@ def word_model_timed_run(
     dep = Deployment(base or run_folder(spark, "word_model_timed_run"))
     trigger = {"processingTime": interval}
     started = time.monotonic()
-    queries = [
-        start_offline_publisher(_dump_stream(spark, tables_dir, OFFLINE_TABLE), dep, trigger),
-        start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, trigger),
-    ]
+    make_dirs(spark, dep.table("word_counts"))
+    published = _published_streams(spark, dep)
+    queries = []
     try:
-        queries[1].processAllAvailable()
+        queries.append(start_offline_publisher(_dump_stream(spark, tables_dir, OFFLINE_TABLE), dep, trigger))
+        queries.append(start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, trigger))
         queries.append(start_promoter(spark, dep, trigger, threshold))
-        # The collector reads the publishers' folders through their commit logs,
-        # which exist once each publisher has committed a batch.
-        for q in queries:
-            q.processAllAvailable()
-        published = [stream_records(spark, f) for f in writer_folders(spark, dep.topic())]
         queries.append(start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE), published, dep, trigger))
         if run_for is None:
             spark.streams.awaitAnyTermination()
@@ -479,11 +484,12 @@ def start_sketch_promoter(
     large as the batch's distinct values times depth); every
     ``compact_every`` batches the deltas are folded into a snapshot. A replayed
     batch finds its complete delta and reuses it, so each batch counts once.
-    A batch emits the values whose estimate goes from below the threshold to
-    at least the threshold. Estimates never undercount, so every value with
-    ``threshold`` records is emitted; a value with fewer can be emitted when
-    hash collisions lift its estimate, which stays rare while e * N / width is
-    below one. Record ids are not remembered (that would be per-record state),
+    A batch emits those of its values whose estimate is at least the threshold
+    and that are not among the published ones yet. Estimates never undercount,
+    so every value with ``threshold`` records is emitted, however narrow the
+    sketch. A value with fewer can be emitted when hash collisions lift its
+    estimate, which stays rare while e * N / width is below one; choose
+    ``width`` for the number of records expected. Record ids are not remembered (that would be per-record state),
     so replayed copies in later batches count again and can only raise
     estimates.
     """
@@ -508,15 +514,12 @@ def start_sketch_promoter(
             cells.write.parquet(folder)
             cells = spark.read.schema(CELLS_SCHEMA).parquet(folder)
         after = count_min_estimates(vals, "value", cells, depth, width)
-        if prev is None:
-            before = after.select("value", F.lit(0).cast("long").alias("before"))
-        else:
-            before = count_min_estimates(vals, "value", prev, depth, width).withColumnRenamed("n_estimate", "before")
-        crossed = after.join(before, "value", "left").where(
-            (F.coalesce(F.col("before"), F.lit(0)) < F.lit(int(threshold)))
-            & (F.col("n_estimate") >= F.lit(int(threshold)))
-        )
-        crossed.select(F.col("value").alias("word"), "n_estimate").write.mode("append").parquet(out_dir)
+        # What has been published decides, not the estimate before this batch: other
+        # values in the same cells may have raised that above the threshold already.
+        make_dirs(spark, out_dir)
+        published = spark.read.schema("word string, n_estimate long").parquet(out_dir).select("word")
+        reached = after.where(F.col("n_estimate") >= F.lit(int(threshold))).select(F.col("value").alias("word"), "n_estimate")
+        reached.join(published, "word", "left_anti").write.mode("append").parquet(out_dir)
 
     return (
         values.writeStream.foreachBatch(step)
