@@ -38,8 +38,13 @@ _SALTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0, 0
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with an end token after each text, and the n + 1 offsets."""
-    words, at = word_hashes(texts)
-    return np.insert(words, at[1:], _END), at + np.arange(len(at))
+    words, ends = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+    # Hashing takes many times the memory of its text, so it goes a little at a time.
+    for start, end in slices(texts, 1 << 20):
+        some, at = word_hashes(texts[start:end])
+        words.append(np.insert(some, at[1:], _END))
+        ends.append(ends[-1][-1] + at[1:] + np.arange(1, len(at)))
+    return np.concatenate(words), np.concatenate(ends)
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -134,11 +139,17 @@ def _answers(asked: DataFrame, repeats: float) -> DataFrame:
         rows = []
         for batch in batches:
             for k in range(batch.num_rows):
+                part = batch.column("part")[k].as_py()
+                if rows and rows[-1][1] != part:
+                    yield from answer_part(rows)
+                    rows = []
                 read = lambda name, kind: from_planes(batch.column(name)[k].as_py(), kind)
                 keys = np.repeat(np.cumsum(read("keys", np.uint64)), read("runs", np.uint32))
-                rows.append((batch.column("block")[k].as_py(), batch.column("part")[k].as_py(), keys, read("following", np.uint32), read("counts", np.uint32)))
-        if not rows:
-            return
+                rows.append((batch.column("block")[k].as_py(), part, keys, read("following", np.uint32), read("counts", np.uint32)))
+        if rows:
+            yield from answer_part(rows)
+
+    def answer_part(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         keys, following, counts = (np.concatenate([row[i] for row in rows]) for i in (2, 3, 4))
         order = _order(keys, following)
         keys, following = keys[order], following[order]
@@ -161,7 +172,8 @@ def _answers(asked: DataFrame, repeats: float) -> DataFrame:
             start += len(own)
             yield pa.record_batch([pa.array([block]), pa.array([part], pa.int32()), pa.array([planes(values.ravel())], pa.binary())], ["block", "part", "found"])
 
-    return asked.repartition("part").mapInArrow(answer, "block long, part int, found binary")
+    # Sorted, so that a task holds one part at a time.
+    return asked.repartition("part").sortWithinPartitions("part").mapInArrow(answer, "block long, part int, found binary")
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
