@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +49,26 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def planes(values: np.ndarray) -> bytes:
-    """Numbers as all their first bytes, then all second bytes, and so on, which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Numbers as all their first bytes, then all second bytes, and so on, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def contexts(words: np.ndarray, at: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The hash of each word's context: a word before it, and up to two more as long as all are common."""
+    table = np.zeros(1 << 20, bool)
+    table[(common >> np.uint64(44)).astype(np.int64)] = True
+    place = np.arange(len(words), dtype=np.int32) - np.repeat(at[:-1], np.diff(at)).astype(np.int32)
+    found, which = np.zeros(len(words), np.uint64), np.arange(len(words), dtype=np.int32)
+    for k, salt in enumerate(_SALTS[:3], start=1):
+        before = np.where(place[which] >= k, words[which - k], _START)
+        found[which] = mix(found[which] + (before ^ salt))
+        which = which[table[(before >> np.uint64(44)).astype(np.int32)]]
+    return found
 
 
 def _order(keys: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -75,23 +89,14 @@ class Events:
 
     def __init__(self, texts: pa.Array, learned: np.ndarray, common: np.ndarray):
         words, self.at = tokens(texts)
-        place = np.arange(len(words)) - np.repeat(self.at[:-1], np.diff(self.at))
-        before = [np.where(place >= k, words[np.maximum(np.arange(len(words)) - k, 0)], _START) for k in (1, 2, 3)]
-        table = np.zeros(1 << 20, bool)
-        table[(common >> np.uint64(44)).astype(np.int64)] = True
-        is_common = lambda word: table[(word >> np.uint64(44)).astype(np.int64)]
-        context = mix(before[0] ^ _SALTS[0])
-        longer = mix(context + (before[1] ^ _SALTS[1]))
-        longest = mix(longer + (before[2] ^ _SALTS[2]))
-        context = np.where(is_common(before[0]), np.where(is_common(before[1]), longest, longer), context)
         # A word's own count is asked for as a context with the single next word 0.
-        keys = np.concatenate([context, mix(words ^ _SALTS[3])])
+        keys = np.concatenate([contexts(words, self.at, common), mix(words ^ _SALTS[3])])
         following = np.concatenate([(words >> np.uint64(20)).astype(np.uint32) | np.uint32(1), np.zeros(len(words), np.uint32)])
         order = _order(keys, following)
         keys, following = keys[order], following[order]
         fresh = np.ones(len(keys), bool)
         fresh[1:] = (keys[1:] != keys[:-1]) | (following[1:] != following[:-1])
-        self.entry = np.empty(len(keys), np.int64)
+        self.entry = np.empty(len(keys), np.int32)
         self.entry[order] = np.cumsum(fresh) - 1
         self.keys, self.following = keys[fresh], following[fresh]
         taught = np.repeat(learned, np.diff(self.at))
@@ -176,6 +181,22 @@ def _answers(asked: DataFrame, repeats: float) -> DataFrame:
     return asked.repartition("part").sortWithinPartitions("part").mapInArrow(answer, "block long, part int, found binary")
 
 
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[bytes]]]:
+    """The packed documents of each block, with the answers to it."""
+    documents, answers = None, []
+    for batch in batches:
+        for k in range(batch.num_rows):
+            data = batch.column(2)[k].as_py()
+            if batch.column(1)[k].as_py() >= 0:
+                answers.append(data)
+                continue
+            if answers:
+                yield documents, answers
+            documents, answers = data, []
+    if answers:
+        yield documents, answers
+
+
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
@@ -204,31 +225,29 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_batch(part)
-            yield pa.record_batch([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "documents"])
+            yield pa.record_batch([pa.array([block]), pa.array([-1], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "part", "found"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for documents, answers in zip(batch.column(0), batch.column(1)):
-                part = pa.ipc.open_stream(documents.as_buffer()).read_next_batch()
-                events = Events(part.column(2), part.column(1).to_numpy(zero_copy_only=False), common)
-                found = np.concatenate([from_planes(a["found"], np.uint32).reshape(3, -1) for a in answers.as_py()], axis=1).astype(float)
-                if found.shape[1] != len(events.keys):
-                    raise RuntimeError("the documents changed between two reads; write them to a table first")
-                n = int(events.at[-1])
-                known = found[0][events.entry[n:]]
-                by_frequency = (known + 0.5) / (total + 0.5 * (distinct + 1))
-                seen, context, kinds = found[:, events.entry[:n]]
-                in_state = (seen + kinds * by_frequency) / np.maximum(context + kinds, 1)
-                best = np.where(context > 0, in_state, by_frequency)
-                sums = [np.add.reduceat(values, events.at[:-1]) for values in (np.log10(by_frequency), np.log10(best), known > 0)]
-                size = np.diff(events.at)
-                columns = [part.column(0), pa.array(size), pa.array(sums[2].astype(np.int64)), pa.array(np.full(len(size), total)), pa.array(sums[0]), pa.array(sums[1])]
-                yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for documents, answers in _answered(batches):
+            part = pa.ipc.open_stream(documents).read_next_batch()
+            events = Events(part.column(2), part.column(1).to_numpy(zero_copy_only=False), common)
+            found = np.concatenate([from_planes(answer, np.uint32).reshape(3, -1) for answer in answers], axis=1)
+            if found.shape[1] != len(events.keys):
+                raise RuntimeError("the documents changed between two reads; write them to a table first")
+            n = int(events.at[-1])
+            known = found[0][events.entry[n:]]
+            by_frequency = (known + 0.5) / (total + 0.5 * (distinct + 1))
+            seen, context, kinds = (counts[events.entry[:n]] for counts in found)
+            in_state = (seen + kinds * by_frequency) / np.maximum(context.astype(float) + kinds, 1)
+            best = np.where(context > 0, in_state, by_frequency)
+            sums = [np.add.reduceat(values, events.at[:-1]) for values in (np.log10(by_frequency), np.log10(best), (known > 0).astype(np.int64))]
+            size = np.diff(events.at)
+            columns = [part.column(0), pa.array(size), pa.array(sums[2]), pa.array(np.full(len(size), total)), pa.array(sums[0]), pa.array(sums[1])]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     answers = _answers(_asked(rows, common, parts), squares / max(total, 1) ** 2)
-    # A block's answers are as large as its own text at most.
-    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "found"))).alias("answers"))
-    blocks = rows.mapInArrow(pack, "block long, documents binary").join(answers, "block").select("documents", "answers")
+    # Sorted, so that a task holds one block at a time, its documents before the answers to it.
+    blocks = rows.mapInArrow(pack, "block long, part int, found binary").union(answers).repartition("block").sortWithinPartitions("block", "part")
     return blocks.mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
