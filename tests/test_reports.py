@@ -153,3 +153,21 @@ def test_positions_upsert_in_two_steps_equals_one(spark, sf01, tmp_path):
     once = upsert_positions(spark, commits, str(tmp_path / "positions_once"))
     cols = ["group_id", "topic", "partition", "committed_offset", "committed_at", "commits"]
     assert sorted(stepwise.select(*cols).collect()) == sorted(once.select(*cols).collect())
+
+
+def test_the_same_commit_log_again_leaves_positions_unchanged(spark, sf01, tmp_path):
+    from wordmill.plans.consumers import consumer_latest_commits
+
+    table = str(tmp_path / "positions")
+    first = sorted(consumer_latest_commits(spark, sf01, table).collect())
+    assert first and sorted(consumer_latest_commits(spark, sf01, table).collect()) == first
+
+
+def test_word_lists_are_numbered_by_position_order(spark, tmp_path):
+    from wordmill.plans.feeds import random_word_feed, word_list
+
+    # Made-up entries: positions start at 3, have gaps and span several blocks.
+    rows = [(1, "own", 70_000, "c"), (2, "own", 3, "a"), (3, "own", 9, "b"), (4, "other", 0, "x"), (5, "own", 900_000, "a")]
+    spark.createDataFrame(rows, "word_id long, list_name string, position int, word string").write.parquet(str(tmp_path / "vocabulary.parquet"))
+    assert sorted(map(tuple, word_list(spark, str(tmp_path), "own").collect())) == [(0, "a"), (1, "b"), (2, "c"), (3, "a")]
+    assert random_word_feed(spark, str(tmp_path), "own", rows=500).count() == 500

@@ -75,10 +75,25 @@ def upsert_positions(spark: SparkSession, commits: DataFrame, table_dir: str) ->
     return read_snapshot(spark, table_dir)
 
 
+def replace_positions(spark: SparkSession, commits: DataFrame, table_dir: str) -> DataFrame:
+    """Set the positions of every group, topic and partition in a whole commit log.
+
+    Their rows in the table are replaced and all others stay, so giving the same
+    log again changes nothing. For commits that follow those already merged, use
+    ``upsert_positions``.
+    """
+    new = latest_commits(commits)
+    current = read_snapshot(spark, table_dir)
+    if current is not None:
+        new = new.unionByName(current.join(new, POSITION_KEYS, "left_anti").select(*new.columns))
+    write_snapshot(new, table_dir)
+    return read_snapshot(spark, table_dir)
+
+
 def consumer_latest_commits(spark: SparkSession, tables_dir: str, positions_table: str | None = None) -> DataFrame:
     """Each group's current committed position per topic partition, kept as a table."""
     table = positions_table or f"{run_folder(spark, 'consumer_latest_commits')}/positions"
-    return upsert_positions(spark, read_commits(spark, table_path(tables_dir, COMMITS_TABLE)), table)
+    return replace_positions(spark, read_commits(spark, table_path(tables_dir, COMMITS_TABLE)), table)
 
 
 def consumer_commit_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:

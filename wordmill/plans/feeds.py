@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import feed_index
@@ -19,12 +19,26 @@ from wordmill.schemas import VOCABULARY_TABLE
 from wordmill.sources.storage import table_path
 from wordmill.sources.topics import read_vocabulary
 
+# Positions of a word list that are numbered together.
+POSITION_BLOCK = 1 << 16
+
 
 def word_list(spark: SparkSession, tables_dir: str, list_name: str = "default") -> DataFrame:
-    """Entries of one vocabulary list as (idx, word), idx the 0-based position."""
+    """Entries of one vocabulary list as (idx, word), idx counting them by position from 0.
+
+    Positions may start anywhere and have gaps. Entries are numbered within
+    blocks of positions, and each block starts after the entries before it.
+    """
     vocab = read_vocabulary(spark, table_path(tables_dir, VOCABULARY_TABLE))
-    return vocab.where(F.col("list_name") == F.lit(list_name)).select(
-        F.col("position").cast("long").alias("idx"), "word"
+    entries = vocab.where(F.col("list_name") == F.lit(list_name)).select(
+        F.expr(f"position div {POSITION_BLOCK}").alias("block"), "position", "word_id", "word"
+    )
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = entries.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
+    starts = sizes.select("block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("position", "word_id"))
+    return entries.withColumn("place", place).join(starts, "block").select(
+        (F.col("start") + F.col("place") - 1).alias("idx"), "word"
     )
 
 
@@ -58,9 +72,11 @@ def random_word_feed(
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ------
 
-RANDOM_WORD_FEED_SQL = """WITH words AS (SELECT "position", word FROM vocabulary WHERE list_name = 'default')
+RANDOM_WORD_FEED_SQL = """WITH words AS (
+  SELECT row_number() OVER (ORDER BY "position", word_id) - 1 AS idx, word
+  FROM vocabulary WHERE list_name = 'default')
 SELECT CAST(i.range AS BIGINT) AS id, w.word
 FROM range(10000) i
 JOIN words w
-  ON w."position" = CAST(concat('0x', substr(md5(concat('42:', i.range)), 1, 8)) AS BIGINT)
+  ON w.idx = CAST(concat('0x', substr(md5(concat('42:', i.range)), 1, 8)) AS BIGINT)
                     % (SELECT count(*) FROM words)"""

@@ -52,7 +52,7 @@ from wordmill.schemas import (
     PROMOTION_THRESHOLD,
 )
 from wordmill.sources.storage import list_children, make_dirs, run_folder, table_path
-from wordmill.sources.tables import append_changes, compact_changes, read_merged
+from wordmill.sources.tables import append_changes, compact_changes, read_merged, read_snapshot, write_snapshot
 from wordmill.sources.topics import read_records, stream_records, topic_folder_sink
 from wordmill.streaming.flows import model_log_entries, offline_tokens, online_promotions, topic_payloads
 
@@ -563,7 +563,9 @@ def random_word_rate_stream(
     of the batch feed for the same ids.
     """
     dep = Deployment(base or run_folder(spark, "random_word_rate_stream"))
-    words = word_list(spark, tables_dir, list_name)
+    # Numbered once, not in every micro-batch.
+    write_snapshot(word_list(spark, tables_dir, list_name), dep.table("feed_words"))
+    words = read_snapshot(spark, dep.table("feed_words"))
     n = words.count()
     ticks = spark.readStream.format("rate").option("rowsPerSecond", int(rows_per_second)).load()
     feed = draw_words(ticks.select(F.col("value").alias("id")), words, n, seed)
