@@ -171,3 +171,23 @@ def test_word_lists_are_numbered_by_position_order(spark, tmp_path):
     spark.createDataFrame(rows, "word_id long, list_name string, position int, word string").write.parquet(str(tmp_path / "vocabulary.parquet"))
     assert sorted(map(tuple, word_list(spark, str(tmp_path), "own").collect())) == [(0, "a"), (1, "b"), (2, "c"), (3, "a")]
     assert random_word_feed(spark, str(tmp_path), "own", rows=500).count() == 500
+
+
+def test_lag_adds_whole_blocks_and_part_of_one(spark, tmp_path, monkeypatch):
+    from datetime import datetime
+
+    from wordmill.plans import consumers
+    from wordmill.schemas import COMMIT_SCHEMA, ONLINE_TOPIC, RECORD_SCHEMA
+
+    monkeypatch.setattr(consumers, "LAG_BLOCK", 10)
+    at = datetime(2024, 1, 1)
+    # Made-up offsets: copies of 12, and a gap from 20 to 29.
+    offsets = [3, 9, 10, 12, 12, 19, 30, 31, 45]
+    record = lambda offset: tuple({"topic": ONLINE_TOPIC, "partition": 0, "offset": offset, "timestamp": at, "timestamp_type": 0}.get(name) for name in RECORD_SCHEMA.names)
+    for table, rows in (("online_input", map(record, offsets)), ("offline_input", []), ("model_history", [])):
+        spark.createDataFrame(list(rows), RECORD_SCHEMA).write.parquet(str(tmp_path / f"{table}.parquet"))
+    positions = {"inside": 12, "edge": 10, "gap": 25, "end": 46, "deleted": None}
+    commit = lambda group, offset: tuple({"group_id": group, "topic": ONLINE_TOPIC, "partition": 0, "committed_offset": offset, "committed_at": at}.get(name) for name in COMMIT_SCHEMA.names)
+    spark.createDataFrame([commit(*p) for p in positions.items()], COMMIT_SCHEMA).write.parquet(str(tmp_path / "consumer_offsets.parquet"))
+    lag = {r.group_id: (r.position, r.end_offset, r.behind) for r in consumers.consumer_lag(spark, str(tmp_path)).collect()}
+    assert lag == {"inside": (12, 46, 5), "edge": (10, 46, 6), "gap": (25, 46, 3), "end": (46, 46, 0), "deleted": (3, 46, 8)}

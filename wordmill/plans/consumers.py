@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordmill.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from wordmill.operators.sizing import broadcast_if_small
 from wordmill.schemas import (
     COMMITS_TABLE,
     MODEL_TABLE,
@@ -27,6 +27,9 @@ from wordmill.sources.topics import read_commits, read_records
 
 POSITION_KEYS = ["group_id", "topic", "partition"]
 
+# Offsets counted together when measuring lag.
+LAG_BLOCK = 1 << 18
+
 # Which dump holds each consumed topic.
 TOPIC_DUMPS = {ONLINE_TOPIC: ONLINE_TABLE, OFFLINE_TOPIC: OFFLINE_TABLE, MODEL_TOPIC: MODEL_TABLE}
 
@@ -154,40 +157,44 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     end_offset (greatest offset + 1) and behind (distinct records at or above
     the position).
 
-    Only tables derived from the commit log are broadcast (after a size check
-    that scans the commit log alone); the records are never shuffled by
-    partition, which would put a whole topic partition into one task.
+    Records are counted once per block of offsets. A group adds up the whole
+    blocks above its position and looks at single records only in the block that
+    holds it, so the work doesn't grow with records times groups, and no task
+    gets a whole topic partition.
     """
     commits = read_commits(spark, table_path(tables_dir, COMMITS_TABLE)).where(
         F.col("topic").isin(list(TOPIC_DUMPS))
     )
     latest = latest_commits(commits).select(*POSITION_KEYS, "committed_offset")
     groups = commits.select("group_id", "topic").distinct()
-    # Both commit-derived tables have at most one row per commit, so one count
-    # of the commit log bounds them both.
-    bounded = commits.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
-
-    def small(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if bounded else df
 
     offsets = None
     for topic, table in TOPIC_DUMPS.items():
         recs = read_records(spark, table_path(tables_dir, table)).where(F.col("topic") == F.lit(topic))
         part = recs.select("topic", "partition", "offset").distinct()
         offsets = part if offsets is None else offsets.unionByName(part)
+    offsets = offsets.withColumn("block", F.expr(f"`offset` div {LAG_BLOCK}"))
 
-    per_partition = offsets.groupBy("topic", "partition").agg(
+    blocks = offsets.groupBy("topic", "partition", "block").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset")
     )
-    committed = latest.where(F.col("committed_offset").isNotNull())
+    per_partition = blocks.groupBy("topic", "partition").agg(
+        F.sum("records").alias("records"), F.min("min_offset").alias("min_offset"), F.max("max_offset").alias("max_offset")
+    )
+    committed = latest.where(F.col("committed_offset").isNotNull()).withColumn(
+        "own_block", F.expr(f"committed_offset div {LAG_BLOCK}")
+    )
+    above = committed.join(blocks, ["topic", "partition"]).where(F.col("block") > F.col("own_block"))
+    inside = committed.withColumnRenamed("own_block", "block").join(offsets, ["topic", "partition", "block"])
+    inside = inside.where(F.col("offset") >= F.col("committed_offset")).withColumn("records", F.lit(1).cast("long"))
     behind_committed = (
-        offsets.join(small(committed), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("committed_offset"))
+        above.select(*POSITION_KEYS, "records")
+        .unionByName(inside.select(*POSITION_KEYS, "records"))
         .groupBy(*POSITION_KEYS)
-        .agg(F.count(F.lit(1)).alias("behind_committed"))
+        .agg(F.sum("records").alias("behind_committed"))
     )
     # Every (group, topic) pair meets every partition of its topic's dump.
-    grid = small(groups).join(per_partition, "topic")
+    grid = groups.join(per_partition, "topic")
     with_commit = grid.join(latest, POSITION_KEYS, "left").join(behind_committed, POSITION_KEYS, "left")
     behind = F.when(F.col("committed_offset").isNull(), F.col("records")).otherwise(
         F.coalesce(F.col("behind_committed"), F.lit(0))
