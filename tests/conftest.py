@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("online_input", "offline_input", "model_history", "consumer_offsets", "vocabulary")
+TABLES = ("online_input", "offline_input", "model_history", "consumer_offsets", "vocabulary", "online_batches", "online_input_later")
 
 
 def data_dir() -> str:

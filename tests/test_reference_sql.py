@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, rows_of, sql_rows
-from wordmill.plans import consumers, dumps, feeds, model, online
-from wordmill.streaming import jobs
+from wordmill.plans import batches, consumers, dumps, feeds, model, online
+from wordmill.streaming import hourly, jobs
 
 CASES = {
     "record_decode": (dumps.record_decode, dumps.RECORD_DECODE_SQL),
@@ -59,6 +59,13 @@ CASES = {
     "model_log_from_commits": (jobs.model_log_from_commits, jobs.MODEL_LOG_FROM_COMMITS_SQL),
     "hot_value_share_by_hour": (online.hot_value_share_by_hour, online.HOT_VALUE_SHARE_BY_HOUR_SQL),
     "model_growth_by_day": (model.model_growth_by_day, model.MODEL_GROWTH_BY_DAY_SQL),
+    "promotion_publish_delay": (batches.promotion_publish_delay, batches.PROMOTION_PUBLISH_DELAY_SQL),
+    "restart_publish_differences": (batches.restart_publish_differences, batches.RESTART_PUBLISH_DIFFERENCES_SQL),
+    "counts_table_as_of": (batches.counts_table_as_of, batches.COUNTS_TABLE_AS_OF_SQL),
+    "restart_offsets": (consumers.restart_offsets, consumers.RESTART_OFFSETS_SQL),
+    "model_log_by_hour": (hourly.model_log_by_hour, hourly.MODEL_LOG_BY_HOUR_SQL),
+    "online_promotion_next_dump": (jobs.online_promotion_next_dump, jobs.ONLINE_PROMOTION_NEXT_DUMP_SQL),
+    "live_model_start": (jobs.live_model_start, jobs.LIVE_MODEL_START_SQL),
 }
 
 
@@ -79,6 +86,13 @@ ODD_CASES = [
     "consumer_commit_regressions",
     "online_promotion_publish",
     "promotion_events",
+    "promotion_publish_delay",
+    "restart_publish_differences",
+    "counts_table_as_of",
+    "restart_offsets",
+    "model_log_by_hour",
+    "online_promotion_next_dump",
+    "live_model_start",
 ]
 
 

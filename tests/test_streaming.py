@@ -376,3 +376,35 @@ def test_collector_takes_up_publishers_that_start_later(spark, tmp_path):
     assert collect() == ["blue", "red", "teal"]
     online_promotion_publish(spark, str(tables), base)
     assert collect() == collect() == ["blue", "gold", "red", "teal"]
+
+
+def test_live_command_runs_for_a_set_time_and_stops(spark, sf01, tmp_path):
+    from wordmill.cli import run_live
+
+    folder = run_live(spark, sf01, str(tmp_path / "deploy"), run_for=15.0)
+    assert not spark.streams.active
+    assert spark.read.schema("word string").parquet(folder).count() > 0
+
+
+def test_next_dump_publishes_nothing_twice(spark, sf01, tmp_path):
+    from wordmill.schemas import LATER_ONLINE_TABLE
+    from wordmill.streaming.jobs import ONLINE_WRITER, Deployment, drain_online_publisher, online_promotion_next_dump, read_published
+
+    base = str(tmp_path / "deploy")
+    online_promotion_next_dump(spark, sf01, base)
+    published = read_published(spark, Deployment(base).writer(ONLINE_WRITER)).count()
+    drain_online_publisher(stream_records(spark, f"{sf01}/{LATER_ONLINE_TABLE}.parquet"), Deployment(base))
+    assert read_published(spark, Deployment(base).writer(ONLINE_WRITER)).count() == published
+
+
+def test_sketch_accuracy_never_misses_and_keeps_its_error(spark, sf01):
+    from wordmill.plans.online import online_word_counts
+    from wordmill.streaming.jobs import sketch_promotion_accuracy
+
+    counts = online_word_counts(spark, sf01)
+    rare = counts.where("n < 5").count()
+    narrow, wide = sketch_promotion_accuracy(spark, sf01, widths=(4_096, 1 << 20)).orderBy("width").collect()
+    for row in (narrow, wide):
+        assert row.missed == 0 and row.promoted == counts.count() - rare
+        assert row.reported == row.promoted + row.false_promotions
+    assert wide.false_promotions <= rare / 10

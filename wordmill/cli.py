@@ -1,9 +1,18 @@
-"""Run one job over a folder of topic dumps and write its result as a table.
+"""Run one job over a folder of topic dumps and write its result as a table, or start the live word model.
 
     python -m wordmill.cli word_model /data/dumps /data/out/word_model
     spark-submit --py-files wordmill.zip wordmill/cli.py consumer_lag /data/dumps /data/out/lag
 
-The result is written as a new version of the output table (see
+    python -m wordmill.cli live /data/dumps /data/deployment --run-for 600
+    python -m wordmill.cli live broker1:9092,broker2:9092 /data/deployment --kafka
+
+``live`` starts splitter, counter, promoter and collector together and runs them
+for a set time, or until it is stopped; the deployment folder keeps the model log
+and the checkpoints. Over dumps, each partition begins at its group's committed
+position, else at its first record. On Kafka, a first start begins at the earliest
+records. A later start on the same folder goes on where the last one stopped.
+
+The result of the other jobs is written as a new version of the output table (see
 ``wordmill.sources.tables``), so reruns never delete earlier results. Spark
 settings, including ``spark.checkpoint.dir`` for the streaming jobs, come from
 ``spark-submit`` or ``spark-defaults.conf``.
@@ -12,13 +21,15 @@ settings, including ``spark.checkpoint.dir`` for the streaming jobs, come from
 from __future__ import annotations
 
 import argparse
+import signal
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordmill.plans import consumers, dumps, feeds, model, online
+from wordmill.plans import batches, consumers, dumps, feeds, model, online
 from wordmill.sources.tables import write_snapshot
-from wordmill.streaming import jobs
+from wordmill.streaming import hourly, jobs
+from wordmill.streaming.kafka import start_kafka_pipeline
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     # The word model and its statistics.
@@ -57,6 +68,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "consumer_latest_commits": consumers.consumer_latest_commits,
     "consumer_commit_regressions": consumers.consumer_commit_regressions,
     "consumer_lag": consumers.consumer_lag,
+    "restart_offsets": consumers.restart_offsets,
+    # The online counter's micro-batches.
+    "counts_table_as_of": batches.counts_table_as_of,
+    "promotion_publish_delay": batches.promotion_publish_delay,
+    "restart_publish_differences": batches.restart_publish_differences,
     # Feeds.
     "random_word_feed": feeds.random_word_feed,
     # Streams, drained over the dumps.
@@ -70,17 +86,40 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "online_promotion_from_commits": jobs.online_promotion_from_commits,
     "model_log_from_commits": jobs.model_log_from_commits,
     "approx_promoted_values": jobs.approx_promoted_values,
+    "sketch_promotion_accuracy": jobs.sketch_promotion_accuracy,
+    "online_promotion_next_dump": jobs.online_promotion_next_dump,
+    "model_log_by_hour": hourly.model_log_by_hour,
 }
 
 
+def run_live(spark: SparkSession, source: str, base: str, kafka: bool = False, run_for: float | None = None) -> str:
+    """Run the live word model over dumps or Kafka brokers; return the folder of its model log."""
+    dep = jobs.Deployment(base)
+    # SIGTERM, as a cluster sends it, stops the streams as cleanly as Ctrl-C does.
+    signal.signal(signal.SIGTERM, signal.default_int_handler)
+    try:
+        queries = start_kafka_pipeline(spark, source, base) if kafka else jobs.start_from_commits(spark, source, dep)
+        jobs.run_for_a_time(spark, queries, run_for)
+    except KeyboardInterrupt:
+        pass
+    return dep.table("model_log")
+
+
 def main(argv: list[str] | None = None) -> str:
     parser = argparse.ArgumentParser(prog="wordmill", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("tables_dir", help="folder holding online_input.parquet, offline_input.parquet, ...")
-    parser.add_argument("output", help="output table folder; each run adds a version")
+    parser.add_argument("job", choices=["live", *sorted(JOBS)])
+    parser.add_argument("tables_dir", help="folder holding online_input.parquet, offline_input.parquet, ...; with --kafka, the brokers")
+    parser.add_argument("output", help="output table folder, where each run adds a version; for live, the deployment folder")
+    parser.add_argument("--run-for", type=float, metavar="SECONDS", help="live: stop after this time (default: run until stopped)")
+    parser.add_argument("--kafka", action="store_true", help="live: read and write Kafka topics")
     args = parser.parse_args(argv)
+    if args.job != "live" and (args.kafka or args.run_for is not None):
+        parser.error("--run-for and --kafka belong to live")
     spark = SparkSession.builder.appName(f"wordmill-{args.job}").getOrCreate()
-    folder = write_snapshot(JOBS[args.job](spark, args.tables_dir), args.output)
+    if args.job == "live":
+        folder = run_live(spark, args.tables_dir, args.output, args.kafka, args.run_for)
+    else:
+        folder = write_snapshot(JOBS[args.job](spark, args.tables_dir), args.output)
     print(folder)
     return folder
 

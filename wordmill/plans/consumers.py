@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from wordmill.operators.sizing import broadcast_if_small
 from wordmill.schemas import (
     COMMITS_TABLE,
+    LATER_ONLINE_TABLE,
+    MODEL_GROUP,
     MODEL_TABLE,
     MODEL_TOPIC,
+    OFFLINE_GROUP,
     OFFLINE_TABLE,
     OFFLINE_TOPIC,
+    ONLINE_GROUP,
     ONLINE_TABLE,
     ONLINE_TOPIC,
 )
@@ -207,6 +211,37 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# The streams that restart together: group, topic and the dump that holds what the topic has now.
+RESTARTED_STREAMS = (
+    (ONLINE_GROUP, ONLINE_TOPIC, LATER_ONLINE_TABLE),
+    (OFFLINE_GROUP, OFFLINE_TOPIC, OFFLINE_TABLE),
+    (MODEL_GROUP, MODEL_TOPIC, MODEL_TABLE),
+)
+
+
+def restart_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each partition of the three input topics begins after a restart.
+
+    That is the group's committed position, or the earliest record where there is
+    none or where it has expired. ``expired`` counts the offsets between a position
+    and the earliest record left: what was lost before it was read.
+    """
+    earliest = None
+    for group_id, topic, table in RESTARTED_STREAMS:
+        records = read_records(spark, table_path(tables_dir, table)).where(F.col("topic") == F.lit(topic))
+        part = records.groupBy("topic", "partition").agg(F.min("offset").alias("earliest")).withColumn("group_id", F.lit(group_id))
+        earliest = part if earliest is None else earliest.unionByName(part)
+    commits = read_commits(spark, table_path(tables_dir, COMMITS_TABLE))
+    positions = latest_commits(commits).select(*POSITION_KEYS, F.col("committed_offset").alias("position"))
+    kept = F.col("position") >= F.col("earliest")
+    return earliest.join(positions, POSITION_KEYS, "left").select(
+        *POSITION_KEYS,
+        F.when(kept, F.col("position")).otherwise(F.col("earliest")).alias("start_offset"),
+        F.when(kept, F.lit("committed")).otherwise(F.lit("earliest")).alias("origin"),
+        F.greatest(F.coalesce(F.col("earliest") - F.col("position"), F.lit(0)), F.lit(0)).cast("long").alias("expired"),
+    )
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ------
 
 # Latest commit per (group_id, topic, partition) with its commit count, as a CTE.
@@ -252,6 +287,20 @@ SELECT q.group_id, q.topic, q."partition", q.position, q.end_offset,
 FROM positions q"""
 
 
+RESTART_OFFSETS_SQL = f"""WITH {LATEST_COMMITS_CTE_SQL},
+earliest AS (
+  SELECT 'online-counter' AS group_id, topic, "partition", min("offset") AS lo
+  FROM online_input_later WHERE topic = 'online.input' GROUP BY ALL
+  UNION ALL SELECT 'offline-splitter', topic, "partition", min("offset")
+  FROM offline_input WHERE topic = 'offline.input' GROUP BY ALL
+  UNION ALL SELECT 'model-collector', topic, "partition", min("offset")
+  FROM model_history WHERE topic = 'current.model' GROUP BY ALL)
+SELECT e.group_id, e.topic, e."partition", greatest(coalesce(l.committed_offset, e.lo), e.lo) AS start_offset,
+       CASE WHEN l.committed_offset >= e.lo THEN 'committed' ELSE 'earliest' END AS origin,
+       CASE WHEN l.committed_offset < e.lo THEN e.lo - l.committed_offset ELSE 0 END AS expired
+FROM earliest e LEFT JOIN latest l USING (group_id, topic, "partition")"""
+
+
 def group_positions_cte_sql(group_id: str, topic: str) -> str:
     """CTE ``positions(partition, position)`` of one group and topic, for reference SQL."""
     return f"""positions AS (

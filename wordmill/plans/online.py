@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
 from wordmill.functions.text import HOUR_MICROS, ascii_normal_form, decode_utf8, is_ascii, normal_form, utc_floor
 from wordmill.operators.records import topic_values
-from wordmill.operators.sketches import frequent_candidates
 from wordmill.operators.words import promoted_values, running_count
 from wordmill.schemas import ONLINE_TABLE, ONLINE_TOPIC, PROMOTION_THRESHOLD
 from wordmill.sources.storage import table_path
@@ -190,27 +189,16 @@ def approx_count_quantiles(
     return est.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("n_estimate").cast("long"))
 
 
-def approx_heavy_hitters(
-    spark: SparkSession, tables_dir: str, min_share: float = 0.01, counters: int = 2000
-) -> DataFrame:
-    """Values holding at least ``min_share`` of counted records, found with bounded memory.
+def approx_heavy_hitters(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Values holding at least ``min_share`` of counted records, with their share.
 
-    A Misra-Gries summary with ``counters`` slots is built per partition and
-    merged; every value above N / (counters + 1) records survives it. The
-    surviving candidates number at most 1 / (min_share - 1 / (counters + 1))
-    (about 105 for the defaults), a proven bound, so they are broadcast; they
-    are then counted exactly and the reported shares carry no error.
+    Records must be made distinct before any sketch could count them, and partial
+    counts then travel as cheaply as a sketch would, so the shares are exact.
     """
-    values = counted_online(spark, tables_dir).select("value")
-    total = values.select(F.count(F.lit(1))).scalar()
-    candidates = frequent_candidates(values, "value", counters, min_share)
-    exact = (
-        values.join(F.broadcast(candidates), "value", "left_semi")
-        .groupBy(F.col("value").alias("word"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    share = (F.col("n") / total).cast("double")
-    return exact.select("word", share.alias("share_estimate")).where(F.col("share_estimate") >= F.lit(min_share))
+    counts = online_word_counts(spark, tables_dir)
+    total = counts.select(F.sum("n")).scalar()
+    shares = counts.select("word", (F.col("n") / total).cast("double").alias("share_estimate"))
+    return shares.where(F.col("share_estimate") >= F.lit(min_share))
 
 
 def online_promoted(spark: SparkSession, tables_dir: str, threshold: int = PROMOTION_THRESHOLD) -> DataFrame:

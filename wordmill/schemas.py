@@ -32,6 +32,19 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+# What each micro-batch of a consumer read and when its output was appended.
+BATCH_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("start_offset", T.LongType()),
+        T.StructField("end_offset", T.LongType()),
+        T.StructField("appended_at", T.TimestampType()),
+    ]
+)
+
 VOCABULARY_SCHEMA = T.StructType(
     [
         T.StructField("word_id", T.LongType()),
@@ -58,6 +71,8 @@ MODEL_GROUP = "model-collector"
 
 # Names of the topic dumps and side tables in a tables folder.
 ONLINE_TABLE = "online_input"
+LATER_ONLINE_TABLE = "online_input_later"
+BATCHES_TABLE = "online_batches"
 OFFLINE_TABLE = "offline_input"
 MODEL_TABLE = "model_history"
 COMMITS_TABLE = "consumer_offsets"

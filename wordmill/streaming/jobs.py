@@ -19,7 +19,8 @@ nothing. ``trigger`` is passed to ``DataStreamWriter.trigger``: the default
 The ``start_*`` functions start one query against any record stream (file
 folders or Kafka). The functions of (spark, tables_dir) run a job over the
 topic dumps of a tables folder, in a fresh deployment folder unless ``base``
-is given, and return what the job wrote.
+is given, and return what the job wrote. ``max_files_per_trigger`` cuts a drain
+into micro-batches of so many files, so that a failure repeats one of them only.
 """
 
 from __future__ import annotations
@@ -39,7 +40,9 @@ from wordmill.operators.sketches import count_min_cells, count_min_estimates
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
 from wordmill.plans.consumers import from_positions, group_positions, group_positions_cte_sql
 from wordmill.plans.feeds import draw_words, word_list
+from wordmill.plans.online import online_word_counts
 from wordmill.schemas import (
+    LATER_ONLINE_TABLE,
     MODEL_GROUP,
     MODEL_TABLE,
     MODEL_TOPIC,
@@ -62,6 +65,13 @@ LIVE = {"processingTime": "2 seconds"}
 OFFLINE_WRITER = "offline"
 ONLINE_WRITER = "online"
 
+# What the three jobs read: dump, consumer group and topic of splitter, counter and collector.
+MODEL_STREAMS = (
+    (OFFLINE_TABLE, OFFLINE_GROUP, OFFLINE_TOPIC),
+    (ONLINE_TABLE, ONLINE_GROUP, ONLINE_TOPIC),
+    (MODEL_TABLE, MODEL_GROUP, MODEL_TOPIC),
+)
+
 
 class Deployment:
     """Paths of one deployment folder."""
@@ -251,8 +261,8 @@ def read_model_log(spark: SparkSession, dep: Deployment) -> DataFrame:
 
 # --- jobs over a tables folder ----------------------------------------------------
 
-def _dump_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return stream_records(spark, table_path(tables_dir, table))
+def _dump_stream(spark: SparkSession, tables_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_records(spark, table_path(tables_dir, table), max_files_per_trigger)
 
 
 def _published_streams(spark: SparkSession, dep: Deployment) -> list[DataFrame]:
@@ -267,31 +277,35 @@ def _published_streams(spark: SparkSession, dep: Deployment) -> list[DataFrame]:
     return [stream_records(spark, folder) for folder in folders]
 
 
-def offline_model_publish(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def offline_model_publish(
+    spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the offline dump, publish every token, return the published records."""
     dep = Deployment(base or run_folder(spark, "offline_model_publish"))
-    await_all([start_offline_publisher(_dump_stream(spark, tables_dir, OFFLINE_TABLE), dep)])
+    await_all([start_offline_publisher(_dump_stream(spark, tables_dir, OFFLINE_TABLE, max_files_per_trigger), dep)])
     return read_published(spark, dep.writer(OFFLINE_WRITER))
 
 
 def online_promotion_publish(
-    spark: SparkSession, tables_dir: str, base: str | None = None, threshold: int = PROMOTION_THRESHOLD
+    spark: SparkSession, tables_dir: str, base: str | None = None, threshold: int = PROMOTION_THRESHOLD, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the online dump, publish each value once at the threshold, return them."""
     dep = Deployment(base or run_folder(spark, "online_promotion_publish"))
-    drain_online_publisher(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, threshold)
+    drain_online_publisher(_dump_stream(spark, tables_dir, ONLINE_TABLE, max_files_per_trigger), dep, threshold)
     return read_published(spark, dep.writer(ONLINE_WRITER))
 
 
-def model_log_collect(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def model_log_collect(
+    spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the model topic (history plus any published folders) into the model log."""
     dep = Deployment(base or run_folder(spark, "model_log_collect"))
-    await_all([start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE), _published_streams(spark, dep), dep)])
+    await_all([start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE, max_files_per_trigger), _published_streams(spark, dep), dep)])
     return read_model_log(spark, dep)
 
 
 def word_model_build(
-    spark: SparkSession, tables_dir: str, base: str | None = None, threshold: int = PROMOTION_THRESHOLD
+    spark: SparkSession, tables_dir: str, base: str | None = None, threshold: int = PROMOTION_THRESHOLD, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run splitter, counter and collector until drained; return the model log.
 
@@ -303,18 +317,58 @@ def word_model_build(
     it again on the same ``base`` resumes from the checkpoints and adds nothing.
     """
     dep = Deployment(base or run_folder(spark, "word_model_build"))
-    splitter = start_offline_publisher(_dump_stream(spark, tables_dir, OFFLINE_TABLE), dep)
+    splitter = start_offline_publisher(_dump_stream(spark, tables_dir, OFFLINE_TABLE, max_files_per_trigger), dep)
     try:
-        await_all([start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep)])
+        await_all([start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE, max_files_per_trigger), dep)])
         promoter = start_promoter(spark, dep, DRAIN, threshold)
     except BaseException:
         splitter.stop()
         raise
     await_all([splitter, promoter])
-    await_all([start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE), _published_streams(spark, dep), dep)])
+    await_all([start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE, max_files_per_trigger), _published_streams(spark, dep), dep)])
     return read_model_log(spark, dep)
 
 
+def start_word_model(
+    spark: SparkSession, dep: Deployment, offline: DataFrame, online: DataFrame, history: DataFrame, trigger: Mapping = LIVE, threshold: int = PROMOTION_THRESHOLD
+) -> list[StreamingQuery]:
+    """Start splitter, counter, promoter and collector together; return them in the order in which records pass them."""
+    make_dirs(spark, dep.table("word_counts"))
+    published = _published_streams(spark, dep)
+    queries: list[StreamingQuery] = []
+    try:
+        queries.append(start_offline_publisher(offline, dep, trigger))
+        queries.append(start_counter(online, dep, trigger))
+        queries.append(start_promoter(spark, dep, trigger, threshold))
+        queries.append(start_model_collector(history, published, dep, trigger))
+    except BaseException:
+        stop_all(queries)
+        raise
+    return queries
+
+
+def stop_all(queries: Iterable[StreamingQuery]) -> None:
+    """Stop the queries that still run, and raise the first failure among all of them."""
+    queries = list(queries)
+    for q in queries:
+        if q.isActive:
+            q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def run_for_a_time(spark: SparkSession, queries: list[StreamingQuery], seconds: float | None) -> None:
+    """Let live queries run for ``seconds``, or with None until one ends or the caller is interrupted; stop them all."""
+    try:
+        if seconds is None:
+            spark.streams.awaitAnyTermination()
+        elif seconds > 0:
+            queries[-1].awaitTermination(seconds)
+    finally:
+        stop_all(queries)
+
+
 def word_model_timed_run(
     spark: SparkSession,
     tables_dir: str,
@@ -329,40 +383,64 @@ def word_model_timed_run(
     in the end, and the model log collected so far is returned.
     """
     dep = Deployment(base or run_folder(spark, "word_model_timed_run"))
-    trigger = {"processingTime": interval}
     started = time.monotonic()
-    make_dirs(spark, dep.table("word_counts"))
-    published = _published_streams(spark, dep)
-    queries = []
+    sources = [_dump_stream(spark, tables_dir, table) for table in (OFFLINE_TABLE, ONLINE_TABLE, MODEL_TABLE)]
+    queries = start_word_model(spark, dep, *sources, {"processingTime": interval}, threshold)
+    run_for_a_time(spark, queries, None if run_for is None else run_for - (time.monotonic() - started))
+    return read_model_log(spark, dep)
+
+
+def start_from_commits(
+    spark: SparkSession, tables_dir: str, dep: Deployment, interval: str = "2 seconds", threshold: int = PROMOTION_THRESHOLD
+) -> list[StreamingQuery]:
+    """Start the live word model; each partition begins at its group's committed position, else at its first record."""
+    sources = [from_positions(_dump_stream(spark, tables_dir, table), group_positions(spark, tables_dir, group, topic)) for table, group, topic in MODEL_STREAMS]
+    return start_word_model(spark, dep, *sources, {"processingTime": interval}, threshold)
+
+
+def live_model_start(spark: SparkSession, tables_dir: str, base: str | None = None, interval: str = "1 second") -> DataFrame:
+    """Start the live word model from committed positions, stop once it has caught up, and return the model log.
+
+    The ``live`` command runs the same streams for a set time or until stopped.
+    """
+    dep = Deployment(base or run_folder(spark, "live_model_start"))
+    queries = start_from_commits(spark, tables_dir, dep, interval)
     try:
-        queries.append(start_offline_publisher(_dump_stream(spark, tables_dir, OFFLINE_TABLE), dep, trigger))
-        queries.append(start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, trigger))
-        queries.append(start_promoter(spark, dep, trigger, threshold))
-        queries.append(start_model_collector(_dump_stream(spark, tables_dir, MODEL_TABLE), published, dep, trigger))
-        if run_for is None:
-            spark.streams.awaitAnyTermination()
-        else:
-            remaining = run_for - (time.monotonic() - started)
-            if remaining > 0:
-                queries[-1].awaitTermination(remaining)
         for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+            q.processAllAvailable()
     finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+        stop_all(queries)
     return read_model_log(spark, dep)
 
 
-def word_counts_table(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def online_promotion_next_dump(
+    spark: SparkSession, tables_dir: str, base: str | None = None, threshold: int = PROMOTION_THRESHOLD
+) -> DataFrame:
+    """Count a first dump, go on later with the next one, and return what only the second run published.
+
+    The counter's checkpoint holds the counts and the offsets seen, so records that
+    both dumps hold count once, and reading the next dump again publishes nothing.
+    """
+    dep = Deployment(base or run_folder(spark, "online_promotion_next_dump"))
+    drain_online_publisher(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, threshold)
+    write_snapshot(read_published(spark, dep.writer(ONLINE_WRITER)), dep.table("published_before"))
+    drain_online_publisher(_dump_stream(spark, tables_dir, LATER_ONLINE_TABLE), dep, threshold)
+    before = read_snapshot(spark, dep.table("published_before")).select("value")
+    return read_published(spark, dep.writer(ONLINE_WRITER)).join(before, "value", "left_anti").select("key", "value")
+
+
+def word_counts_table(
+    spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the online dump into the counts table and return the table: (word, n)."""
     dep = Deployment(base or run_folder(spark, "word_counts_table"))
-    await_all([start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep)])
+    await_all([start_counter(_dump_stream(spark, tables_dir, ONLINE_TABLE, max_files_per_trigger), dep)])
     return read_merged(spark, dep.table("word_counts"), ["word"], "n")
 
 
-def stream_union_job(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def stream_union_job(
+    spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Feed online-subscription and model-topic records to one consumer as one stream.
 
     Each dump's replayed copies collapse within that dump; records are never
@@ -370,7 +448,7 @@ def stream_union_job(spark: SparkSession, tables_dir: str, base: str | None = No
     """
     dep = Deployment(base or run_folder(spark, "stream_union"))
     tagged = [
-        _dump_stream(spark, tables_dir, table)
+        _dump_stream(spark, tables_dir, table, max_files_per_trigger)
         .select("topic", "partition", "offset", "value")
         .withColumn("dump", F.lit(table))
         for table in (ONLINE_TABLE, MODEL_TABLE)
@@ -392,31 +470,35 @@ def stream_union_job(spark: SparkSession, tables_dir: str, base: str | None = No
 
 # --- restarts from committed positions ---------------------------------------------
 
-def offline_resume_from_commits(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def offline_resume_from_commits(
+    spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Restart the splitter at its group's committed positions and publish the rest."""
     dep = Deployment(base or run_folder(spark, "offline_resume_from_commits"))
     positions = group_positions(spark, tables_dir, OFFLINE_GROUP, OFFLINE_TOPIC)
-    records = from_positions(_dump_stream(spark, tables_dir, OFFLINE_TABLE), positions)
+    records = from_positions(_dump_stream(spark, tables_dir, OFFLINE_TABLE, max_files_per_trigger), positions)
     await_all([start_offline_publisher(records, dep)])
     return read_published(spark, dep.writer(OFFLINE_WRITER))
 
 
 def online_promotion_from_commits(
-    spark: SparkSession, tables_dir: str, base: str | None = None, threshold: int = PROMOTION_THRESHOLD
+    spark: SparkSession, tables_dir: str, base: str | None = None, threshold: int = PROMOTION_THRESHOLD, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Restart the counter at its group's committed positions with empty counts."""
     dep = Deployment(base or run_folder(spark, "online_promotion_from_commits"))
     positions = group_positions(spark, tables_dir, ONLINE_GROUP, ONLINE_TOPIC)
-    records = from_positions(_dump_stream(spark, tables_dir, ONLINE_TABLE), positions)
+    records = from_positions(_dump_stream(spark, tables_dir, ONLINE_TABLE, max_files_per_trigger), positions)
     drain_online_publisher(records, dep, threshold)
     return read_published(spark, dep.writer(ONLINE_WRITER))
 
 
-def model_log_from_commits(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def model_log_from_commits(
+    spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Restart the collector at its group's committed positions and append the rest."""
     dep = Deployment(base or run_folder(spark, "model_log_from_commits"))
     positions = group_positions(spark, tables_dir, MODEL_GROUP, MODEL_TOPIC)
-    records = from_positions(_dump_stream(spark, tables_dir, MODEL_TABLE), positions)
+    records = from_positions(_dump_stream(spark, tables_dir, MODEL_TABLE, max_files_per_trigger), positions)
     await_all([start_model_collector(records, [], dep)])
     return read_model_log(spark, dep)
 
@@ -531,7 +613,7 @@ def start_sketch_promoter(
 
 
 def approx_promoted_values(
-    spark: SparkSession, tables_dir: str, base: str | None = None, threshold: int = PROMOTION_THRESHOLD
+    spark: SparkSession, tables_dir: str, base: str | None = None, threshold: int = PROMOTION_THRESHOLD, width: int = 1 << 20, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the online dump through the sketch promoter; return (word, n_estimate).
 
@@ -541,11 +623,34 @@ def approx_promoted_values(
     """
     dep = Deployment(base or run_folder(spark, "approx_promoted_values"))
     make_dirs(spark, dep.table("sketch_promoted"))
-    await_all([start_sketch_promoter(_dump_stream(spark, tables_dir, ONLINE_TABLE), dep, threshold=threshold)])
+    await_all([start_sketch_promoter(_dump_stream(spark, tables_dir, ONLINE_TABLE, max_files_per_trigger), dep, threshold=threshold, width=width)])
     out = spark.read.schema("word string, n_estimate long").parquet(dep.table("sketch_promoted"))
     return out.dropDuplicates(["word"])
 
 
+def sketch_promotion_accuracy(
+    spark: SparkSession, tables_dir: str, widths: Iterable[int] = (4_096, 65_536, 1_048_576), threshold: int = PROMOTION_THRESHOLD
+) -> DataFrame:
+    """Promotions of the sketch against exact counts, one row per sketch width, to choose a width by."""
+    widths = sorted({int(width) for width in widths})
+    published = [
+        approx_promoted_values(spark, tables_dir, threshold=threshold, width=width).select(F.lit(width).alias("width"), "word") for width in widths
+    ]
+    counts = online_word_counts(spark, tables_dir).where(F.col("n") >= F.lit(int(threshold))).select("word", F.lit(1).alias("right"))
+    found = stream_union(*published).join(counts, "word", "left").groupBy("width").agg(F.count(F.lit(1)).alias("reported"), F.count("right").alias("hits"))
+    promoted = counts.agg(F.count(F.lit(1)).alias("promoted"))
+    sizes = spark.createDataFrame([(width,) for width in widths], "width int").crossJoin(F.broadcast(promoted))
+    reported, hits = (F.coalesce(F.col(name), F.lit(0)) for name in ("reported", "hits"))
+    return sizes.join(found, "width", "left").select(
+        "width",
+        "promoted",
+        reported.alias("reported"),
+        (F.col("promoted") - hits).alias("missed"),
+        (reported - hits).alias("false_promotions"),
+        F.when(reported > 0, (reported - hits) / reported).otherwise(F.lit(0.0)).alias("false_share"),
+    )
+
+
 # --- live test-word source ------------------------------------------------------------
 
 def random_word_rate_stream(
@@ -608,6 +713,27 @@ ONLINE_PROMOTION_FROM_COMMITS_SQL = f"""WITH {group_positions_cte_sql(ONLINE_GRO
 {_resume_values_cte_sql('online_input', ONLINE_TOPIC)}
 SELECT CAST(NULL AS VARCHAR) AS "key", value FROM resumed GROUP BY value HAVING count(*) >= 5"""
 
+ONLINE_PROMOTION_NEXT_DUMP_SQL = f"""WITH first AS (
+  SELECT "partition", "offset", any_value(value) AS value, true AS early FROM online_input
+  WHERE topic = 'online.input' GROUP BY "partition", "offset"),
+later AS (
+  SELECT "partition", "offset", any_value(value) AS value, false AS early FROM online_input_later
+  WHERE topic = 'online.input' GROUP BY "partition", "offset"),
+records AS (
+  SELECT * FROM first UNION ALL SELECT * FROM later ANTI JOIN first USING ("partition", "offset")),
+counts AS (
+  SELECT {_sql_decode('value')} AS value, count(*) FILTER (early) AS before, count(*) AS n
+  FROM records WHERE value IS NOT NULL GROUP BY 1)
+SELECT CAST(NULL AS VARCHAR) AS "key", value FROM counts WHERE before < 5 AND n >= 5"""
+
+_LIVE_PARTS_SQL = [
+    f"(WITH {group_positions_cte_sql(group, topic)},\n{_resume_values_cte_sql(table, topic)}\nSELECT value FROM resumed)"
+    for table, group, topic in MODEL_STREAMS
+]
+LIVE_MODEL_START_SQL = f"""SELECT unnest(string_split(value, ' ')) AS word FROM {_LIVE_PARTS_SQL[0]}
+UNION ALL SELECT value FROM {_LIVE_PARTS_SQL[1]} GROUP BY value HAVING count(*) >= 5
+UNION ALL SELECT value FROM {_LIVE_PARTS_SQL[2]}"""
+
 MODEL_LOG_FROM_COMMITS_SQL = f"""WITH {group_positions_cte_sql(MODEL_GROUP, MODEL_TOPIC)},
 {_resume_values_cte_sql('model_history', MODEL_TOPIC)}
 SELECT value AS word FROM resumed"""
@@ -616,17 +742,23 @@ __all__ = [
     "Deployment",
     "approx_promoted_values",
     "await_all",
+    "live_model_start",
     "model_log_collect",
     "model_log_from_commits",
     "offline_model_publish",
     "offline_resume_from_commits",
     "online_promotion_from_commits",
     "online_promotion_publish",
+    "online_promotion_next_dump",
     "random_word_rate_stream",
+    "run_for_a_time",
+    "sketch_promotion_accuracy",
+    "start_from_commits",
     "start_model_collector",
     "start_offline_publisher",
     "start_online_publisher",
     "start_counter",
+    "start_word_model",
     "start_promoter",
     "start_sketch_promoter",
     "promoted_records",
