@@ -121,15 +121,18 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[key]
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit, ``end_id`` last), in ascending order of id."""
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encoding(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[Batches], Batches]:
+    """Turns batches of (id, text) into batches of ``doc_id`` and ``ids``."""
     with open(tokenizer_path, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = spark.sparkContext.broadcast(file.read())
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for start, end in slices(batch.column(1), 8 << 20):
+            for start, end in slices(batch.column(1)):
                 part = batch.slice(start, end - start)
                 ids, at = encoder.encode(part.column(1))
                 ids = np.insert(ids, at[1:], np.uint32(end_id))
@@ -137,8 +140,18 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
                 column = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids)])
                 yield pa.record_batch([part.column(0), column.cast(pa.binary())], ["doc_id", "ids"])
 
+    return encode
+
+
+def _in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, "doc_id long, ids binary")
+    return rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit, ``end_id`` last), in ascending order of id."""
+    encode = _encoding(docs.sparkSession, tokenizer_path, end_id)
+    return _in_order(docs, id_col, text_col).mapInArrow(encode, "doc_id long, ids binary")
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
@@ -251,13 +264,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_ids: int) -> Iterator[tuple
         yield block()
 
 
-def write_tokens(tokens: DataFrame, path: str, first_rule: int, block_ids: int = 1 << 20) -> None:
-    """Write (``doc_id``, ``ids``) rows, whose partitions are in ascending order, as grammar blocks.
-
-    ``first_rule`` is above every token id. A null id is stored as -1.
-    """
+def _packing(first_rule: int, block_ids: int) -> Callable[[Batches], Batches]:
+    """Turns one shard's batches of ``doc_id`` and ``ids`` into grammar blocks."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         shard, start = TaskContext.get().partitionId(), 0
         for number, (doc_ids, ids, at) in enumerate(_blocks(batches, block_ids)):
             symbols, doc_at, rules, lengths = compress(ids, at, first_rule)
@@ -279,7 +289,23 @@ def write_tokens(tokens: DataFrame, path: str, first_rule: int, block_ids: int =
             yield pa.RecordBatch.from_pydict(row)
             start += len(ids)
 
-    tokens.select("doc_id", "ids").mapInArrow(pack, BLOCK_SCHEMA).write.parquet(path)
+    return pack
+
+
+def write_tokens(tokens: DataFrame, path: str, first_rule: int, block_ids: int = 1 << 20) -> None:
+    """Write (``doc_id``, ``ids``) rows, whose partitions are in ascending order, as grammar blocks.
+
+    ``first_rule`` is above every token id. A null id is stored as -1.
+    """
+    tokens.select("doc_id", "ids").mapInArrow(_packing(first_rule, block_ids), BLOCK_SCHEMA).write.parquet(path)
+
+
+def write_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int, path: str, first_rule: int, block_ids: int = 1 << 20, id_col: str = "doc_id", text_col: str = "text"
+) -> None:
+    """``encode_documents`` and ``write_tokens`` in one pass, so that ids go straight into their block."""
+    encode, pack = _encoding(docs.sparkSession, tokenizer_path, end_id), _packing(first_rule, block_ids)
+    _in_order(docs, id_col, text_col).mapInArrow(lambda batches: pack(encode(batches)), BLOCK_SCHEMA).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str, summarise: Callable[[np.ndarray], object], summary_type: str) -> DataFrame:
@@ -326,5 +352,5 @@ def document_token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = run_folder(spark, "token_grammar")
-    write_tokens(encode_documents(docs, tokenizer_path, end_id=1), path, first_rule=1 << 16)
+    write_documents(docs, tokenizer_path, end_id=1, path=path, first_rule=1 << 16)
     return read_tokens(spark, path, ids_checksum, "long").withColumnRenamed("summary", "ids_crc32")
