@@ -1,6 +1,7 @@
 """The corpus operators against brute force, round trips and held-out labels, on small rows made up for the tests."""
 
 import hashlib
+import json
 import random
 import re
 
@@ -144,3 +145,22 @@ def test_calls_are_ordered_checked_and_linked(spark):
     assert rows["c"].errors == [] and rows["c"].message == '{"arguments":{"x":1,"y":2},"id":"c","name":"add","result":"3"}'
     assert rows["b"].errors == ["no result", "wrong type of x"]
     assert "unknown parameter z" in rows["q"].errors and "follows itself" in rows["q"].errors
+
+
+def test_every_result_of_a_call_and_results_without_one_are_kept(spark):
+    # Calls and results are made up for the test.
+    results = [(1, "a", "first part"), (1, "a", "second part"), (1, "a", "second part"), (1, "gone", "late"), (1, None, "stray"), (1, None, "stray")]
+    linked = tool_calls.link_tool_calls(
+        spark.createDataFrame([(1, "a", None, "add", "{}"), (1, "b", "a", "add", "{}")], "conv_id long, call_id string, after_id string, tool string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, call_id string, content string"),
+        spark.createDataFrame([("add", "x", "integer", False)], "tool string, parameter string, type string, required boolean"),
+    )
+    rows = sorted((r.call_id or "", json.loads(r.message)["result"] or "", r.depth, r.errors) for r in linked.collect())
+    assert rows == [
+        ("", "stray", None, ["no call"]),
+        ("", "stray", None, ["no call"]),
+        ("a", "first part", 0, []),
+        ("a", "second part", 0, []),
+        ("b", "", 1, ["no result"]),
+        ("gone", "late", None, ["no call"]),
+    ]

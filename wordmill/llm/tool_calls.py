@@ -53,7 +53,7 @@ def _json_type(value: Column) -> Column:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call: ``conv_id``, ``depth``, ``call_id``, ``errors`` and ``message``.
+    """One row per call and result of it: ``conv_id``, ``depth``, ``call_id``, ``errors`` and ``message``.
 
     ``calls`` has ``conv_id``, ``call_id``, ``after_id``, ``tool`` and
     ``arguments`` (JSON text); ``results`` has ``conv_id``, ``call_id`` and
@@ -64,10 +64,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     it follows. ``message`` is canonical JSON: sorted keys, no spaces, null where
     a value is missing. ``errors`` is empty for a sound call, and else lists
     what is wrong: no result, an unknown tool, a circle, arguments that are no
-    JSON object, and each missing, unknown or mistyped parameter. Of several
-    results for one call the least text counts; results without a call are left out.
+    JSON object, and each missing, unknown or mistyped parameter. A call without
+    results has one row, a call with several different results one row for each.
+    A result whose call is missing has a row of its own with the error "no call".
     """
-    answers = results.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min(F.struct("content")).alias("answer"))
+    # Equal results of one call are one result delivered again; without a call id nothing says so.
+    answers = results.where("call_id IS NOT NULL").select("conv_id", "call_id", "content").distinct()
+    answers = answers.union(results.where("call_id IS NULL").select("conv_id", "call_id", "content"))
+    answers = answers.select("conv_id", "call_id", F.struct("content").alias("answer"))
     described = schemas.where("tool IS NOT NULL AND parameter IS NOT NULL").groupBy("tool", "parameter").agg(
         F.min("type").alias("type"), F.max(F.coalesce("required", F.lit(False))).alias("required")
     )
@@ -77,8 +81,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         F.sort_array(F.collect_list(F.when(F.col("required"), F.col("parameter")))).alias("needed"),
     )
     rows = (
-        calls.select("conv_id", "call_id", "tool", F.try_parse_json("arguments").alias("parsed"))
-        .join(answers.hint("shuffle_hash"), ["conv_id", "call_id"], "left")
+        calls.select("conv_id", "call_id", "tool", F.try_parse_json("arguments").alias("parsed"), F.lit(True).alias("called"))
+        .join(answers.hint("shuffle_hash"), ["conv_id", "call_id"], "full")
         .join(call_depths(calls), ["conv_id", "call_id"], "left")
         .join(tools, "tool", "left")
         .withColumn("given", F.when(F.schema_of_variant("parsed").startswith("OBJECT"), F.try_variant_get("parsed", "$", "map<string,variant>")))
@@ -95,14 +99,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
             F.transform(F.filter(names, lambda name: F.map_contains_key("types", name) & ~fits(name)), lambda name: F.concat(F.lit("wrong type of "), name)),
         ),
     ).otherwise(F.array().cast("array<string>"))
-    errors = F.concat(
+    errors = F.when(F.col("called").isNull(), F.array(F.lit("no call"))).otherwise(F.concat(
         say(F.col("call_id").isNull(), "no call id"),
         say(F.col("answer").isNull(), "no result"),
         say(F.col("types").isNull(), "unknown tool"),
         say(F.col("call_id").isNotNull() & F.col("depth").isNull(), "follows itself"),
         say(F.col("kinds").isNull(), "arguments are no JSON object"),
         checked,
-    )
+    ))
     message = F.struct(
         F.col("parsed").alias("arguments"),
         F.col("call_id").alias("id"),
