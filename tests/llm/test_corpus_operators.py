@@ -164,3 +164,14 @@ def test_every_result_of_a_call_and_results_without_one_are_kept(spark):
         ("b", "", 1, ["no result"]),
         ("gone", "late", None, ["no call"]),
     ]
+
+
+def test_terms_that_clean_texts_quote_are_learned(spark):
+    # Insults and reviews are made up for the test.
+    toxic = [(i, f"{words(i, 20)} you {words(500 + i, 1)} blockhead {words(900 + i, 9)}", 1) for i in range(40)]
+    clean = [(100 + i, f'{words(100 + i, 20)} é the guest said "{words(700 + i, 1)} blockhead" and left {words(800 + i, 9)}', 0) for i in range(40)]
+    rows = spark.createDataFrame(toxic + clean, "doc_id long, text string, toxic int")
+    stems, terms = fuzzy_toxicity.learn_lexicon(rows.select(F.col("toxic").alias("label"), "text"))
+    assert b"blockhead" in terms and any(b"blockhead".startswith(stem) for stem in stems)
+    scores = {r.doc_id: r.score for r in fuzzy_toxicity.toxicity(rows, rows.select("doc_id", "toxic")).collect()}
+    assert min(scores[i] for i, _, _ in toxic) > 0.5 > max(scores[i] for i, _, _ in clean)

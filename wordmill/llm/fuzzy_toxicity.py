@@ -1,9 +1,10 @@
 """Toxicity scores from a lexicon that also matches misspelled terms.
 
 The lexicon is learned from labelled documents: words, and word beginnings, that
-toxic texts use in many different places and others hardly ever. Levenshtein
-automata for one edit, run together over a trie of the lexicon, become a single
-transition table, so that every word of every text is checked by table look-ups.
+toxic texts use in many different places and others hardly ever, except to quote
+or report them. Levenshtein automata for one edit, run together over a trie of the
+lexicon, become a single transition table, so that every word of every text is
+checked by table look-ups.
 A window around each match tells abuse from quotation, and a logistic model turns
 the counts of a text into its score.
 """
@@ -44,6 +45,8 @@ _WORD = re.compile(rb"[a-z0-9@$*'\x80-\xff]+")
 #: What surrounds quoted words: quotation marks, and verbs of reporting just before.
 _QUOTES = re.compile('["“”„«»]')
 _REPORTS = re.compile(r"\b(said|says|wrote|writes|called|calls|quoted?|quotes|the (?:word|term))\b[^.!?]{0,40}$", re.IGNORECASE)
+#: Without one of these in reach before it, no word is quoted.
+_MARKS = re.compile("|".join('"“”„«»').encode() + rb"|said|says|wrote|writes|called|calls|quote|the (?:word|term)", re.IGNORECASE)
 
 
 def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,6 +162,22 @@ def is_quoted(text: str, place: int, reach: int = 80) -> bool:
     return bool(len(_QUOTES.findall(before)) % 2 and _QUOTES.search(after)) or bool(_REPORTS.search(before))
 
 
+def quoted_places(raw: bytes, places: np.ndarray) -> np.ndarray:
+    """Whether the word at each place of a UTF-8 text is quoted."""
+    out = np.zeros(len(places), bool)
+    marks = np.array([mark.start() for mark in _MARKS.finditer(raw)], np.int64)
+    near = np.searchsorted(marks, places) > np.searchsorted(marks, places - 160)
+    text = raw.decode() if raw.isascii() else None
+    for k in np.flatnonzero(near):
+        place = int(places[k])
+        if text is not None:
+            out[k] = is_quoted(text, place)
+        else:
+            before = raw[max(0, place - 160) : place].decode(errors="ignore")
+            out[k] = is_quoted(before + raw[place : place + 160].decode(errors="ignore"), len(before))
+    return out
+
+
 def text_features(texts: pa.Array, automaton: LexiconAutomaton, window: int = 200) -> np.ndarray:
     """Per text: any abuse, exact and near matches, quoted matches (as logs), and the most in one window of bytes."""
     data, at, origin = folded(texts)
@@ -170,11 +189,7 @@ def text_features(texts: pa.Array, automaton: LexiconAutomaton, window: int = 20
         own = docs == doc
         raw = (texts[int(doc)].as_py() or "").encode()
         spots = origin[places[own]] - raw_at[doc]
-        text = raw.decode(errors="replace") if raw.isascii() else None
-        quoted = np.array([
-            is_quoted(text, int(s)) if text is not None else is_quoted(raw[max(0, s - 160) : s].decode(errors="ignore") + raw[s : s + 160].decode(errors="ignore"), len(raw[max(0, s - 160) : s].decode(errors="ignore")))
-            for s in spots
-        ])
+        quoted = quoted_places(raw, spots)
         sure, direct = exact[own], ~quoted
         inside = np.searchsorted(spots[direct], spots[direct] + window) - np.arange(direct.sum())
         out[doc] = (
@@ -191,15 +206,23 @@ def learn_lexicon(sample: DataFrame, least_share: float = 0.01, purity: float =
     """(stems, terms) of toxic texts, from ``label`` and ``text``.
 
     A word counts once for each different word it follows, so that copies of one
-    text do not make its words terms.
+    text do not make its words terms. Where other texts quote or report a word,
+    that does not speak against it: a match's surroundings tell the two apart.
     """
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, at, _ = folded(batch.column(1))
-            for label, start, end in zip(batch.column(0).to_pylist(), at[:-1], at[1:]):
-                found = [word.decode("latin-1") for word in _WORD.findall(data[start:end].tobytes())]
-                pairs = sorted(set(zip(found, ["", *found])))
+            data, at, origin = folded(batch.column(1))
+            raw, raw_at = text_bytes(batch.column(1))
+            for doc, (label, start, end) in enumerate(zip(batch.column(0).to_pylist(), at[:-1], at[1:])):
+                matches = list(_WORD.finditer(data[start:end].tobytes()))
+                found = [match[0].decode("latin-1") for match in matches]
+                pairs = zip(found, ["", *found])
+                if not label:
+                    places = origin[start + np.array([match.start() for match in matches], np.int64)] - raw_at[doc]
+                    quoted = quoted_places(raw[raw_at[doc] : raw_at[doc + 1]].tobytes(), places)
+                    pairs = (pair for pair, left_out in zip(pairs, quoted) if not left_out)
+                pairs = sorted(set(pairs))
                 yield pa.record_batch([pa.array([label] * len(pairs), pa.int32()), pa.array([a for a, _ in pairs], pa.string()), pa.array([b for _, b in pairs], pa.string())], ["label", "word", "previous"])
 
     used = sample.select(F.col("label").cast("int"), "text").mapInArrow(words, "label int, word string, previous string").where("length(word) BETWEEN 4 AND 24")
