@@ -175,3 +175,16 @@ def test_terms_that_clean_texts_quote_are_learned(spark):
     assert b"blockhead" in terms and any(b"blockhead".startswith(stem) for stem in stems)
     scores = {r.doc_id: r.score for r in fuzzy_toxicity.toxicity(rows, rows.select("doc_id", "toxic")).collect()}
     assert min(scores[i] for i, _, _ in toxic) > 0.5 > max(scores[i] for i, _, _ in clean)
+
+
+def test_short_contexts_count_where_longer_ones_are_new(spark):
+    # Each "key" has its own next word; what stands before it is never seen twice.
+    rows = [(i, " ".join(f"n{i}x{j} m{i}x{j} key{j} value{j}" for j in range(30))) for i in range(20)]
+    # After "the", only the word before it tells what follows.
+    rows += [(100 + i, " ".join(f"{a} the {b}" for a, b in random.Random(i).choices([("eat", "bread"), ("drink", "milk")], k=60))) for i in range(20)]
+    scores = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), F.col("doc_id") % 4 != 1)
+    held_out = {r.doc_id: r for r in scores.collect() if r.doc_id % 4 == 1}
+    assert len(held_out) == 10
+    assert all(r.score > r.base_score + 30 for r in held_out.values())
+    # 60 choices between two, and hardly anything else, are left to guess.
+    assert all(held_out[i].score > -30 for i in held_out if i > 99)

@@ -1,20 +1,21 @@
 """Scores texts with a probabilistic suffix tree over words.
 
-A word's context is the shortest run of words before it that is not made of
-common words only (at most three). Contexts whose next words repeat more often
-than words in general do are the tree's states; the others say nothing that word
-frequencies don't. The next word's distribution in a state is smoothed with the
-word frequencies (Witten-Bell), and a word is scored in the longest state that
-its context reaches, else by its frequency.
+Every run of one to three words before a word is a context of it. A context is a
+state of the tree if its next words diverge from those of the context one word
+shorter: each of them, left out in turn, has to be likelier by the others, on the
+whole, than by the shorter context. A word is scored in the longest state before
+it, smoothed with the shorter ones and at last with word frequencies (Witten-Bell).
 
 The tree grows with the corpus, so it is never brought together. Blocks of
-documents ask for the counts of exactly the words and contexts they contain;
-parts of the tree, divided by a hash of the context, answer with packed arrays.
+documents ask for the counts of exactly the runs of words they contain; parts of
+the tree, divided by a hash of the run, answer with packed arrays. The same way,
+blocks then learn which of their contexts are states. Each run counts by itself,
+so a common context is no more work for a part than a rare one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +28,30 @@ from wordmill.llm.fitting import stored
 from wordmill.llm.words import mix, slices, word_hashes
 from wordmill.sources.storage import table_path
 
-#: A word is common if at least one token in so many is that word; there can't be more common words than this.
-COMMON = 4096
-
 #: Text in a block of documents.
 BLOCK_BYTES = 8 << 20
 
+#: Words in the longest context.
+DEPTH = 3
+
 _END, _START = np.uint64(1), np.uint64(2)
 _SALTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0, 0x082EFA98EC4E6C89], np.uint64)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with an end token after each text, and the n + 1 offsets."""
+    """Word hashes between a start and an end token for each text, and the n + 1 offsets."""
     words, ends = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
     # Hashing takes many times the memory of its text, so it goes a little at a time.
     for start, end in slices(texts, 1 << 20):
         some, at = word_hashes(texts[start:end])
-        words.append(np.insert(some, at[1:], _END))
-        ends.append(ends[-1][-1] + at[1:] + np.arange(1, len(at)))
+        rows = np.arange(len(at) - 1)
+        both = np.empty(len(some) + 2 * len(rows), np.uint64)
+        inside = np.ones(len(both), bool)
+        for marks, mark in ((at[:-1] + 2 * rows, _START), (at[1:] + 2 * rows + 1, _END)):
+            both[marks], inside[marks] = mark, False
+        both[inside] = some
+        words.append(both)
+        ends.append(ends[-1][-1] + at[1:] + 2 * (rows + 1))
     return np.concatenate(words), np.concatenate(ends)
 
 
@@ -58,69 +65,66 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def contexts(words: np.ndarray, at: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The hash of each word's context: a word before it, and up to two more as long as all are common."""
-    table = np.zeros(1 << 20, bool)
-    table[(common >> np.uint64(44)).astype(np.int64)] = True
-    place = np.arange(len(words), dtype=np.int32) - np.repeat(at[:-1], np.diff(at)).astype(np.int32)
-    found, which = np.zeros(len(words), np.uint64), np.arange(len(words), dtype=np.int32)
-    for k, salt in enumerate(_SALTS[:3], start=1):
-        before = np.where(place[which] >= k, words[which - k], _START)
-        found[which] = mix(found[which] + (before ^ salt))
-        which = which[table[(before >> np.uint64(44)).astype(np.int32)]]
-    return found
-
-
-def _order(keys: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """The order by key, then by following word."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    again = np.zeros(len(keys), bool)
-    again[1:] = keys[1:] == keys[:-1]
-    tied = again.copy()
-    tied[:-1] |= again[1:]
-    run = np.cumsum(~again)[tied].astype(np.uint64)
-    order[tied] = order[tied][np.argsort((run << np.uint64(32)) | following[order[tied]])]
-    return order
-
-
-class Events:
-    """What a block asks the tree for: its distinct words, and its distinct (context, next word) pairs."""
-
-    def __init__(self, texts: pa.Array, learned: np.ndarray, common: np.ndarray):
+class Runs:
+    """The distinct runs of up to four words in a block, and how often its learned texts have them."""
+
+    def __init__(self, texts: pa.Array, learned: np.ndarray):
         words, self.at = tokens(texts)
-        # A word's own count is asked for as a context with the single next word 0.
-        keys = np.concatenate([contexts(words, self.at, common), mix(words ^ _SALTS[3])])
-        following = np.concatenate([(words >> np.uint64(20)).astype(np.uint32) | np.uint32(1), np.zeros(len(words), np.uint32)])
-        order = _order(keys, following)
-        keys, following = keys[order], following[order]
-        fresh = np.ones(len(keys), bool)
-        fresh[1:] = (keys[1:] != keys[:-1]) | (following[1:] != following[:-1])
-        self.entry = np.empty(len(keys), np.int32)
-        self.entry[order] = np.cumsum(fresh) - 1
-        self.keys, self.following = keys[fresh], following[fresh]
-        taught = np.repeat(learned, np.diff(self.at))
-        self.counts = np.bincount(self.entry[np.concatenate([taught, taught])], minlength=len(self.keys)).astype(np.uint32)
-
-
-def _asked(rows: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, part in _blocks(batches):
-            events = Events(part.column(2), part.column(1).to_numpy(zero_copy_only=False), common)
-            bounds = np.searchsorted(events.keys, (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64))
-            cuts = [0, *bounds.tolist(), len(events.keys)]
-            packed = []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                keys = events.keys[a:b]
-                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if b > a else np.empty(0, np.int64)
-                runs = np.diff(np.append(first, b - a)).astype(np.uint32)
-                # Keys ascend, so their differences are short.
-                steps = np.diff(keys[first], prepend=np.uint64(0))
-                packed.append(tuple(map(planes, (steps, runs, events.following[a:b], events.counts[a:b]))))
-            columns = [pa.array(values, pa.binary()) for values in zip(*packed)]
-            yield pa.record_batch([pa.array([block] * parts, pa.int64()), pa.array(range(parts), pa.int32()), *columns], ["block", "part", "keys", "runs", "following", "counts"])
-
-    return rows.mapInArrow(ask, "block long, part int, keys binary, runs binary, following binary, counts binary")
+        self.place = np.arange(len(words)) - np.repeat(self.at[:-1], np.diff(self.at))
+        self.taught = np.repeat(learned, np.diff(self.at))
+        hashes, found = np.zeros(len(words), np.uint64), []
+        for k, salt in enumerate(_SALTS[: DEPTH + 1]):
+            hashes = mix(hashes + (np.roll(words, k) ^ salt))
+            # 56 bits tell runs apart as well, and take a byte less of disk.
+            found.append(hashes[self.place >= k] & ~np.uint64(255))
+        self.keys, entries = np.unique(np.concatenate(found), return_inverse=True)
+        #: For each length and each word that ends a run: the run's number, or -1 where the text begins later.
+        self.entry = np.full((DEPTH + 1, len(words)), -1, np.int32)
+        self.counts, start = np.zeros(len(self.keys), np.uint32), 0
+        for k, own in enumerate(found):
+            inside = self.place >= k
+            self.entry[k, inside] = entries[start : start + len(own)]
+            start += len(own)
+            self.counts += np.bincount(self.entry[k, inside & self.taught], minlength=len(self.keys)).astype(np.uint32)
+
+    def contexts(self, seen: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Words whose context of ``k`` words was learned at least twice, and the contexts' numbers.
+
+        What followed a context only once can't be told from chance, so it is no state.
+        """
+        at = np.flatnonzero(self.place >= k)
+        context = self.entry[k - 1, at - 1]
+        often = seen[context] > 1
+        return at[often], context[often]
+
+    def asked_contexts(self, seen: np.ndarray) -> np.ndarray:
+        """The numbers of all such contexts, ascending."""
+        used = np.zeros(len(self.keys), bool)
+        for k in range(1, DEPTH + 1):
+            used[self.contexts(seen, k)[1]] = True
+        return np.flatnonzero(used)
+
+    def evidence(self, seen: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+        """This block's share in each context's divergence and in its number of different next words."""
+        gain, kinds = np.zeros(len(self.keys)), np.zeros(len(self.keys))
+        for k in range(1, DEPTH + 1):
+            at, context = self.contexts(seen, k)
+            taught = self.taught[at]
+            at, context = at[taught], context[taught]
+            here = seen[self.entry[k, at]].astype(float)
+            shorter = seen[self.entry[k - 1, at]] / (seen[self.entry[k - 2, at - 1]].astype(float) if k > 1 else total)
+            gain += np.bincount(context, np.log((here - 1 + shorter) / (seen[context] * shorter)), len(gain))
+            kinds += np.bincount(context, 1 / here, len(kinds))
+        return gain, kinds
+
+
+def _split(block: int, parts: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """Ascending keys and their values, packed for each part of the tree."""
+    bounds = np.searchsorted(keys, (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64))
+    cuts = [0, *bounds.tolist(), len(keys)]
+    # Keys ascend, so their differences are short.
+    packed = [[planes(np.diff(keys[a:b], prepend=np.uint64(0))), *(planes(value[a:b]) for value in values)] for a, b in zip(cuts[:-1], cuts[1:])]
+    return pa.record_batch([pa.array([block] * parts, pa.int64()), pa.array(range(parts), pa.int32()), pa.array(packed, pa.list_(pa.binary()))], ["block", "part", "asked"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -132,58 +136,37 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
             number += 1
 
 
-def _answers(asked: DataFrame, repeats: float) -> DataFrame:
-    """For each asked entry: its training count, and its context's count and number of different next words.
-
-    The latter two are 0 for contexts that are no states: those whose next words
-    are not alike more often than random words are (``repeats``), by a margin of
-    three standard deviations.
-    """
+def _answers(asked: DataFrame, kinds: list[type], answer: Callable[..., np.ndarray]) -> DataFrame:
+    """``answer`` to each asked key, from the sums over all blocks of the values sent with it."""
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, last = [], None
         for batch in batches:
-            for k in range(batch.num_rows):
-                part = batch.column("part")[k].as_py()
-                if rows and rows[-1][1] != part:
-                    yield from answer_part(rows)
+            for block, part, asked in zip(*(column.to_pylist() for column in batch.columns)):
+                if rows and last != part:
+                    yield from answer_part(rows, last)
                     rows = []
-                read = lambda name, kind: from_planes(batch.column(name)[k].as_py(), kind)
-                keys = np.repeat(np.cumsum(read("keys", np.uint64)), read("runs", np.uint32))
-                rows.append((batch.column("block")[k].as_py(), part, keys, read("following", np.uint32), read("counts", np.uint32)))
+                last = part
+                rows.append((block, np.cumsum(from_planes(asked[0], np.uint64)), *map(from_planes, asked[1:], kinds)))
         if rows:
-            yield from answer_part(rows)
-
-    def answer_part(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        keys, following, counts = (np.concatenate([row[i] for row in rows]) for i in (2, 3, 4))
-        order = _order(keys, following)
-        keys, following = keys[order], following[order]
-        new_key = np.ones(len(keys), bool)
-        new_key[1:] = keys[1:] != keys[:-1]
-        new_pair = new_key.copy()
-        new_pair[1:] |= following[1:] != following[:-1]
-        pair, key = np.cumsum(new_pair) - 1, np.cumsum(new_key) - 1
-        seen = np.bincount(pair, weights=counts[order], minlength=0)
-        context = key[new_pair]
-        total, kinds = np.bincount(context, weights=seen), np.bincount(context, weights=seen > 0)
-        alike = np.bincount(context, weights=seen * (seen - 1) / 2)
-        expected = repeats * total * (total - 1) / 2
-        is_state = alike > expected + 3 * np.sqrt(expected)
-        found = np.zeros((3, len(keys)), np.uint32)
-        found[:, order] = seen[pair], np.where(is_state, total, 0)[key], np.where(is_state, kinds, 0)[key]
+            yield from answer_part(rows, last)
+
+    def answer_part(rows: list[tuple], part: int) -> Iterator[pa.RecordBatch]:
+        keys, entry = np.unique(np.concatenate([row[1] for row in rows]), return_inverse=True)
+        found = answer(*(np.bincount(entry, np.concatenate([row[i] for row in rows]), len(keys)) for i in range(2, len(kinds) + 2)))
         start = 0
-        for block, part, own, _, _ in rows:
-            values = found[:, start : start + len(own)]
+        for block, own, *_ in rows:
+            values = found[entry[start : start + len(own)]].astype(np.uint32)
             start += len(own)
-            yield pa.record_batch([pa.array([block]), pa.array([part], pa.int32()), pa.array([planes(values.ravel())], pa.binary())], ["block", "part", "found"])
+            yield pa.record_batch([pa.array([block]), pa.array([part], pa.int32()), pa.array([planes(values)], pa.binary())], ["block", "part", "found"])
 
-    # Sorted, so that a task holds one part at a time.
-    return asked.repartition("part").sortWithinPartitions("part").mapInArrow(answer, "block long, part int, found binary")
+    # Sorted, so that a task holds one part at a time and adds up in the same order each time.
+    return asked.repartition("part").sortWithinPartitions("part", "block").mapInArrow(answer_all, "block long, part int, found binary")
 
 
-def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[bytes]]]:
-    """The packed documents of each block, with the answers to it."""
-    documents, answers = None, []
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, list[bytes]]]:
+    """The number and the packed documents of each block, with the answers to it."""
+    block, documents, answers = None, None, []
     for batch in batches:
         for k in range(batch.num_rows):
             data = batch.column(2)[k].as_py()
@@ -191,10 +174,10 @@ def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[b
                 answers.append(data)
                 continue
             if answers:
-                yield documents, answers
-            documents, answers = data, []
+                yield block, documents, answers
+            block, documents, answers = batch.column(0)[k].as_py(), data, []
     if answers:
-        yield documents, answers
+        yield block, documents, answers
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,19 +189,23 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     consists of its end. ``base_score`` uses word frequencies only.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(learn_from, F.lit(False)).alias("learned"), F.col(text_col).alias("text"))
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ask_schema = "block long, part int, asked array<binary>"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in _blocks(batches):
             words, at = tokens(part.column(2))
-            taught = np.repeat(part.column(1).to_numpy(zero_copy_only=False), np.diff(at))
+            taught = np.repeat(part.column(1).to_numpy(zero_copy_only=False), np.diff(at)) & (words != _START)
             word, n = np.unique(words[taught], return_counts=True)
             yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    counts = stored(rows.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "suffix_tree")
-    total, distinct, squares = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.pow(F.col("n").cast("double"), 2)), F.lit(0.0))).first()
-    common = np.array([row.word for row in counts.where(F.col("n") * COMMON >= total).collect()], np.int64).view(np.uint64)
-    common = np.unique(np.append(common, [_START, _END]).astype(np.uint64))
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+
+    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, part in _blocks(batches):
+            runs = Runs(part.column(2), part.column(1).to_numpy(zero_copy_only=False))
+            yield _split(block, parts, runs.keys, runs.counts)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, part in _blocks(batches):
@@ -227,28 +214,50 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                 out.write_batch(part)
             yield pa.record_batch([pa.array([block]), pa.array([-1], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "part", "found"])
 
+    def opened(documents: bytes, answers: list[bytes]) -> tuple[pa.RecordBatch, Runs, np.ndarray]:
+        part = pa.ipc.open_stream(documents).read_next_batch()
+        runs = Runs(part.column(2), part.column(1).to_numpy(zero_copy_only=False))
+        seen = np.concatenate([from_planes(answer, np.uint32) for answer in answers])
+        if len(seen) != len(runs.keys):
+            raise RuntimeError("the documents changed between two reads; write them to a table first")
+        return part, runs, seen
+
+    def ask_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, documents, answers in _answered(batches):
+            _, runs, seen = opened(documents, answers)
+            asked = runs.asked_contexts(seen)
+            gain, kinds = runs.evidence(seen, total)
+            yield _split(block, parts, runs.keys[asked], gain[asked].astype(np.float32), kinds[asked].astype(np.float32))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents, answers in _answered(batches):
-            part = pa.ipc.open_stream(documents).read_next_batch()
-            events = Events(part.column(2), part.column(1).to_numpy(zero_copy_only=False), common)
-            found = np.concatenate([from_planes(answer, np.uint32).reshape(3, -1) for answer in answers], axis=1)
-            if found.shape[1] != len(events.keys):
-                raise RuntimeError("the documents changed between two reads; write them to a table first")
-            n = int(events.at[-1])
-            known = found[0][events.entry[n:]]
+        for _, documents, answers in _answered(batches):
+            part, runs, seen = opened(documents, answers[:parts])
+            kinds = np.zeros(len(seen), np.uint32)
+            kinds[runs.asked_contexts(seen)] = np.concatenate([from_planes(answer, np.uint32) for answer in answers[parts:]])
+            known = seen[runs.entry[0]]
             by_frequency = (known + 0.5) / (total + 0.5 * (distinct + 1))
-            seen, context, kinds = (counts[events.entry[:n]] for counts in found)
-            in_state = (seen + kinds * by_frequency) / np.maximum(context.astype(float) + kinds, 1)
-            best = np.where(context > 0, in_state, by_frequency)
-            sums = [np.add.reduceat(values, events.at[:-1]) for values in (np.log10(by_frequency), np.log10(best), (known > 0).astype(np.int64))]
-            size = np.diff(events.at)
+            best = by_frequency.copy()
+            for k in range(1, DEPTH + 1):
+                at, context = runs.contexts(seen, k)
+                state = kinds[context] > 0
+                at, context = at[state], context[state]
+                best[at] = (seen[runs.entry[k, at]] + kinds[context] * best[at]) / (seen[context].astype(float) + kinds[context])
+            scored = runs.place > 0
+            sums = [np.add.reduceat(np.where(scored, values, 0), runs.at[:-1]) for values in (np.log10(by_frequency), np.log10(best), (known > 0).astype(np.int64))]
+            size = np.diff(runs.at) - 1
             columns = [part.column(0), pa.array(size), pa.array(sums[2]), pa.array(np.full(len(size), total)), pa.array(sums[0]), pa.array(sums[1])]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    answers = _answers(_asked(rows, common, parts), squares / max(total, 1) ** 2)
-    # Sorted, so that a task holds one block at a time, its documents before the answers to it.
-    blocks = rows.mapInArrow(pack, "block long, part int, found binary").union(answers).repartition("block").sortWithinPartitions("block", "part")
-    return blocks.mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    def by_block(*answers: DataFrame) -> DataFrame:
+        together = rows.mapInArrow(pack, "block long, part int, found binary")
+        for number, some in enumerate(answers):
+            together = together.union(some.withColumn("part", F.col("part") + number * parts))
+        # Sorted, so that a task holds one block at a time, its documents before the answers to it.
+        return together.repartition("block").sortWithinPartitions("block", "part")
+
+    seen = stored(_answers(rows.mapInArrow(ask_counts, ask_schema), [np.uint32], lambda n: n), "suffix_tree")
+    states = _answers(by_block(seen).mapInArrow(ask_states, ask_schema), [np.float32, np.float32], lambda gain, kinds: np.where(gain > 1e-3, np.rint(kinds), 0))
+    return by_block(seen, states).mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
