@@ -2,13 +2,15 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from wordmill.llm import hash_tree, token_alignment
+from wordmill.llm import hash_tree, ranked_search, token_alignment
 
 DOCS = "doc_id long, text string, shard string, slot int, a_ids string"
 
@@ -131,3 +133,47 @@ def test_null_and_repeated_rows_are_placed_and_written(spark, tmp_path):
     hash_tree.write_shards(docs, hash_tree.even_tree(), str(tmp_path / "shards"), files=2)
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert sorted(map(str, written.select("document.*").collect())) == sorted(map(str, docs.collect()))
+
+
+TERM = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def plain_search(docs, items, count):
+    """Scores every document for every item."""
+    held = [(doc_id, collections.Counter(TERM.findall((text or "").translate(LOWER)))) for doc_id, text in docs]
+    n_documents, n_words = sum(bool(own) for _, own in held), sum(own.total() for _, own in held)
+    holders = collections.Counter(term for _, own in held for term in own)
+    rows = []
+    for item_id, text in items:
+        terms = TERM.findall((text or "").translate(LOWER))
+        scores = []
+        for doc_id, own in held:
+            length = 25 + 75 * own.total() * n_documents // max(n_words, 1)
+            weight = lambda term: math.floor(1000 * math.log((2 * n_documents + 2) / (2 * holders[term] + 1)))
+            score = sum(weight(term) * (10**9 * own[term] // (1000 * own[term] + 8 * length)) for term in terms)
+            if score:
+                scores.append((-score, doc_id is not None, doc_id or 0, doc_id))
+        rows += [(item_id, rank, doc_id, -score) for rank, (score, _, _, doc_id) in enumerate(sorted(scores)[:count], 1)]
+    return rows
+
+
+def test_search_equals_scoring_every_document(spark, tmp_path, monkeypatch):
+    rng = random.Random(7)
+    text = lambda n, k: " ".join(f"{rng.choice(['W', 'é', 'x-'])}{int(rng.paretovariate(0.6)) % 300 + 40 * k}" for _ in range(n))
+    docs = [(i, text(rng.randrange(1, 80), i % 5)) for i in range(1_500)]
+    docs += [(None, docs[3][1]), (3, docs[3][1]), (2_000, None), (2_001, ""), (2_002, "- . -"), (2_003, "w1 " * 20_000), *((3_000 + i, docs[8][1]) for i in range(40))]
+    items = [(1, docs[3][1]), (2, docs[8][1]), (2, docs[8][1]), (3, None), (4, "unheard"), (5, "W1 w1 w2"), *((10 + i, text(30, i % 5)) for i in range(20))]
+    table = spark.createDataFrame([(i, t, "clash", 1, None) for i, t in docs], DOCS).repartition(3)
+    ranked_search.write_index(table, str(tmp_path / "index"))
+    index = spark.read.schema(ranked_search.INDEX_SCHEMA).parquet(str(tmp_path / "index"))
+    monkeypatch.setattr(ranked_search, "QUERY_BYTES", 900)
+    found = ranked_search.search_index(spark.createDataFrame(items, "item_id long, text string"), index, 7)
+    order = lambda row: tuple(-1 if value is None else value for value in row)
+    assert sorted(map(tuple, found.collect()), key=order) == sorted(plain_search(docs, items, 7), key=order)
+
+
+def test_search_in_an_empty_table(spark, tmp_path):
+    ranked_search.write_index(spark.createDataFrame([], DOCS), str(tmp_path / "index"))
+    index = spark.read.schema(ranked_search.INDEX_SCHEMA).parquet(str(tmp_path / "index"))
+    assert ranked_search.search_index(spark.createDataFrame([(1, "a")], "item_id long, text string"), index).count() == 0

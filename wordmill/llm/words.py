@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once; larger batches are cut so that memory stays bounded.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -22,7 +22,7 @@ _GRAM_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 _bytes = np.arange(256)
 _lowered = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes)
-_is_space = (_bytes == 32) | ((_bytes >= 9) & (_bytes <= 13))
+_in_word = ~((_bytes == 32) | ((_bytes >= 9) & (_bytes <= 13)))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -82,12 +82,15 @@ def slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[in
         start = end
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the n + 1 offsets of each text's words among them."""
+def word_hashes(texts: pa.Array, in_word: np.ndarray = _in_word) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the n + 1 offsets of each text's words among them.
+
+    ``in_word`` tells for each of the 256 bytes whether words may hold it.
+    """
     data, at = text_bytes(texts)
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(at), np.int64)
-    solid = ~_is_space[data]
+    solid = in_word[data]
     edge = np.empty(len(data) + 1, bool)
     edge[1:-1] = solid[1:] != solid[:-1]
     edge[0] = edge[-1] = True
