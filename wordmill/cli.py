@@ -26,7 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordmill.plans import batches, consumers, dumps, feeds, model, online
+from wordmill.plans import batches, consumers, dumps, feeds, findings, model, online
 from wordmill.sources.tables import write_snapshot
 from wordmill.streaming import hourly, jobs
 from wordmill.streaming.kafka import start_kafka_pipeline
@@ -54,7 +54,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_distinct_values": online.approx_distinct_values,
     "approx_heavy_hitters": online.approx_heavy_hitters,
     "approx_count_quantiles": online.approx_count_quantiles,
+    "value_bursts": findings.value_bursts,
+    "misspelled_candidates": findings.misspelled_candidates,
+    "word_list_mentions": findings.word_list_mentions,
     # Dump audits.
+    "dump_differences": findings.dump_differences,
     "record_decode": dumps.record_decode,
     "duplicate_offset_records": dumps.duplicate_offset_records,
     "partition_offset_summary": dumps.partition_offset_summary,
