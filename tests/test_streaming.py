@@ -397,6 +397,28 @@ def test_next_dump_publishes_nothing_twice(spark, sf01, tmp_path):
     assert read_published(spark, Deployment(base).writer(ONLINE_WRITER)).count() == published
 
 
+@pytest.mark.parametrize("folders", [False, True])
+def test_next_dump_keeps_to_what_the_first_dump_held(spark, tmp_path, folders):
+    from wordmill.schemas import RECORD_SCHEMA
+    from wordmill.streaming.jobs import online_promotion_next_dump
+
+    def write(name, values):
+        now = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+        rows = [("online.input", 0, offset, now, 0, None, value) for offset, value in values]
+        path = tmp_path / "tables" / f"{name}.parquet"
+        path.parent.mkdir(exist_ok=True)
+        if folders:
+            spark.createDataFrame(rows, RECORD_SCHEMA).repartition(2).write.parquet(str(path))
+        else:
+            pq.write_table(spark.createDataFrame(rows, RECORD_SCHEMA).toArrow(), path)
+
+    # Offset 4 is null in the first dump, so "x" stays at four records; "y" reaches five, "z" did before.
+    write("online_input", [*((k, b"x") for k in range(4)), (4, None), *((k, b"y") for k in range(5, 8)), *((k, b"z") for k in range(8, 13))])
+    write("online_input_later", [(4, b"x"), (7, b"y"), (13, b"y"), (14, b"y"), (15, b"z"), (16, None)])
+    published = online_promotion_next_dump(spark, str(tmp_path / "tables"), str(tmp_path / "deploy"))
+    assert [tuple(row) for row in published.collect()] == [(None, "y")]
+
+
 def test_sketch_accuracy_never_misses_and_keeps_its_error(spark, sf01):
     from wordmill.plans.online import online_word_counts
     from wordmill.streaming.jobs import sketch_promotion_accuracy

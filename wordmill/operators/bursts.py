@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import HOUR_MICROS, utc_floor
-from wordmill.operators.sizing import broadcast_if_small
 
 _PATH = "struct<gain double, usual long, runs array<struct<first_hour timestamp, last_hour timestamp, n long>>>"
 _STATE = f"struct<calm {_PATH}, burst {_PATH}, hour_no long, reached long>"
@@ -41,13 +40,21 @@ def bursts(records: DataFrame, strength: float = 10.0) -> DataFrame:
     per = records.groupBy(F.col("value").alias("word"), utc_floor("timestamp", HOUR_MICROS).alias("hour")).agg(F.count(F.lit(1)).alias("r"))
     in_order = Window.orderBy("hour")
     hours = per.groupBy("hour").agg(F.sum("r").alias("d"))
-    # One row per hour; a window over all of them is small.
-    hours = hours.select("hour", "d", F.row_number().over(in_order).cast("long").alias("hour_no"), F.sum("d").over(in_order).alias("upto"))
-    total, n_hours = (hours.select(column).scalar() for column in (F.sum("d"), F.count(F.lit(1))))
+    # One row per hour of the records' time span: small enough for one window, and for every executor.
+    hours = hours.select(
+        "hour",
+        "d",
+        F.row_number().over(in_order).cast("long").alias("hour_no"),
+        F.sum("d").over(in_order).alias("upto"),
+        F.sum("d").over(Window.partitionBy()).alias("total"),
+        F.count("d").over(Window.partitionBy()).alias("n_hours"),
+    )
     own = F.struct("hour_no", "hour", "d", "upto", "r")
-    series = per.join(broadcast_if_small(hours), "hour").groupBy("word").agg(F.sum("r").alias("n"), F.array_sort(F.collect_list(own)).alias("hours"))
-    series = series.withColumn("entry", F.log(n_hours.cast("double"))).withColumn(
-        "against", F.log1p((strength - 1) * F.col("n") / total)
+    series = per.join(F.broadcast(hours), "hour").groupBy("word").agg(
+        F.sum("r").alias("n"), F.max("total").alias("total"), F.max("n_hours").alias("n_hours"), F.array_sort(F.collect_list(own)).alias("hours")
+    )
+    series = series.withColumn("entry", F.log(F.col("n_hours").cast("double"))).withColumn(
+        "against", F.log1p((strength - 1) * F.col("n") / F.col("total"))
     )
 
     def step(state: Column, hour: Column) -> Column:

@@ -19,6 +19,7 @@ from wordmill.sources.topics import (
     read_records,
     read_topic_folder,
     read_vocabulary,
+    stream_dump,
     stream_records,
     to_topic_records,
     topic_folder_sink,
@@ -41,6 +42,7 @@ __all__ = [
     "read_vocabulary",
     "run_folder",
     "storage_root",
+    "stream_dump",
     "stream_records",
     "table_path",
     "to_topic_records",

@@ -47,12 +47,22 @@ def stream_records(
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if is_directory(spark, path):
+    if path.endswith("/*") or is_directory(spark, path):
         return reader.parquet(path)
     folder, name = _split_file(path)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def stream_dump(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a finished topic dump whose checkpoint can go on with a dump in another folder.
+
+    A plain folder path would tie the checkpoint to that folder; a pattern for
+    the files in it does not. Folders that a streaming sink writes need
+    ``stream_records``, which heeds the sink's commit log.
+    """
+    return stream_records(spark, f"{path}/*" if is_directory(spark, path) else path, max_files_per_trigger)
+
+
 def writer_folders(spark: SparkSession, topic_dir: str) -> list[str]:
     """Writer subfolders of a file-backed topic that hold committed output."""
     found = []

@@ -33,13 +33,15 @@ from wordmill.schemas import MODEL_TOPIC, OFFLINE_TOPIC, ONLINE_TOPIC, PROMOTION
 
 def topic_payloads(records: DataFrame, topic: str, dedupe: bool | str = "ranges") -> DataFrame:
     """Non-null payloads of exactly ``topic``, one per record, decoded: (partition, offset, value)."""
-    kept = records.where((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull()).select(
-        "partition", "offset", "value"
-    )
+    kept = records.where(F.col("topic") == F.lit(topic)).select("partition", "offset", "value")
+    # Null payloads go last on a stream: their offsets count as seen, whatever a later copy holds.
+    if not kept.isStreaming:
+        kept = kept.where(F.col("value").isNotNull())
     if dedupe == "ranges" and kept.isStreaming:
         kept = drop_seen_offsets(kept, ("partition",))
     elif dedupe:
         kept = distinct_records(kept, ("partition", "offset"))
+    kept = kept.where(F.col("value").isNotNull())
     return kept.withColumn("value", decode_utf8("value"))
 
 

@@ -56,7 +56,7 @@ from wordmill.schemas import (
 )
 from wordmill.sources.storage import list_children, make_dirs, run_folder, table_path
 from wordmill.sources.tables import append_changes, compact_changes, read_merged, read_snapshot, write_snapshot
-from wordmill.sources.topics import read_records, stream_records, topic_folder_sink
+from wordmill.sources.topics import read_records, stream_dump, stream_records, topic_folder_sink
 from wordmill.streaming.flows import model_log_entries, offline_tokens, online_promotions, topic_payloads
 
 DRAIN = {"availableNow": True}
@@ -262,7 +262,7 @@ def read_model_log(spark: SparkSession, dep: Deployment) -> DataFrame:
 # --- jobs over a tables folder ----------------------------------------------------
 
 def _dump_stream(spark: SparkSession, tables_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_records(spark, table_path(tables_dir, table), max_files_per_trigger)
+    return stream_dump(spark, table_path(tables_dir, table), max_files_per_trigger)
 
 
 def _published_streams(spark: SparkSession, dep: Deployment) -> list[DataFrame]:
