@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 import random
 import re
 
@@ -92,6 +93,32 @@ def test_grammar_gives_back_ids_from_any_place():
     assert (grammar.ids_between(symbols[doc_at[3] :], 500, 777) == ids[7_500:7_777]).all()
 
 
+def test_no_frequent_pair_is_left_in_a_grammar():
+    rng = np.random.default_rng(4)
+    passages = [rng.integers(1, 9_000, 90) for _ in range(30)]
+    parts = [passages[k] for k in rng.integers(0, 30, 900)] + [np.full(5_000, 7)]
+    ids = np.concatenate(parts).astype(np.uint32)
+    at = np.concatenate([[0, 0], np.cumsum([len(part) for part in parts])])
+    symbols, doc_at, rules, lengths = token_grammar.compress(ids, at, 10_000)
+    inside = np.setdiff1d(np.arange(len(symbols) - 1), doc_at[1:] - 1)
+    assert np.unique(np.stack([symbols[inside], symbols[inside + 1]]), axis=1, return_counts=True)[1].max(initial=0) < 16
+    assert (token_grammar.Grammar(rules, lengths, 10_000).expand(symbols) == ids).all() and len(symbols) < 1_200
+
+
+def test_token_ids_equal_those_of_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    rng = random.Random(1)
+    pieces = [*"aB cD,.!?'s\n\t <|>é1²Å漢🙂\x01\x00\x1c\x85", "\u0130", "\u0307", "\u0915\u093c", "\u0958", "<|EndOfText|>", "<|endoftext|>", "'LL"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(30))) for _ in range(5_000)] + ["BELGES\u0130, ANKARA", "\u0958, x", None]
+    ids, at = token_grammar.WordEncoder(tokenizer_json).encode(pa.array(texts))
+    plain = Tokenizer.from_str(tokenizer_json)
+    for k, text in enumerate(texts):
+        assert ids[at[k] : at[k + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_archives_are_read_back_whole(spark, tmp_path):
     rows = [(1, "http://a/\r\nX: y", "same"), (2, None, "same"), (3, "http://b", None), (4, "http://c", "é" * 99_999)]
     folder = str(tmp_path / "archives")
@@ -100,6 +127,14 @@ def test_archives_are_read_back_whole(spark, tmp_path):
     assert found == {1: (4, "revisit", 2), 2: (4, "response", None), 3: (0, "response", None), 4: (199_998, "response", None)}
 
 
+def test_repeated_pages_have_a_record_each(spark, tmp_path):
+    rows = [(1, "a", "same"), (1, "a", "same"), (1, "a", "other"), (2, "b", "same"), (2, "b", "same"), (None, None, "same")]
+    folder = str(tmp_path / "archives")
+    warc_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, payload string"), folder)
+    found = sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to or 0) for r in warc_archive.read_archives(spark, folder).collect())
+    assert found == [(0, 4, "response", 0), (1, 4, "revisit", 2), (1, 4, "revisit", 2), (1, 5, "response", 0), (2, 4, "response", 0), (2, 4, "response", 0)]
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = words(8, 30)
     parts = item.split()

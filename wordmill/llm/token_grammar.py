@@ -2,7 +2,7 @@
 
 Documents are ordered by id and cut into blocks of about a million ids. In each
 block, frequent pairs of neighbouring symbols are replaced by a new symbol, round
-after round. A block stores its rules, the number of ids that each rule expands
+after round, until no pair is frequent. A block stores its rules, the number of ids that each rule expands
 to, and each document's place in the shortened sequence; no rule spans two
 documents. Finding a position inside a document only adds up expansion lengths.
 
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordmill.llm.words import slices
+from wordmill.llm.worker import kept
 from wordmill.sources.storage import run_folder, table_path
 
 BLOCK_SCHEMA = (
@@ -36,9 +37,12 @@ BLOCK_SCHEMA = (
 )
 
 #: Words whose ids a worker remembers; beyond it the memory starts anew.
-WORD_MEMORY = 1_000_000
+WORD_MEMORY = 400_000
 
-#: Size of the table that counts pairs, as a power of two.
+#: Text encoded at once.
+ENCODED_BYTES = 1 << 20
+
+#: Largest size of the table that counts pairs, as a power of two.
 SLOT_BITS = 20
 
 #: Stands between words that are encoded together; a word that holds it is encoded alone.
@@ -89,9 +93,12 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the n + 1 offsets of each text's ids."""
-        # Such a mark after a letter or digit always begins a word of its own.
-        lowered = pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), r"([\p{L}\p{N}])([,.!?;:%&#$*])", r"\1 \2")
-        words = pc.ascii_split_whitespace(lowered)
+        texts = texts.fill_null("")
+        # Lower case makes fewer distinct words, but special tokens are recognised by their own spelling.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        # Such a mark after an ASCII letter or digit always begins a word of its own. Other letters may
+        # fall apart into letter and accent, and the accent then belongs to the mark.
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z0-9])([,.!?;:%&#$*])", r"\1 \2"))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) + len(distinct) > WORD_MEMORY:
@@ -111,16 +118,6 @@ class WordEncoder:
         return self._ids[take].astype(np.uint32), ends[word_at].astype(np.int64)
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(tokenizer_json)
-    return _encoders[key]
-
-
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -130,9 +127,9 @@ def _encoding(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable
         shared = spark.sparkContext.broadcast(file.read())
 
     def encode(batches: Batches) -> Batches:
-        encoder = _encoder(shared.value)
+        encoder = kept(("word encoder", hash(shared.value)), lambda: WordEncoder(shared.value))
         for batch in batches:
-            for start, end in slices(batch.column(1)):
+            for start, end in slices(batch.column(1), ENCODED_BYTES):
                 part = batch.slice(start, end - start)
                 ids, at = encoder.encode(part.column(1))
                 ids = np.insert(ids, at[1:], np.uint32(end_id))
@@ -154,56 +151,63 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
     return _in_order(docs, id_col, text_col).mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _slot(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
-
-
-def compress(ids: np.ndarray, at: np.ndarray, first_rule: int, rounds: int = 6, least: int = 16) -> tuple:
+def compress(ids: np.ndarray, at: np.ndarray, first_rule: int, least: int = 16) -> tuple:
     """Re-Pair over one block: (symbols, at, rules, lengths); ``at`` has each document's offsets.
 
-    Each round counts all neighbouring pairs. Wherever two pairs seen at least
-    ``least`` times overlap, the more frequent one is replaced.
+    Each round replaces pairs seen at least ``least`` times; where two of them
+    overlap, the more frequent one. It ends when no such pair is left. Only pairs
+    that may be frequent are counted again: those that were, and those beside a
+    replaced one. The counts of all others can only fall.
     """
     symbols, at = ids.astype(np.int64), at.copy()
     rules, lengths = [np.empty((0, 2), np.int64)], np.ones(0, np.int64)
-    next_rule = first_rule
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        pairs = (symbols[:-1] << 32) | symbols[1:]
-        last = at[1:-1] - 1
-        inside = np.ones(len(pairs), bool)
-        inside[last[(last >= 0) & (last < len(pairs))]] = False
+    next_rule, factor = first_rule, 0x9E3779B97F4A7C15
+    #: Places whose pair with the next symbol may be frequent.
+    eligible = np.ones(len(symbols), bool)
+    while True:
+        eligible[at[1:][at[1:] > 0] - 1] = False
+        places = np.flatnonzero(eligible)
+        if not len(places):
+            return symbols, at, np.concatenate(rules), lengths
+        pairs = (symbols[places] << 32) | symbols[places + 1]
         # Each pair has a slot by its hash. Of pairs with the same slot one counts; the others wait a round.
-        slot = _slot(pairs)
-        holder = np.zeros(1 << SLOT_BITS, np.int64)
+        bits = min(SLOT_BITS, len(places).bit_length())
+        slot = ((pairs.view(np.uint64) * np.uint64(factor)) >> np.uint64(64 - bits)).view(np.int64)
+        factor = factor * 0xD6E8FEB86659FD93 % (1 << 64)
+        holder = np.zeros(1 << bits, np.int64)
         holder[slot] = pairs
-        slot[~inside | (holder[slot] != pairs)] = 1 << SLOT_BITS
-        counts = np.bincount(slot, minlength=(1 << SLOT_BITS) + 1)[:-1]
+        counted = holder[slot] == pairs
+        counts = np.bincount(slot[counted], minlength=1 << bits)
         frequent = np.flatnonzero(counts >= least)
-        if not len(frequent):
-            break
         frequent = frequent[np.argsort(counts[frequent], kind="stable")]
         found = holder[frequent]
-        rank = np.zeros((1 << SLOT_BITS) + 1, np.int32)
+        rank = np.zeros(1 << bits, np.int32)
         rank[frequent] = np.arange(1, len(frequent) + 1)
-        weight = rank[slot]
-        before, after = np.concatenate([rank[-1:], weight[:-1]]), np.concatenate([weight[1:], rank[-1:]])
-        chosen = np.flatnonzero((weight > before) & (weight >= after))
-        place = weight[chosen] - 1
+        weight = np.where(counted, rank[slot], 0)
+        eligible[places] = ~counted | (weight > 0)
+        before, after = np.zeros_like(weight), np.zeros_like(weight)
+        beside = places[1:] == places[:-1] + 1
+        before[1:][beside], after[:-1][beside] = weight[:-1][beside], weight[1:][beside]
+        # In a run of one repeated symbol every other pair is replaced.
+        number = np.arange(len(places))
+        odd = (number - np.maximum.accumulate(np.where(weight != before, number, 0))) & 1
+        best = np.flatnonzero((weight > 0) & (odd == 0) & (weight >= before) & (weight >= after))
+        if not len(best):
+            continue
+        chosen, place = places[best], weight[best] - 1
         used = np.flatnonzero(np.bincount(place, minlength=len(found)))
-        number = np.zeros(len(found), np.int64)
-        number[used] = np.arange(next_rule, next_rule + len(used))
-        symbols[chosen] = number[place]
+        names = np.zeros(len(found), np.int64)
+        names[used] = np.arange(next_rule, next_rule + len(used))
+        symbols[chosen] = names[place]
+        eligible[chosen], eligible[np.maximum(chosen - 1, 0)] = True, True
         keep = np.ones(len(symbols), bool)
         keep[chosen + 1] = False
-        symbols, at = symbols[keep], at - np.searchsorted(chosen + 1, at)
+        symbols, eligible, at = symbols[keep], eligible[keep], at - np.searchsorted(chosen + 1, at)
         made = np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], axis=1)
         of = lambda symbol: np.where(symbol < first_rule, 1, np.append(lengths, 1)[np.maximum(symbol - first_rule, 0).clip(0, len(lengths))])
         lengths = np.concatenate([lengths, of(made[:, 0]) + of(made[:, 1])])
         rules.append(made)
         next_rule += len(made)
-    return symbols, at, np.concatenate(rules), lengths
 
 
 class Grammar:

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.sources.storage import make_dirs, run_folder, table_path
@@ -131,16 +131,20 @@ def read_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             yield fields, block
 
 
+def _digest() -> Column:
+    return F.sha1(F.coalesce(F.col("payload"), F.lit("")).cast("binary"))
+
+
 def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose payload another page with a larger id has too.
+    """``page_id``, ``digest`` and ``refers_to`` of payloads that another page with a larger id has too.
 
-    Payloads under ``least_bytes`` are left out. Only digests are shuffled here.
+    Each page and digest has one row, however often the page is repeated. Payloads under ``least_bytes`` are left out. Only digests are shuffled here.
     """
     digests = pages.where(F.coalesce(F.octet_length("payload"), F.lit(0)) >= least_bytes).select(
-        "page_id", F.sha1(F.coalesce(F.col("payload"), F.lit("")).cast("binary")).alias("digest")
+        "page_id", _digest().alias("digest")
     )
     repeated = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(repeated, "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    return digests.join(repeated, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, date: str | None = None, least_bytes: int = 0, file_bytes: int = FILE_BYTES) -> None:
@@ -172,7 +176,8 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None, least
             system.move(unfinished, f"{root}/{name}")
             yield pa.record_batch([pa.array([name]), pa.array([len(content)], pa.int64())], ["file", "size"])
 
-    rows = pages.select("page_id", "url", "payload").join(revisits(pages, least_bytes), "page_id", "left")
+    rows = pages.select("page_id", "url", "payload", _digest().alias("digest")).join(revisits(pages, least_bytes), ["page_id", "digest"], "left")
+    rows = rows.select("page_id", "url", "payload", "refers_to")
     # A fixed order within partitions makes a repeated task cut its files at the same records.
     rows = rows.repartition("page_id").sortWithinPartitions("page_id", "url")
     rows.mapInArrow(write, "file string, size long").write.parquet(f"{folder}/_files")
