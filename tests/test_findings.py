@@ -11,12 +11,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, sql_rows
+from conftest import duck, rows_of, sql_rows
 from wordmill.functions.duckdb_text import duckdb_decode
 from wordmill.operators.bursts import bursts
 from wordmill.operators.differences import record_differences
 from wordmill.operators.mentions import entry_mentions
 from wordmill.operators.near_values import one_edit_pairs
+from wordmill.operators.phrases import phrases
 from wordmill.plans import findings, online
 from wordmill.schemas import RECORD_SCHEMA
 
@@ -162,3 +163,52 @@ def test_differences_of_the_online_dumps(spark, odd):
     tables = [con.sql(f"SELECT DISTINCT * FROM {name}").fetchall() for name in ("online_input", "online_input_later")]
     order = ("topic", "partition", "first_offset", "last_offset", "only_first", "only_later", "changed")
     assert sorted(map(tuple, findings.dump_differences(spark, odd).select(*order).collect())) == plain_differences(*tables)
+
+
+def test_phrases_equal_a_direct_calculation(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice(["new york", "new", "york", "a", "b", "", "c"]) for _ in range(rng.randrange(9))) for _ in range(300)] + [None, "", " "]
+    pairs = [pair for text in texts if text is not None for pair in itertools.pairwise(text.split(" "))]
+    counts, total = collections.Counter(pairs), len(pairs)
+    expected = {}
+    for (first, second), n in counts.items():
+        a, b = sum(pair[0] == first for pair in pairs), sum(pair[1] == second for pair in pairs)
+        cells = [(n, a * b), (a - n, a * (total - b)), (b - n, (total - a) * b), (total - a - b + n, (total - a) * (total - b))]
+        score = 2 * sum(o * math.log(o / (e / total)) for o, e in cells if o)
+        if n >= 2 and n > a * b / total and score >= 10.83:
+            expected[first, second] = n, pytest.approx(score)
+    got = {(r.first_word, r.second_word): (r.n, r.score) for r in phrases(spark.createDataFrame([(text,) for text in texts], "value string")).collect()}
+    assert got == expected and ("new", "york") in got
+
+
+@pytest.mark.parametrize("name", ["offline_phrases", "late_records_by_watermark"])
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_findings_match_reference_sql(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    sql = getattr(findings, f"{name.upper()}_SQL")
+    assert rows_of(getattr(findings, name)(spark, folder)) == sql_rows(duck(folder), sql)
+
+
+def test_a_longer_delay_never_drops_more(spark, sf01):
+    dropped = [findings.late_records_by_watermark(spark, sf01, delay).agg(F.sum("dropped")).first()[0] for delay in (0, 3_600, 14_400, 10**9)]
+    assert dropped == sorted(dropped, reverse=True) and dropped[0] > dropped[2] and dropped[-1] == 0
+
+
+def test_distinct_values_of_ranges_come_from_stored_summaries(spark, sf01, tmp_path):
+    rows = duck(sf01).sql(f"""SELECT DISTINCT epoch("timestamp")::BIGINT // 3600, {duckdb_decode('value')} FROM online_input
+        WHERE topic = 'online.input' AND value IS NOT NULL""").fetchall()
+    by_hour = collections.defaultdict(set)
+    for hour, value in rows:
+        by_hour[hour].add(value)
+    table = str(tmp_path / "hours")
+    got = findings.distinct_values_for_hours(spark, sf01, table=table).select(F.unix_seconds("range_start"), F.unix_seconds("range_end"), "distinct_estimate").collect()
+    assert len(got) == len(by_hour)
+    for start, end, estimate in got:
+        exact = len(set().union(*(by_hour[hour] for hour in range(start // 3600, end // 3600) if hour in by_hour)))
+        assert end - start == 24 * 3600 and abs(estimate - exact) <= 0.05 * exact
+    # A later question needs no records any more.
+    week = spark.createDataFrame([(MONDAY, MONDAY + dt.timedelta(days=7))], "range_start timestamp, range_end timestamp")
+    (answer,) = findings.distinct_values_for_hours(spark, str(tmp_path / "no records"), week, table).collect()
+    first = int(MONDAY.timestamp()) // 3600
+    exact = len(set().union(*(values for hour, values in by_hour.items() if first <= hour < first + 168)))
+    assert abs(answer.distinct_estimate - exact) <= 0.05 * exact

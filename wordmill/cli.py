@@ -57,8 +57,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "value_bursts": findings.value_bursts,
     "misspelled_candidates": findings.misspelled_candidates,
     "word_list_mentions": findings.word_list_mentions,
+    "offline_phrases": findings.offline_phrases,
+    "distinct_values_for_hours": findings.distinct_values_for_hours,
     # Dump audits.
     "dump_differences": findings.dump_differences,
+    "late_records_by_watermark": findings.late_records_by_watermark,
     "record_decode": dumps.record_decode,
     "duplicate_offset_records": dumps.duplicate_offset_records,
     "partition_offset_summary": dumps.partition_offset_summary,
