@@ -305,8 +305,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it is linked with.
 
     A text under five words is one shingle; a text without words has none and
-    stands alone. Rows with a null id are compared like others but never name a
-    component with another id in it.
+    stands alone. A row with a null id belongs to the component of documents with
+    the same set, and is not compared with others; it never names a component with
+    another id in it.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     named = stored(_named_sets(docs), "near_duplicates")
@@ -320,11 +321,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
             for start, end in slices(batch.column(1)):
                 part = batch.slice(start, end - start)
                 shingles, at = shingle_sets(part.column(1))
+                # An id that is repeated with another text must not lend that text its set's name.
+                own = pa.array(set_names(shingles, at) == part.column(0).to_numpy())
                 doc = np.repeat(np.arange(len(part)), np.diff(at))
                 bins = doc * BINS + (shingles & np.uint64(BINS - 1)).astype(np.int64)
                 counts = np.minimum(np.bincount(bins, minlength=len(part) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
                 blobs = pa.array([shingles[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
-                yield pa.record_batch([part.column(0), pa.array(np.diff(at)), blobs, pa.array([row.tobytes() for row in counts], pa.binary())], ["node", "n_shingles", "shingles", "counts"])
+                yield pa.record_batch([part.column(0), pa.array(np.diff(at)), blobs, pa.array([row.tobytes() for row in counts], pa.binary())], ["node", "n_shingles", "shingles", "counts"]).filter(own)
 
     texts = docs.join(carriers, "doc_id")
     sets = stored(texts.select("node", "text").mapInArrow(whole, "node long, n_shingles long, shingles binary, counts binary"), "near_duplicates")
