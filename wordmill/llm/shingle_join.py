@@ -42,6 +42,10 @@ PERCENT = 80
 SIGNATURES_AT_ONCE = 1 << 21
 PARTS = 4
 
+#: Bytes of a shingle's hash that move when two sets are compared. Of two sets with ``m`` shingles
+#: each, about ``m**2 / 2**40`` different ones then look equal: one in 7 million pairs with 400 shingles.
+MOVED_BYTES = 5
+
 #: Coarse counts per set, for the bound on how much two sets differ.
 BINS = 256
 
@@ -66,6 +70,17 @@ def set_names(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (mix((total[at[1:]] - total[at[:-1]]) ^ np.diff(at).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The first ``MOVED_BYTES`` bytes of each hash."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :MOVED_BYTES].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    hashes = np.zeros((len(data) // MOVED_BYTES, 8), np.uint8)
+    hashes[:, :MOVED_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, MOVED_BYTES)
+    return hashes.view(">u8").ravel().astype(np.uint64)
+
+
 def size_bands(largest: int, percent: int = PERCENT) -> np.ndarray:
     """First size of each band. A set and one similar to it are in the same band or in neighbouring ones."""
     starts = [1]
@@ -207,7 +222,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
+                x, y = unpacked(left.as_buffer()), unpacked(right.as_buffer())
                 both = np.sort(np.concatenate([x, y]))
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
@@ -326,7 +341,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
                 doc = np.repeat(np.arange(len(part)), np.diff(at))
                 bins = doc * BINS + (shingles & np.uint64(BINS - 1)).astype(np.int64)
                 counts = np.minimum(np.bincount(bins, minlength=len(part) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
-                blobs = pa.array([shingles[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
+                blobs = pa.array([packed(shingles[a:b]) for a, b in zip(at[:-1], at[1:])], pa.binary())
                 yield pa.record_batch([part.column(0), pa.array(np.diff(at)), blobs, pa.array([row.tobytes() for row in counts], pa.binary())], ["node", "n_shingles", "shingles", "counts"]).filter(own)
 
     texts = docs.join(carriers, "doc_id")
