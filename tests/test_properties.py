@@ -70,20 +70,6 @@ def test_offset_ranges_match_a_set(batches):
         assert all(lo[i + 1] > hi[i] + 1 for i in range(len(lo) - 1))
 
 
-@settings(max_examples=12, deadline=None)
-@given(
-    st.lists(st.sampled_from(["hot", "warm", "a", "b", "c", "d", "e", "f", "g", "h", "i", "j"]), min_size=1, max_size=300),
-    st.integers(min_value=1, max_value=5),
-)
-def test_frequent_candidates_never_miss(spark, values, partitions):
-    from wordmill.operators.sketches import frequent_candidates
-
-    df = spark.createDataFrame([(v,) for v in values], "value string").repartition(partitions)
-    got = {r.value for r in frequent_candidates(df, "value", counters=12, min_share=0.1).collect()}
-    counts = collections.Counter(values)
-    assert {v for v, n in counts.items() if n >= 0.1 * len(values)} <= got
-
-
 @settings(max_examples=12, deadline=None)
 @given(st.lists(st.sampled_from(["x", "y", "z", "w", "v", "u", ""]), min_size=1, max_size=200), st.integers(1, 64))
 def test_count_min_never_undercounts(spark, values, width):

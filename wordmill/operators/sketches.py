@@ -1,69 +1,15 @@
-"""Bounded-memory summaries: frequent items (Misra-Gries) and a count-min sketch.
+"""A count-min sketch: bounded-memory counts of values.
 
-Both are built per partition or per hash cell and merged by Spark aggregates,
-so no partition, task or the driver ever holds more than the summary size.
+It is built per hash cell and merged by Spark aggregates, so no partition, task or
+the driver ever holds more than its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = counts = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            vc = pc.value_counts(batch.column(0))
-            fresh_keys, fresh_counts = vc.field("values"), pc.cast(vc.field("counts"), pa.int64())
-            if keys is not None:
-                merged = (
-                    pa.table(
-                        {"value": pa.concat_arrays([keys, fresh_keys]), "n": pa.concat_arrays([counts, fresh_counts])}
-                    )
-                    .group_by("value")
-                    .aggregate([("n", "sum")])
-                )
-                fresh_keys, fresh_counts = merged["value"].combine_chunks(), merged["n_sum"].combine_chunks()
-            keys, counts = fresh_keys, fresh_counts
-            if len(counts) > counters:
-                # Subtract the (counters+1)-th largest count from all; keep positives.
-                arr = counts.to_numpy()
-                cut = np.partition(arr, len(arr) - counters - 1)[len(arr) - counters - 1]
-                keep = arr > cut
-                keys, counts = keys.filter(pa.array(keep)), pa.array(arr[keep] - cut, pa.int64())
-        if keys is not None and len(keys):
-            yield pa.RecordBatch.from_arrays([keys.cast(pa.string()), counts], names=["value", "n"])
-
-    return summarize
-
-
-def frequent_candidates(df: DataFrame, col: str, counters: int = 2000, min_share: float = 0.01) -> DataFrame:
-    """Values that may hold at least ``min_share`` of the rows of ``df[col]``.
-
-    Each partition keeps a Misra-Gries summary of ``counters`` slots, which
-    undercounts any value by at most N_p / (counters + 1). Summed over
-    partitions, every value with share >= min_share keeps an estimate of at
-    least (min_share - 1 / (counters + 1)) * N, the cut used here, so none is
-    missed; at most 1 / (min_share - 1 / (counters + 1)) values pass it.
-    """
-    if min_share <= 1.0 / (counters + 1):
-        raise ValueError("counters must exceed 1 / min_share")
-    values = df.select(F.col(col).alias("value")).where(F.col("value").isNotNull())
-    total = values.select(F.count(F.lit(1))).scalar()
-    summaries = values.mapInArrow(_misra_gries(int(counters)), "value string, n long")
-    merged = summaries.groupBy("value").agg(F.sum("n").alias("n_lower"))
-    cut = (F.lit(float(min_share)) - F.lit(1.0 / (counters + 1))) * total
-    return merged.where(F.col("n_lower") >= cut).select("value")
-
-
 def count_min_cells(df: DataFrame, col: str, depth: int = 4, width: int = 1 << 20) -> DataFrame:
     """Count-min sketch of ``df[col]`` as a table of (row, cell, n): depth x width cells at most."""
     hashed = df.select(F.posexplode(F.array(*[F.xxhash64(F.lit(i), F.col(col)) for i in range(depth)])).alias("row", "h"))
