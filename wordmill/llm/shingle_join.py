@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from wordmill.llm.components import components
 from wordmill.llm.fitting import stored
+from wordmill.llm.suffix_tree import from_planes, planes
 from wordmill.llm.words import grams, mix, slices, word_hashes
 from wordmill.sources.storage import table_path
 
@@ -148,11 +149,13 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
         def dealt() -> pa.RecordBatch:
             value, node = np.concatenate(values), np.concatenate(nodes)
             part = (value >> np.uint64(32)) % np.uint64(parts)
-            order = np.argsort(part.astype(np.uint16 if parts < 1 << 16 else np.uint64), kind="stable")
+            order = np.lexsort((value, part))
             value, node = value[order], node[order]
             cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-            blob = lambda array: pa.array([array[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-            return pa.record_batch([pa.array(np.arange(parts, dtype=np.int32)), blob(value), blob(node)], ["part", "signatures", "nodes"])
+            # In ascending order only short differences move. 56 bits suffice, since sets that meet are compared.
+            steps = [planes(np.diff(value[a:b] >> np.uint64(8), prepend=np.uint64(0))) for a, b in zip(cuts[:-1], cuts[1:])]
+            names = [node[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+            return pa.record_batch([pa.array(np.arange(parts, dtype=np.int32)), pa.array(steps, pa.binary()), pa.array(names, pa.binary())], ["part", "signatures", "nodes"])
 
         for batch in batches:
             for start, end in slices(batch.column(0)):
@@ -171,7 +174,7 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for batch in batches:
-            values += [np.frombuffer(blob.as_buffer(), np.uint64) for blob in batch.column(1) if len(blob.as_buffer())]
+            values += [np.cumsum(from_planes(blob.as_buffer(), np.uint64)) for blob in batch.column(1)]
             nodes += [np.frombuffer(blob.as_buffer(), np.int64) for blob in batch.column(2) if len(blob.as_buffer())]
         value, node = np.concatenate(values), np.concatenate(nodes)
         del values, nodes
