@@ -177,9 +177,8 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None, least
             yield pa.record_batch([pa.array([name]), pa.array([len(content)], pa.int64())], ["file", "size"])
 
     rows = pages.select("page_id", "url", "payload", _digest().alias("digest")).join(revisits(pages, least_bytes), ["page_id", "digest"], "left")
-    rows = rows.select("page_id", "url", "payload", "refers_to")
     # A fixed order within partitions makes a repeated task cut its files at the same records.
-    rows = rows.repartition("page_id").sortWithinPartitions("page_id", "url")
+    rows = rows.sortWithinPartitions("page_id", "url", "digest").select("page_id", "url", "payload", "refers_to")
     rows.mapInArrow(write, "file string, size long").write.parquet(f"{folder}/_files")
 
 
