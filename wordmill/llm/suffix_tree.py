@@ -7,10 +7,12 @@ whole, than by the shorter context. A word is scored in the longest state before
 it, smoothed with the shorter ones and at last with word frequencies (Witten-Bell).
 
 The tree grows with the corpus, so it is never brought together. Blocks of
-documents ask for the counts of exactly the runs of words they contain; parts of
-the tree, divided by a hash of the run, answer with packed arrays. The same way,
-blocks then learn which of their contexts are states. Each run counts by itself,
-so a common context is no more work for a part than a rare one.
+documents ask for the counts of the runs of words they contain; parts of the tree,
+divided by a hash of the run, answer with packed arrays. Blocks ask for single words
+and pairs first. Longer runs follow only where every pair in their context was
+learned twice, since a context learned once is no state. The same way, blocks then
+learn which of their contexts are states. Each run counts by itself, so a common
+context is no more work for a part than a rare one.
 """
 
 from __future__ import annotations
@@ -31,11 +33,8 @@ from wordmill.sources.storage import table_path
 #: Text in a block of documents.
 BLOCK_BYTES = 8 << 20
 
-#: Words in the longest context.
-DEPTH = 3
-
 _END, _START = np.uint64(1), np.uint64(2)
-_SALTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0, 0x082EFA98EC4E6C89], np.uint64)
+_SALT = 0x9E3779B97F4A7C15
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,26 +65,52 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
 
 
 class Runs:
-    """The distinct runs of up to four words in a block, and how often its learned texts have them."""
+    """The distinct runs of words in a block, and how often its learned texts have them.
+
+    Runs are numbered as they are asked for: single words and pairs at once, longer
+    ones by ``lengthen``. Arrays with a value for each run end with one more, 0, for
+    all runs that are not asked for.
+    """
 
-    def __init__(self, texts: pa.Array, learned: np.ndarray):
-        words, self.at = tokens(texts)
-        self.place = np.arange(len(words)) - np.repeat(self.at[:-1], np.diff(self.at))
+    def __init__(self, texts: pa.Array, learned: np.ndarray, depth: int):
+        self.depth = depth
+        self.words, self.at = tokens(texts)
+        self.place = np.arange(len(self.words)) - np.repeat(self.at[:-1], np.diff(self.at))
         self.taught = np.repeat(learned, np.diff(self.at))
-        hashes, found = np.zeros(len(words), np.uint64), []
-        for k, salt in enumerate(_SALTS[: DEPTH + 1]):
-            hashes = mix(hashes + (np.roll(words, k) ^ salt))
+        self.hashes = np.zeros(len(self.words), np.uint64)
+        self.keys = np.empty(0, np.uint64)
+        #: For each length and each word that ends a run: the run's number, or -1.
+        self.entry = np.full((depth + 1, len(self.words)), -1, np.int32)
+        self.short = self._number({k: self.place >= k for k in range(min(depth, 1) + 1)})
+
+    def _number(self, wanted: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending keys and the counts of the runs of ``k`` words and one more that end where ``wanted[k]`` says."""
+        found = []
+        for k, ends in wanted.items():
+            self.hashes = mix(self.hashes + (np.roll(self.words, k) ^ np.uint64(_SALT * (k + 1) % (1 << 64))))
             # 56 bits tell runs apart as well, and take a byte less of disk.
-            found.append(hashes[self.place >= k] & ~np.uint64(255))
-        self.keys, entries = np.unique(np.concatenate(found), return_inverse=True)
-        #: For each length and each word that ends a run: the run's number, or -1 where the text begins later.
-        self.entry = np.full((DEPTH + 1, len(words)), -1, np.int32)
-        self.counts, start = np.zeros(len(self.keys), np.uint32), 0
-        for k, own in enumerate(found):
-            inside = self.place >= k
-            self.entry[k, inside] = entries[start : start + len(own)]
+            found.append(self.hashes[ends] & ~np.uint64(255))
+        keys, numbers = np.unique(np.concatenate(found), return_inverse=True) if found else (self.keys[:0], None)
+        counts, start = np.zeros(len(keys), np.uint32), 0
+        for ends, own in zip(wanted.values(), found):
+            some = numbers[start : start + len(own)]
+            start += len(own)
+            counts += np.bincount(some[self.taught[ends]], minlength=len(keys)).astype(np.uint32)
+        start = 0
+        for (k, ends), own in zip(wanted.items(), found):
+            self.entry[k, ends] = numbers[start : start + len(own)] + len(self.keys)
             start += len(own)
-            self.counts += np.bincount(self.entry[k, inside & self.taught], minlength=len(self.keys)).astype(np.uint32)
+        self.keys = np.concatenate([self.keys, keys])
+        return keys, counts
+
+    def lengthen(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and counts of the longer runs whose context can have been learned twice, by the counts of pairs."""
+        wanted, ends = {}, np.ones(len(self.words), bool)
+        often = seen[self.entry[min(self.depth, 1)]] > 1
+        for k in range(2, self.depth + 1):
+            ends = ends & (self.place >= k) & np.roll(often, k - 1)
+            wanted[k] = ends
+        return self._number(wanted)
 
     def contexts(self, seen: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Words whose context of ``k`` words was learned at least twice, and the contexts' numbers.
@@ -98,16 +123,17 @@ class Runs:
         return at[often], context[often]
 
     def asked_contexts(self, seen: np.ndarray) -> np.ndarray:
-        """The numbers of all such contexts, ascending."""
+        """The numbers of all such contexts, by ascending key."""
         used = np.zeros(len(self.keys), bool)
-        for k in range(1, DEPTH + 1):
+        for k in range(1, self.depth + 1):
             used[self.contexts(seen, k)[1]] = True
-        return np.flatnonzero(used)
+        asked = np.flatnonzero(used)
+        return asked[np.argsort(self.keys[asked])]
 
     def evidence(self, seen: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
         """This block's share in each context's divergence and in its number of different next words."""
         gain, kinds = np.zeros(len(self.keys)), np.zeros(len(self.keys))
-        for k in range(1, DEPTH + 1):
+        for k in range(1, self.depth + 1):
             at, context = self.contexts(seen, k)
             taught = self.taught[at]
             at, context = at[taught], context[taught]
@@ -180,13 +206,14 @@ def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, l
         yield block, documents, answers
 
 
-def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = 3) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     The tree is learned from rows where ``learn_from`` holds (null counts as
     false). ``docs`` has to give the same rows in the same partitions when read
     again, as tables in files do. Scores are log10 probabilities; an empty text
-    consists of its end. ``base_score`` uses word frequencies only.
+    consists of its end. ``base_score`` uses word frequencies only. ``depth`` is
+    the number of words in the longest contexts; with 0, both scores are equal.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(learn_from, F.lit(False)).alias("learned"), F.col(text_col).alias("text"))
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -202,10 +229,9 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     counts = rows.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, part in _blocks(batches):
-            runs = Runs(part.column(2), part.column(1).to_numpy(zero_copy_only=False))
-            yield _split(block, parts, runs.keys, runs.counts)
+            yield _split(block, parts, *Runs(part.column(2), part.column(1).to_numpy(zero_copy_only=False), depth).short)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, part in _blocks(batches):
@@ -214,30 +240,43 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                 out.write_batch(part)
             yield pa.record_batch([pa.array([block]), pa.array([-1], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "part", "found"])
 
-    def opened(documents: bytes, answers: list[bytes]) -> tuple[pa.RecordBatch, Runs, np.ndarray]:
+    def opened(documents: bytes, answers: list[bytes]) -> tuple[pa.RecordBatch, Runs, list[np.ndarray]]:
+        """Documents, their single words and pairs, and the answers to each time that the block asked."""
         part = pa.ipc.open_stream(documents).read_next_batch()
-        runs = Runs(part.column(2), part.column(1).to_numpy(zero_copy_only=False))
-        seen = np.concatenate([from_planes(answer, np.uint32) for answer in answers])
-        if len(seen) != len(runs.keys):
+        runs = Runs(part.column(2), part.column(1).to_numpy(zero_copy_only=False), depth)
+        found = [np.concatenate([from_planes(answer, np.uint32) for answer in answers[k : k + parts]]) for k in range(0, len(answers), parts)]
+        if len(found[0]) != len(runs.keys):
             raise RuntimeError("the documents changed between two reads; write them to a table first")
-        return part, runs, seen
+        return part, runs, found
+
+    def with_longer(runs: Runs, found: list[np.ndarray]) -> np.ndarray:
+        """The counts of all runs, after ``runs`` has numbered the longer ones."""
+        runs.lengthen(np.append(found[0], np.uint32(0)))
+        return np.concatenate([*found[:2], np.zeros(1, np.uint32)])
+
+    def ask_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, documents, answers in _answered(batches):
+            _, runs, found = opened(documents, answers)
+            yield _split(block, parts, *runs.lengthen(np.append(found[0], np.uint32(0))))
 
     def ask_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, documents, answers in _answered(batches):
-            _, runs, seen = opened(documents, answers)
+            _, runs, found = opened(documents, answers)
+            seen = with_longer(runs, found)
             asked = runs.asked_contexts(seen)
             gain, kinds = runs.evidence(seen, total)
             yield _split(block, parts, runs.keys[asked], gain[asked].astype(np.float32), kinds[asked].astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, documents, answers in _answered(batches):
-            part, runs, seen = opened(documents, answers[:parts])
+            part, runs, found = opened(documents, answers)
+            seen = with_longer(runs, found)
             kinds = np.zeros(len(seen), np.uint32)
-            kinds[runs.asked_contexts(seen)] = np.concatenate([from_planes(answer, np.uint32) for answer in answers[parts:]])
+            kinds[runs.asked_contexts(seen)] = found[2]
             known = seen[runs.entry[0]]
             by_frequency = (known + 0.5) / (total + 0.5 * (distinct + 1))
             best = by_frequency.copy()
-            for k in range(1, DEPTH + 1):
+            for k in range(1, depth + 1):
                 at, context = runs.contexts(seen, k)
                 state = kinds[context] > 0
                 at, context = at[state], context[state]
@@ -255,9 +294,10 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
         # Sorted, so that a task holds one block at a time, its documents before the answers to it.
         return together.repartition("block").sortWithinPartitions("block", "part")
 
-    seen = stored(_answers(rows.mapInArrow(ask_counts, ask_schema), [np.uint32], lambda n: n), "suffix_tree")
-    states = _answers(by_block(seen).mapInArrow(ask_states, ask_schema), [np.float32, np.float32], lambda gain, kinds: np.where(gain > 1e-3, np.rint(kinds), 0))
-    return by_block(seen, states).mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    short = stored(_answers(rows.mapInArrow(ask_short, ask_schema), [np.uint32], lambda n: n), "suffix_tree")
+    long = stored(_answers(by_block(short).mapInArrow(ask_long, ask_schema), [np.uint32], lambda n: n), "suffix_tree")
+    states = _answers(by_block(short, long).mapInArrow(ask_states, ask_schema), [np.float32, np.float32], lambda gain, kinds: np.where(gain > 1e-3, np.rint(kinds), 0))
+    return by_block(short, long, states).mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
