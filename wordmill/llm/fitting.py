@@ -13,6 +13,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """The same rows, written once to the session's shared folder and read from there."""
     path = f"{run_folder(df.sparkSession, job)}/rows"
     df.write.parquet(path)
+    # Spark removes shuffle files once the driver has collected what refers to them; a large heap puts that off for long.
+    df.sparkSession.sparkContext._jvm.java.lang.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

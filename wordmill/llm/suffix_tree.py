@@ -31,7 +31,7 @@ from wordmill.llm.words import mix, slices, word_hashes
 from wordmill.sources.storage import table_path
 
 #: Text in a block of documents.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 
 _END, _START = np.uint64(1), np.uint64(2)
 _SALT = 0x9E3779B97F4A7C15
@@ -64,6 +64,12 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def shortened(values: np.ndarray) -> np.ndarray:
+    """Values rounded to 12 significant bits, which pack better."""
+    bits = values.astype(np.float32).view(np.uint32)
+    return ((bits + np.uint32(1 << 11)) & ~np.uint32((1 << 12) - 1)).view(np.float32)
+
+
 class Runs:
     """The distinct runs of words in a block, and how often its learned texts have them.
 
@@ -252,6 +258,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     def with_longer(runs: Runs, found: list[np.ndarray]) -> np.ndarray:
         """The counts of all runs, after ``runs`` has numbered the longer ones."""
         runs.lengthen(np.append(found[0], np.uint32(0)))
+        runs.words = runs.hashes = None
         return np.concatenate([*found[:2], np.zeros(1, np.uint32)])
 
     def ask_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +272,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
             seen = with_longer(runs, found)
             asked = runs.asked_contexts(seen)
             gain, kinds = runs.evidence(seen, total)
-            yield _split(block, parts, runs.keys[asked], gain[asked].astype(np.float32), kinds[asked].astype(np.float32))
+            yield _split(block, parts, runs.keys[asked], shortened(gain[asked]), shortened(kinds[asked]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, documents, answers in _answered(batches):
@@ -297,6 +304,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     short = stored(_answers(rows.mapInArrow(ask_short, ask_schema), [np.uint32], lambda n: n), "suffix_tree")
     long = stored(_answers(by_block(short).mapInArrow(ask_long, ask_schema), [np.uint32], lambda n: n), "suffix_tree")
     states = _answers(by_block(short, long).mapInArrow(ask_states, ask_schema), [np.float32, np.float32], lambda gain, kinds: np.where(gain > 1e-3, np.rint(kinds), 0))
+    states = stored(states, "suffix_tree")
     return by_block(short, long, states).mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
