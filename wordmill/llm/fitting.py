@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.sources.storage import run_folder
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query run inside as soon as it ends.
+
+    Otherwise they stay until the driver's heap is collected, which may take long.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """The same rows, written once to the session's shared folder and read from there."""
     path = f"{run_folder(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
-    # Spark removes shuffle files once the driver has collected what refers to them; a large heap puts that off for long.
-    df.sparkSession.sparkContext._jvm.java.lang.System.gc()
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm.fitting import stored
+from wordmill.llm.fitting import shuffles_freed, stored
 from wordmill.llm.words import mix, slices, word_hashes
 from wordmill.sources.storage import table_path
 
@@ -233,7 +233,8 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
             yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
     counts = rows.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    with shuffles_freed(docs.sparkSession):
+        total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     def ask_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, part in _blocks(batches):
