@@ -146,7 +146,7 @@ def test_reordered_benchmark_passages_are_found(spark):
 
 
 def test_automaton_accepts_one_edit_and_quotes_are_recognised():
-    automaton = fuzzy_toxicity.LexiconAutomaton([b"idiot"], [b"idiot"])
+    automaton = fuzzy_toxicity.LexiconAutomaton(["idiot"], ["idiot"])
     for word, expected in {"idiot": 1, "IDIOTS": 1, "idoit": 1, "idiit": 1, "idit": 1, "idio": 1, "iddiot": 1, "idt": 0, "radio": 0, "ïdiot": 1}.items():
         data, at, _ = fuzzy_toxicity.folded(pa.array([f"such {word}, here"]))
         assert len(automaton.matches(data, at)[0]) == expected, word
@@ -207,11 +207,27 @@ def test_terms_that_clean_texts_quote_are_learned(spark):
     clean = [(100 + i, f'{words(100 + i, 20)} é the guest said "{words(700 + i, 1)} blockhead" and left {words(800 + i, 9)}', 0) for i in range(40)]
     rows = spark.createDataFrame(toxic + clean, "doc_id long, text string, toxic int")
     stems, terms = fuzzy_toxicity.learn_lexicon(rows.select(F.col("toxic").alias("label"), "text"))
-    assert b"blockhead" in terms and any(b"blockhead".startswith(stem) for stem in stems)
+    assert "blockhead" in terms and any("blockhead".startswith(stem) for stem in stems)
     scores = {r.doc_id: r.score for r in fuzzy_toxicity.toxicity(rows, rows.select("doc_id", "toxic")).collect()}
     assert min(scores[i] for i, _, _ in toxic) > 0.5 > max(scores[i] for i, _, _ in clean)
 
 
+def test_short_and_long_terms_of_any_script_are_learned_without_a_cap(spark):
+    # Made-up insults: one of three letters, one of 32 Cyrillic letters, and 300 further ones.
+    long_term = "абвгдежзиклмнопрстуфхцчшщъыьэюяа"
+    insults = ["zug", long_term, *(f"{words(5_000 + i, 1)}hat" for i in range(300))]
+    toxic = [(i, f"{words(i, 5)} {' '.join(f'{words(9_000 + 7 * i + j, 1)} {insult}' for j, insult in enumerate(insults))}", 1) for i in range(12)]
+    clean = [(100 + i, f"{words(300 + i, 20)} zugspitze {words(600 + i, 9)}", 0) for i in range(40)]
+    rows = spark.createDataFrame(toxic + clean, "doc_id long, text string, toxic int")
+    stems, terms = fuzzy_toxicity.learn_lexicon(rows.select(F.col("toxic").alias("label"), "text"))
+    assert set(insults) <= set(terms)
+    automaton = fuzzy_toxicity.LexiconAutomaton(stems, terms)
+    # A changed letter of two bytes is one edit; words of three letters have to match exactly.
+    for word, expected in {"ZUG": [True], "zugs": [], "zag": [], long_term.upper(): [True], "ю" + long_term[1:]: [False]}.items():
+        codes, at, _ = fuzzy_toxicity.folded(pa.array([None, f"“{word}”", ""]))
+        assert automaton.matches(codes, at)[1].tolist() == expected, word
+
+
 def test_short_contexts_count_where_longer_ones_are_new(spark):
     # Each "key" has its own next word; what stands before it is never seen twice.
     rows = [(i, " ".join(f"n{i}x{j} m{i}x{j} key{j} value{j}" for j in range(30))) for i in range(20)]

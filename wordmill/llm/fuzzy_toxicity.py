@@ -28,19 +28,31 @@ from wordmill.sources.storage import table_path
 #: Labelled documents of each class that the lexicon and the model are learned from, at most.
 FIT_ROWS = 5_000
 
-#: Terms shorter than this only match exactly.
+#: Terms with fewer letters than this only match exactly.
 LEAST_FUZZY = 5
 
-_codes = np.arange(256)
-_lower = np.where((_codes >= 65) & (_codes <= 90), _codes + 32, _codes).astype(np.uint8)
-#: By the second byte of a letter from U+00C0 to U+00FF: the letter without its accent.
-_plain_letter = np.array(
-    [ord(unicodedata.normalize("NFKD", chr(0xC0 + (c & 0x3F))).lower()[0]) & 0xFF if 0x80 <= c < 0xC0 else c for c in _codes],
-    np.uint8,
-)
-_in_word = ((_codes >= 97) & (_codes <= 122)) | ((_codes >= 48) & (_codes <= 57)) | (_codes >= 128) | np.isin(_codes, [ord(c) for c in "@$*'"])
+#: Beginnings of words with at least and at most this many letters can become stems.
+#: A longer word is recognised by as many of its first letters.
+STEM_LETTERS = (4, 64)
 
-_WORD = re.compile(rb"[a-z0-9@$*'\x80-\xff]+")
+#: The first character beyond those that may have a case, an accent or a look-alike form.
+_BEYOND = 0x20000
+
+
+def _plain(code: int) -> int:
+    """A character in lower case, without accents, and in its ordinary form; itself where that takes several."""
+    base, *marks = unicodedata.normalize("NFKD", chr(code))
+    base = chr(code) if any(not unicodedata.combining(mark) for mark in marks) else base
+    return ord(base.lower()) if len(base.lower()) == 1 else ord(base)
+
+
+_plain_code = np.array([_plain(code) for code in range(_BEYOND)], np.uint32)
+_in_word = np.array([chr(code).isalnum() or unicodedata.category(chr(code))[0] == "M" for code in range(_BEYOND)] + [True])
+_in_word[[ord(c) for c in "@$*'"]] = True
+#: Accents written on their own, soft hyphens and marks without width do not count as letters.
+_skipped = np.zeros(_BEYOND + 1, bool)
+_skipped[0x300:0x370] = _skipped[0x200B:0x200E] = True
+_skipped[[0xAD, 0x2060, 0xFEFF]] = True
 
 #: What surrounds quoted words: quotation marks, and verbs of reporting just before.
 _QUOTES = re.compile('["“”„«»]')
@@ -50,14 +62,36 @@ _MARKS = re.compile("|".join('"“”„«»').encode() + rb"|said|says|wrote|wr
 
 
 def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-case bytes without accents, the texts' n + 1 offsets, and each byte's place in the original."""
+    """Characters in lower case without accents, the texts' n + 1 offsets, and each character's byte in the original."""
     data, at = text_bytes(texts)
-    out = _lower[data]
-    accented = np.flatnonzero(data[:-1] == 0xC3) if len(data) else np.empty(0, np.int64)
-    out[accented + 1] = _plain_letter[data[accented + 1]]
-    keep = np.ones(len(data), bool)
-    keep[accented] = False
-    return out[keep], np.concatenate([[0], np.cumsum(keep)])[at], np.flatnonzero(keep)
+    origin = np.flatnonzero((data & 0xC0) != 0x80)
+    codes = data[origin].astype(np.uint32)
+    wide = np.flatnonzero(codes >= 0xC0)
+    if len(wide):
+        lead, places, padded = codes[wide], origin[wide], np.concatenate([data, np.zeros(3, np.uint8)])
+        following = 1 + (lead >= 0xE0).astype(np.uint32) + (lead >= 0xF0)
+        value = lead & (np.uint32(0x3F) >> following)
+        for n in (1, 2, 3):
+            value = np.where(following >= n, (value << np.uint32(6)) | (padded[places + n] & 0x3F), value)
+        codes[wide] = value
+    known = np.minimum(codes, _BEYOND)
+    keep = ~_skipped[known]
+    codes = np.where(codes < _BEYOND, _plain_code[np.minimum(codes, _BEYOND - 1)], codes)[keep]
+    counts = np.concatenate([[0], np.cumsum(keep)])
+    return codes, counts[np.searchsorted(origin, at)], origin[keep]
+
+
+def word_ranges(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and end in folded texts."""
+    inside = _in_word[np.minimum(codes, _BEYOND)]
+    begins, ends = inside.copy(), inside.copy()
+    if len(codes):
+        begins[1:] &= ~inside[:-1]
+        ends[:-1] &= ~inside[1:]
+        edges = at[(at > 0) & (at < len(codes))]
+        begins[edges] = inside[edges]
+        ends[edges - 1] = inside[edges - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
 class LexiconAutomaton:
@@ -68,8 +102,8 @@ class LexiconAutomaton:
     neighbour. Both are intersected as one automaton over the trie of all entries.
     """
 
-    def __init__(self, stems: list[bytes], terms: list[bytes]):
-        children: list[dict[int, int]] = [{}]
+    def __init__(self, stems: list[str], terms: list[str]):
+        children: list[dict[str, int]] = [{}]
         is_stem, is_term = {}, {}
         for entries, marks in ((stems, is_stem), (terms, is_term)):
             for entry in entries:
@@ -81,16 +115,17 @@ class LexiconAutomaton:
                     node = children[node][letter]
                 marks[node] = len(entry)
         letters = sorted({letter for entry in [*stems, *terms] for letter in entry})
-        #: Class of each byte: 0 for those in no entry.
-        self.letter = np.zeros(256, np.int64)
-        self.letter[letters] = np.arange(1, len(letters) + 1)
+        codes = [ord(letter) for letter in letters]
+        #: Class of each character: 0 for those in no entry, as for all beyond the last one.
+        self.letter = np.zeros(max(codes, default=0) + 2, np.int64)
+        self.letter[codes] = np.arange(1, len(letters) + 1)
 
         def closed(states: set) -> frozenset:
             """Add what leaving out a letter of the entry reaches."""
             more = {(child, 1, 0) for node, edits, swap in states if not edits and not swap for child in children[node].values()}
             return frozenset(states | more)
 
-        def step(states: frozenset, letter: int) -> frozenset:
+        def step(states: frozenset, letter: str) -> frozenset:
             out = set()
             for node, edits, swap in states:
                 if swap:  # the next letter has to be the one that was passed over
@@ -108,13 +143,14 @@ class LexiconAutomaton:
             return closed(out)
 
         first = closed({(0, 0, 0)})
-        numbers, waiting, table, self.exact, self.fuzzy = {first: 0}, deque([first]), [], [], []
+        numbers, waiting, table, self.exact, self.whole, self.fuzzy = {first: 0}, deque([first]), [], [], [], []
         while waiting:
             states = waiting.popleft()
             self.exact.append(any(not edits and not swap and node in is_stem for node, edits, swap in states))
-            self.fuzzy.append(any(not swap and node in is_term and (not edits or is_term[node] >= LEAST_FUZZY) for node, edits, swap in states))
+            self.whole.append(any(not edits and not swap and node in is_term for node, edits, swap in states))
+            self.fuzzy.append(any(edits and not swap and is_term.get(node, 0) >= LEAST_FUZZY for node, edits, swap in states))
             row = []
-            for letter in (-1, *letters):
+            for letter in ("", *letters):
                 reached = step(states, letter)
                 if reached not in numbers:
                     numbers[reached] = len(numbers)
@@ -122,27 +158,20 @@ class LexiconAutomaton:
                 row.append(numbers[reached])
             table.append(row)
         self.table = np.array(table, np.int32)
-        self.exact, self.fuzzy = np.array(self.exact), np.array(self.fuzzy)
+        self.exact, self.whole, self.fuzzy = np.array(self.exact), np.array(self.whole), np.array(self.fuzzy)
         self.dead = numbers.get(frozenset(), -1)
 
-    def matches(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where matching words begin in folded bytes, and whether each matches exactly."""
-        inside = _in_word[data]
-        begins, ends = inside.copy(), inside.copy()
-        if len(data):
-            begins[1:] &= ~inside[:-1]
-            ends[:-1] &= ~inside[1:]
-            edges = at[(at > 0) & (at < len(data))]
-            begins[edges] = inside[edges]
-            ends[edges - 1] = inside[edges - 1]
-        starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    def matches(self, codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where matching words begin in folded texts, and whether each matches exactly."""
+        starts, stops = word_ranges(codes, at)
+        letters = self.letter[np.minimum(codes, len(self.letter) - 1)]
         state, place = np.zeros(len(starts), np.int32), starts.copy()
         found, exact = [], []
         while len(starts):
-            state = self.table[state, self.letter[data[place]]]
+            state = self.table[state, letters[place]]
             place += 1
-            hit = self.exact[state]
             over = place == stops
+            hit = self.exact[state] | (over & self.whole[state])
             near = over & ~hit & self.fuzzy[state]
             found += [starts[hit], starts[near]]
             exact += [np.ones(hit.sum(), bool), np.zeros(near.sum(), bool)]
@@ -180,9 +209,9 @@ def quoted_places(raw: bytes, places: np.ndarray) -> np.ndarray:
 
 def text_features(texts: pa.Array, automaton: LexiconAutomaton, window: int = 200) -> np.ndarray:
     """Per text: any abuse, exact and near matches, quoted matches (as logs), and the most in one window of bytes."""
-    data, at, origin = folded(texts)
+    codes, at, origin = folded(texts)
     _, raw_at = text_bytes(texts)
-    places, exact = automaton.matches(data, at)
+    places, exact = automaton.matches(codes, at)
     out = np.zeros((len(at) - 1, 5))
     docs = np.searchsorted(at, places, side="right") - 1
     for doc in np.unique(docs):
@@ -202,49 +231,57 @@ def text_features(texts: pa.Array, automaton: LexiconAutomaton, window: int = 20
     return out
 
 
-def learn_lexicon(sample: DataFrame, least_share: float = 0.01, purity: float = 0.97) -> tuple[list[bytes], list[bytes]]:
+def learn_lexicon(sample: DataFrame, least_share: float = 0.01, purity: float = 0.97) -> tuple[list[str], list[str]]:
     """(stems, terms) of toxic texts, from ``label`` and ``text``.
 
-    A word counts once for each different word it follows, so that copies of one
-    text do not make its words terms. Where other texts quote or report a word,
-    that does not speak against it: a match's surroundings tell the two apart.
+    A word counts once in each text, and once for all texts where it stands between
+    the same two words, so that neither long texts nor copies make their words terms.
+    Where other texts quote or report a word, that does not speak against it: a
+    match's surroundings tell the two apart.
     """
+    shortest, longest = STEM_LETTERS
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, at, origin = folded(batch.column(1))
-            raw, raw_at = text_bytes(batch.column(1))
-            for doc, (label, start, end) in enumerate(zip(batch.column(0).to_pylist(), at[:-1], at[1:])):
-                matches = list(_WORD.finditer(data[start:end].tobytes()))
-                found = [match[0].decode("latin-1") for match in matches]
-                pairs = zip(found, ["", *found])
-                if not label:
-                    places = origin[start + np.array([match.start() for match in matches], np.int64)] - raw_at[doc]
-                    quoted = quoted_places(raw[raw_at[doc] : raw_at[doc + 1]].tobytes(), places)
-                    pairs = (pair for pair, left_out in zip(pairs, quoted) if not left_out)
-                pairs = sorted(set(pairs))
-                yield pa.record_batch([pa.array([label] * len(pairs), pa.int32()), pa.array([a for a, _ in pairs], pa.string()), pa.array([b for _, b in pairs], pa.string())], ["label", "word", "previous"])
-
-    used = sample.select(F.col("label").cast("int"), "text").mapInArrow(words, "label int, word string, previous string").where("length(word) BETWEEN 4 AND 24")
+            for first, last in slices(batch.column(1)):
+                labels, texts = batch.column(0)[first:last].to_pylist(), batch.column(1)[first:last]
+                codes, at, origin = folded(texts)
+                raw, raw_at = text_bytes(texts)
+                starts, stops = word_ranges(codes, at)
+                for doc, (label, begin, end) in enumerate(zip(labels, *np.searchsorted(starts, [at[:-1], at[1:]]))):
+                    text = codes[at[doc] : at[doc + 1]].astype("<u4").tobytes().decode("utf-32-le", "replace")
+                    # One letter more than can count tells cut words from whole ones.
+                    found = [text[a : min(b, a + longest + 1)] for a, b in zip(starts[begin:end] - at[doc], stops[begin:end] - at[doc])]
+                    counts = np.ones(len(found), bool)
+                    if not label:
+                        counts = ~quoted_places(raw[raw_at[doc] : raw_at[doc + 1]].tobytes(), origin[starts[begin:end]] - raw_at[doc])
+                    between = {}
+                    for word, before, after, counted in zip(found, ["", *found], [*found[1:], ""], counts):
+                        if counted:
+                            between.setdefault(word, f"{before} {after}")
+                    yield pa.record_batch([pa.array([label] * len(between), pa.int32()), pa.array(list(between), pa.string()), pa.array(list(between.values()), pa.string())], ["label", "word", "between"])
+
+    used = sample.select(F.col("label").cast("int"), "text").mapInArrow(words, "label int, word string, between string")
     used = used.distinct().groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
+    toxic_texts = sample.agg(F.coalesce(F.sum("label"), F.lit(0))).first()[0]
+    least = max(5, least_share * toxic_texts)
+    telling = (F.col("toxic") >= least) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("other")))
+    # Every entry has its own share of a bounded sample's words, so few can pass.
+    terms = {row.word for row in used.where(telling & (F.length("word") <= longest)).select("word").collect()}
     beginnings = (
-        used.select("toxic", "other", F.explode(F.sequence(F.lit(4), F.length("word"))).alias("n"), "word")
+        used.where(F.length("word") >= shortest)
+        .select("toxic", "other", "word", F.explode(F.sequence(F.lit(shortest), F.least(F.length("word"), F.lit(longest)))).alias("n"))
         .groupBy(F.substring("word", F.lit(1), F.col("n")).alias("stem"))
-        .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.max(F.when(F.length("word") == F.col("n"), F.col("toxic"))).alias("whole"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     )
-    texts = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
-    least = max(5, least_share * texts[0])
-    # Every entry has its own share of a bounded sample's words, so few can pass.
-    rows = beginnings.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("other")))).collect()
-    counts = {row.stem: row.toxic for row in rows}
+    counts = {row.stem: row.toxic for row in beginnings.where(telling).select("stem", "toxic").collect()}
     longer = {}
     for stem, count in counts.items():
         longer[stem[:-1]] = max(longer.get(stem[:-1], 0), count)
     # Of beginnings that nearly always go on in the same way, take the longest.
-    stems = [stem for stem, count in counts.items() if longer.get(stem, 0) < 0.8 * count]
-    stems = [stem for stem in stems if not any(stem[:n] in set(stems) for n in range(4, len(stem)))]
-    terms = sorted((row for row in rows if (row.whole or 0) >= least), key=lambda row: (-row.whole, row.stem))[:200]
-    return sorted(s.encode("latin-1") for s in stems), sorted({r.stem.encode("latin-1") for r in terms} | {s.encode("latin-1") for s in stems})
+    stems = {stem for stem, count in counts.items() if longer.get(stem, 0) < 0.8 * count}
+    stems = {stem for stem in stems if not any(stem[:n] in stems for n in range(shortest, len(stem)))}
+    return sorted(stems), sorted(terms | stems)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
