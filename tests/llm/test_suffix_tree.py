@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +76,12 @@ def test_no_rows_and_nothing_learned(spark):
     assert suffix_tree.score_texts(empty, F.lit(True)).count() == 0
     row = suffix_tree.score_texts(spark.createDataFrame([(None, "a b")], "doc_id long, text string"), F.lit(None).cast("boolean")).first()
     assert (row.doc_id, row.n_tokens, row.n_known, row.train_tokens) == (None, 3, 0, 0) and row.score == row.base_score
+
+
+def test_keys_are_numbered_in_ascending_order():
+    rng = np.random.default_rng(3)
+    for keys in (rng.integers(0, 1 << 63, 5_000) * 2, rng.integers(0, 40, 900), (1 << 50) + rng.integers(0, 4_000, 3_000), np.empty(0, int), np.array([7])):
+        keys = keys.astype(np.uint64)
+        distinct, numbers = suffix_tree.numbered(keys)
+        expected = np.unique(keys, return_inverse=True)
+        assert distinct.tolist() == expected[0].tolist() and numbers.tolist() == expected[1].tolist()

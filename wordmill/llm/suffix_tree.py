@@ -70,6 +70,25 @@ def shortened(values: np.ndarray) -> np.ndarray:
     return ((bits + np.uint32(1 << 11)) & ~np.uint32((1 << 12) - 1)).view(np.float32)
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit keys in ascending order, and the number of each key among them.
+
+    Sorting first bits and places as one number is faster than sorting places by key.
+    """
+    if not len(keys):
+        return keys, np.empty(0, np.int64)
+    place_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort((keys & ~place_bits) | np.arange(len(keys), dtype=np.uint64)) & place_bits).astype(np.int64)
+    ascending = keys[order]
+    if (ascending[1:] < ascending[:-1]).any():  # keys that differ in their last bits only
+        order = order[np.argsort(ascending, kind="stable")]
+        ascending = keys[order]
+    new = np.concatenate([[True], ascending[1:] != ascending[:-1]])
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return ascending[new], numbers
+
+
 class Runs:
     """The distinct runs of words in a block, and how often its learned texts have them.
 
@@ -96,7 +115,7 @@ class Runs:
             self.hashes = mix(self.hashes + (np.roll(self.words, k) ^ np.uint64(_SALT * (k + 1) % (1 << 64))))
             # 56 bits tell runs apart as well, and take a byte less of disk.
             found.append(self.hashes[ends] & ~np.uint64(255))
-        keys, numbers = np.unique(np.concatenate(found), return_inverse=True) if found else (self.keys[:0], None)
+        keys, numbers = numbered(np.concatenate(found)) if found else (self.keys[:0], None)
         counts, start = np.zeros(len(keys), np.uint32), 0
         for ends, own in zip(wanted.values(), found):
             some = numbers[start : start + len(own)]
@@ -184,7 +203,7 @@ def _answers(asked: DataFrame, kinds: list[type], answer: Callable[..., np.ndarr
             yield from answer_part(rows, last)
 
     def answer_part(rows: list[tuple], part: int) -> Iterator[pa.RecordBatch]:
-        keys, entry = np.unique(np.concatenate([row[1] for row in rows]), return_inverse=True)
+        keys, entry = numbered(np.concatenate([row[1] for row in rows]))
         found = answer(*(np.bincount(entry, np.concatenate([row[i] for row in rows]), len(keys)) for i in range(2, len(kinds) + 2)))
         start = 0
         for block, own, *_ in rows:
