@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import decode_utf8, normal_form_of, token_count, empty_token_count
+from wordmill.operators import ordered
 from wordmill.operators.records import (
     record_encode,
     topic_route,
@@ -198,3 +199,13 @@ def test_utc_floor_ignores_the_session_zone(spark):
     base = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     assert row.h == base + 5 * HOUR_MICROS
     assert row.d == base
+
+
+@pytest.mark.parametrize("scan", [ordered.late_records, ordered.offset_gaps])
+def test_offset_scans_take_more_tasks_for_more_rows(spark, monkeypatch, scan):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1_000, raising=False)
+    # Offsets are absent between any two records, and each record is earlier than the one before it.
+    rows = spark.range(20_000).select((F.col("id") % 2).alias("topic"), (F.col("id") * 2).alias("offset"), F.timestamp_micros(-F.col("id")).alias("timestamp"))
+    found = scan(rows, ["topic"], block_size=100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in found) == 19_998
+    assert max(row["count"] for row in found) < 5_000

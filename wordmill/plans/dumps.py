@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordmill.functions.duckdb_text import duckdb_decode as _sql_decode
 from wordmill.functions.duckdb_text import duckdb_is_valid_utf8 as _sql_valid
 from wordmill.functions.text import HOUR_MICROS, byte_length, is_valid_utf8, utc_floor
-from wordmill.operators.ordered import late_records, offset_gaps
+from wordmill.operators.ordered import DEFAULT_BLOCK_SIZE, late_records, offset_gaps
 from wordmill.operators.records import decode_records, distinct_records, with_branch
 from wordmill.schemas import MODEL_TABLE, OFFLINE_TABLE, ONLINE_TABLE, TABLE_TOPICS
 from wordmill.sources.storage import run_folder, table_path
@@ -67,13 +67,13 @@ def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def offset_gap_report(spark: SparkSession, tables_dir: str, block_size: int = 1 << 20) -> DataFrame:
+def offset_gap_report(spark: SparkSession, tables_dir: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Every maximal run of absent offsets inside each table's topic partitions."""
     rows = tagged_records(spark, tables_dir).select("table_name", "topic", "partition", "offset")
     return offset_gaps(rows, ["table_name", "topic", "partition"], block_size)
 
 
-def out_of_order_records(spark: SparkSession, tables_dir: str, block_size: int = 1 << 20) -> DataFrame:
+def out_of_order_records(spark: SparkSession, tables_dir: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Records stamped earlier than some record before them in their topic partition."""
     rows = tagged_records(spark, tables_dir).select("table_name", "topic", "partition", "offset", "timestamp")
     return late_records(rows, ["table_name", "topic", "partition"], block_size)
