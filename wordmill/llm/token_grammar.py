@@ -36,8 +36,8 @@ BLOCK_SCHEMA = (
     "rules binary, lengths binary, symbols binary"
 )
 
-#: Words whose ids a worker remembers; beyond it the memory starts anew.
-WORD_MEMORY = 400_000
+#: Words whose ids a worker remembers, in about 200 bytes each; beyond it the memory starts anew.
+WORD_MEMORY = 1_000_000
 
 #: Text encoded at once.
 ENCODED_BYTES = 1 << 20
