@@ -239,3 +239,11 @@ def test_short_contexts_count_where_longer_ones_are_new(spark):
     assert all(r.score > r.base_score + 30 for r in held_out.values())
     # 60 choices between two, and hardly anything else, are left to guess.
     assert all(held_out[i].score > -30 for i in held_out if i > 99)
+
+
+def test_near_duplicates_move_few_texts_that_are_not_needed(spark):
+    docs = spark.range(-2_000, 8_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    needed = docs.where("doc_id % 5 = 0").select("doc_id")
+    moved = [row.doc_id for row in shingle_join._may_have(docs, needed).select("doc_id").collect()]
+    assert {row.doc_id for row in needed.collect()} <= set(moved)
+    assert len(moved) == len(set(moved)) < 2_100

@@ -50,6 +50,9 @@ MOVED_BYTES = 5
 #: Coarse counts per set, for the bound on how much two sets differ.
 BINS = 256
 
+#: Bits of the summary of ids that tells which texts may be needed: at most 16 MB for every executor.
+SUMMARY_BITS = 1 << 27
+
 #: Sets that share a signature: up to here compared many groups at a time, beyond it set by set.
 SMALL_GROUP = 100
 
@@ -152,8 +155,8 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
             order = np.lexsort((value, part))
             value, node = value[order], node[order]
             cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-            # In ascending order only short differences move. 56 bits suffice, since sets that meet are compared.
-            steps = [planes(np.diff(value[a:b] >> np.uint64(8), prepend=np.uint64(0))) for a, b in zip(cuts[:-1], cuts[1:])]
+            # In ascending order only short differences move. 48 bits suffice, since sets that meet are compared.
+            steps = [planes(np.diff(value[a:b] >> np.uint64(16), prepend=np.uint64(0))) for a, b in zip(cuts[:-1], cuts[1:])]
             names = [node[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
             return pa.record_batch([pa.array(np.arange(parts, dtype=np.int32)), pa.array(steps, pa.binary()), pa.array(names, pa.binary())], ["part", "signatures", "nodes"])
 
@@ -218,6 +221,19 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
     return dealt.repartition("part").mapInArrow(meet, "part long, a long, b long, n long")
 
 
+def _may_have(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    A bit for each hash of an id tells them apart before texts move for a join.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SUMMARY_BITS))
+    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    marked = docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket")
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough."""
 
@@ -347,7 +363,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
                 blobs = pa.array([packed(shingles[a:b]) for a, b in zip(at[:-1], at[1:])], pa.binary())
                 yield pa.record_batch([part.column(0), pa.array(np.diff(at)), blobs, pa.array([row.tobytes() for row in counts], pa.binary())], ["node", "n_shingles", "shingles", "counts"]).filter(own)
 
-    texts = docs.join(carriers, "doc_id")
+    texts = _may_have(docs, carriers).join(carriers, "doc_id")
     sets = stored(texts.select("node", "text").mapInArrow(whole, "node long, n_shingles long, shingles binary, counts binary"), "near_duplicates")
 
     best = Window.partitionBy("b").orderBy(F.desc("n"), "a")
